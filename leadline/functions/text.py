@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 ColumnOrName = Column | str
 
@@ -112,7 +113,7 @@ def _fold(s: str | None) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii").upper()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_accents_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _fold(None if pd.isna(v) else v))
 
