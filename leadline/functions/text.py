@@ -127,3 +127,20 @@ def fold_accents(c: ColumnOrName) -> Column:
     c = _col(c)
     return F.when(c.isNull(), F.lit("NONE")).when(
         c.rlike(r"^[\x00-\x7F]*$"), F.upper(c)).otherwise(_fold_accents_udf(c))
+
+
+def percent_half_even(part: str, whole: str, places: int = 2) -> Column:
+    """``100 * part / whole`` rounded half to even at ``places`` decimals, exactly.
+
+    Integer arithmetic avoids the double rounding that ``bround`` on a float shows
+    at ties; null when ``whole`` is 0 or null.
+    """
+    scale = 100 * 10 ** places
+    q = f"(CAST({part} AS BIGINT) * {scale})"
+    d = f"CAST({whole} AS BIGINT)"
+    n = f"({q} div {d})"
+    r = f"({q} - {n} * {d})"
+    rounded = (f"CASE WHEN 2 * {r} > {d} THEN {n} + 1 WHEN 2 * {r} = {d} THEN {n} + ({n} % 2) "
+               f"ELSE {n} END")
+    return F.expr(f"CASE WHEN {d} = 0 OR {d} IS NULL THEN CAST(NULL AS DOUBLE) "
+                  f"ELSE CAST({rounded} AS DOUBLE) / {10 ** places} END")
