@@ -8,6 +8,7 @@ Jobs never read the wall clock: every date cut-off is derived from an explicit
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,15 +41,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage (iterative graph work, streaming state) write there.
-    ``fallback`` is used only when the setting is absent, as in local tests;
-    on a cluster the setting must point at shared storage.
+    When the setting is absent, ``fallback`` is used; without one, a local-mode
+    session (a single machine, as in tests) gets a fresh folder of its own.  On a
+    cluster the setting must point at shared storage, so its absence is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+            fallback = tempfile.mkdtemp(prefix="leadline-checkpoints-")
         os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         path = fallback

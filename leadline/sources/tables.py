@@ -8,6 +8,7 @@ filter pushdown reach the Parquet scan.  A folder of tables holds one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Tables of the call-centre and sales warehouse, with the columns a job may rely on.
 TABLE_COLUMNS = {
@@ -43,17 +44,50 @@ TABLE_COLUMNS = {
 }
 
 
+# Column types that are not text; every other listed column is a string.
+_TYPES = {
+    "dialer_calls": {"call_id": "bigint", "campaign_id": "int", "disposition_id": "int",
+                     "start_agent_date": "timestamp_ntz", "end_agent_date": "timestamp_ntz",
+                     "wrap_seconds": "int", "loaded_at": "timestamp_ntz"},
+    "chat_tickets": {"ticket_id": "bigint", "started_date": "timestamp_ntz",
+                     "closed_date": "timestamp_ntz", "attendance_started_at": "timestamp_ntz",
+                     "loaded_at": "timestamp_ntz"},
+    "lead_sheets": {"row_id": "bigint"},
+    "phone_lists": {"entry_id": "bigint"},
+    "purchases": {"compraid": "bigint", "clienteid": "bigint", "requestid": "bigint",
+                  "datahora": "timestamp_ntz", "valortotal": "decimal(18,2)"},
+    "purchase_items": {"compraitemid": "bigint", "compraid": "bigint", "produtoid": "bigint",
+                       "valor": "decimal(18,2)"},
+    "product_catalog": {"produtoid": "bigint"},
+    "buyers": {"clienteid": "bigint"},
+    "applicants": {"subscription_id": "bigint", "registration_at": "timestamp_ntz",
+                   "last_activity_at": "timestamp_ntz",
+                   "last_ticket_interaction_at": "timestamp_ntz", "hsm_count": "int",
+                   "is_high_school_graduate": "boolean"},
+    "subscriptions": {"order_id": "bigint", "user_id": "bigint", "start_date": "date",
+                      "end_date": "date", "user_birth_date": "date", "user_age": "int"},
+    "subscribers": {"user_id": "bigint"},
+    "bank_movements": {"movimento_id": "bigint", "cliente": "bigint", "valor_total": "decimal(18,2)",
+                       "data_emissao": "date", "data_vencto": "date", "data_baixa": "date"},
+}
+
+
+def table_schema(name: str) -> StructType:
+    """Declared schema of a warehouse table: phones, codes and ids-as-text stay strings."""
+    types = _TYPES.get(name, {})
+    ddl = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in TABLE_COLUMNS[name])
+    return StructType.fromDDL(ddl)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table and check that the expected columns are present."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    missing = [c for c in TABLE_COLUMNS.get(name, []) if c not in df.columns]
-    if missing:
-        raise ValueError(f"table {name} lacks columns {missing}")
-    return df
+    """Read one table under its declared schema (no inference at planning time)."""
+    if name in TABLE_COLUMNS:
+        return spark.read.schema(table_schema(name)).parquet(table_path(tables_dir, name))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 class Tables:
