@@ -1,0 +1,62 @@
+"""A small versioned table for streaming upserts, without an external table format.
+
+Every micro-batch writes a complete new version ``v<epoch>`` of the table and
+then moves a ``_CURRENT`` pointer to it with an atomic rename.  A batch that is
+replayed after a failure rewrites the same version from the same previous
+version, so the result is exactly-once.  The table lives on the storage the
+checkpoint folder uses, which executors and the driver share.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ..sources.files import local_path
+
+POINTER = "_CURRENT"
+
+
+class VersionedTable:
+    def __init__(self, root: str, schema: StructType):
+        self.root = local_path(root)
+        self.schema = schema
+        os.makedirs(self.root, exist_ok=True)
+
+    def current_version(self) -> str | None:
+        p = os.path.join(self.root, POINTER)
+        if not os.path.exists(p):
+            return None
+        with open(p) as fh:
+            return fh.read().strip() or None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        v = self.current_version()
+        if v is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(os.path.join(self.root, v))
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        name = f"v{epoch:012d}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.root, name))
+        tmp = os.path.join(self.root, f".{POINTER}-{uuid.uuid4().hex}")
+        with open(tmp, "w") as fh:
+            fh.write(name)
+        os.replace(tmp, os.path.join(self.root, POINTER))
+
+    def upsert(self, spark: SparkSession, updates: DataFrame, keys: list[str], epoch: int,
+               keep=None) -> None:
+        """Replace rows whose keys occur in ``updates``; ``keep`` (a column) drops updated rows it rejects."""
+        prev = self.read(spark)
+        cond = [prev[k].eqNullSafe(updates[k]) for k in keys]
+        kept = prev.join(updates.select(*keys), cond, "left_anti")
+        new = updates if keep is None else updates.filter(keep)
+        self.write(kept.unionByName(new.select(*self.schema.fieldNames())), epoch)
+
+
+def count_column(name: str):
+    return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
