@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,15 +66,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _orient(out.unionByName(centers))
 
 
+def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint to the shared checkpoint folder (computing the round once) and count it."""
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = held.checkpoint(eager=True)
+    held.unpersist()
+    return saved, saved.count()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one edge and every edge ends at a root.
+
+    Edges point from the larger key to the smaller and the rounds keep each
+    component connected, so a star forest has exactly one star per component,
+    centred on its smallest key: the algorithm has converged.
+    """
+    roots_ok = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count() == 0
+    if not roots_ok:
+        return False
+    return edges.groupBy("a").count().filter(F.col("count") > 1).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``key, person_id, person_size``: person_id is the smallest key of the component."""
-    e = _orient(edges).checkpoint()
+    e, _ = _materialize(_orient(edges))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e, _ = _materialize(_small_star(_large_star(e)))
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every edge joins a node to its component's smallest key.

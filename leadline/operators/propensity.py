@@ -1,11 +1,16 @@
 """Answer propensity: which dialer calls are likely to be answered.
 
-Features are answer rates learned from the training calls, per phone, hour,
-weekday, campaign, list name and call type (smoothed towards the overall rate),
-plus how often the phone was called.  Training rows use leave-one-out rates so
-a call never sees its own label.  A Spark ML logistic regression combines them.
-The outcome label of the scored call itself is not used: it is only known
-after the call.
+Features are answer rates learned from the training calls per phone, hour and
+optionally weekday, campaign, list name and call type, each smoothed towards
+the overall rate.  Two ways to combine them:
+
+* ``naive_bayes`` (default): the prior log-odds plus each feature's log-odds
+  lift, in one pass (two aggregates and two joins, no iterations).
+* ``logistic``: a Spark ML logistic regression over the encoded features, with
+  leave-one-out rates on the training rows so no call sees its own label.
+
+The outcome label of the scored call itself is never used, because it is only
+known after the call.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from ..functions.text import digits_only, last_chars
 from . import reports as RP
 
 CATEGORICAL = ["phone", "hour", "weekday", "campaign_id", "tablename", "call_type"]
+NAIVE_BAYES_FEATURES = ["phone", "hour"]
 SMOOTHING = 20.0
 
 
@@ -36,8 +42,9 @@ def call_features(calls: DataFrame) -> DataFrame:
         "campaign_id", "tablename", "call_type")
 
 
-def _encode(train: DataFrame, score: DataFrame, prior: float) -> tuple[DataFrame, DataFrame]:
-    for f in CATEGORICAL:
+def _encode(train: DataFrame, score: DataFrame, prior: float,
+            features=tuple(CATEGORICAL)) -> tuple[DataFrame, DataFrame]:
+    for f in features:
         stats = train.groupBy(f).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
         stats = stats.withColumnRenamed(f, "_k")
         col = f"r_{f}"
@@ -57,15 +64,41 @@ def _encode(train: DataFrame, score: DataFrame, prior: float) -> tuple[DataFrame
     return train, score
 
 
-def answer_propensity(calls: DataFrame, cutoff: dt.date, seed: int = 7) -> DataFrame:
+def _naive_bayes(train: DataFrame, score: DataFrame, features) -> DataFrame:
+    prior = F.col("_ps") / F.col("_pn")
+    # One row of training totals, joined to every scored call on a constant key.
+    totals = train.agg(F.sum("label").alias("_ps"), F.count(F.lit(1)).alias("_pn")).withColumn("_one", F.lit(1))
+    out = score.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+    logit_prior = F.log(prior / (F.lit(1.0) - prior))
+    total = logit_prior
+    for f in features:
+        per = train.groupBy(f).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        per = per.withColumnRenamed(f, f"_k_{f}")
+        out = out.join(per, out[f].eqNullSafe(per[f"_k_{f}"]), "left")
+        rate = ((F.coalesce(F.col("_s"), F.lit(0.0)) + prior * SMOOTHING)
+                / (F.coalesce(F.col("_n"), F.lit(0)) + F.lit(SMOOTHING)))
+        p = F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))
+        out = out.withColumn(f"_lift_{f}", F.log(p / (F.lit(1.0) - p)) - logit_prior).drop(
+            f"_k_{f}", "_s", "_n")
+        total = total + F.col(f"_lift_{f}")
+    return out.select("call_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-total))).alias("score"))
+
+
+def answer_propensity(calls: DataFrame, cutoff: dt.date, method: str = "naive_bayes",
+                      features=None) -> DataFrame:
     """Train on calls before ``cutoff``; return ``call_id, score`` for every call from it on."""
     feats = call_features(calls)
     start = ts_literal(cutoff)
     train = feats.filter(F.col("start_agent_date") < start)
     score = feats.filter(F.col("start_agent_date") >= start)
+    if method == "naive_bayes":
+        return _naive_bayes(train, score, list(features or NAIVE_BAYES_FEATURES))
+    if method != "logistic":
+        raise ValueError(f"unknown method {method!r}")
+    features = list(features or CATEGORICAL)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    train, score = _encode(train, score, float(prior))
-    inputs = [f"r_{f}" for f in CATEGORICAL] + ["phone_calls"]
+    train, score = _encode(train, score, float(prior), features)
+    inputs = [f"r_{f}" for f in features] + (["phone_calls"] if "phone" in features else [])
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     model = LogisticRegression(maxIter=25, tol=1e-4, regParam=0.01, featuresCol="features",
                                labelCol="label").fit(assembler.transform(train))
