@@ -6,15 +6,22 @@ whole list through one task.  :func:`number_rows` instead range-partitions on
 ``(group keys, order keys)``, ranks rows inside each range partition, and adds
 the count of rows of the same group held by earlier partitions.  The per
 partition counts table has at most one row per (partition, group) pair.
+
+The ranked frame is checkpointed to the session's checkpoint folder before its
+partition counts are taken: partition ids come from the range shuffle, so both
+uses must read the very same partitions rather than two recomputations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 ColumnOrName = Column | str
 
 
@@ -37,6 +44,10 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName],
         "_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local_rn", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
+    checkpoint_dir(df.sparkSession)
+    held = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local = held.checkpoint(eager=True)
+    held.unpersist()
     counts = local.groupBy("_pid", *groups).agg(F.max("_local_rn").alias("_part_rows"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)

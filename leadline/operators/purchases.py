@@ -29,9 +29,14 @@ def _local_date_at_least(ts: str, day: dt.date) -> Column:
 
 
 def allocate(items: DataFrame, order_total: str = "valortotal", item_value: str = "valor",
-             order_id: str = "compraid") -> DataFrame:
-    """Add ``value`` = item value x order total / sum of the order's item values (null when 0)."""
-    sums = items.groupBy(order_id).agg(F.sum(item_value).alias("_item_sum"))
+             order_id: str = "compraid", lines: DataFrame | None = None) -> DataFrame:
+    """Add ``value`` = item value x order total / sum of the order's item values (null when 0).
+
+    ``lines`` (order id and item value of every surviving line) supplies the sums
+    when it is cheaper than ``items``; by default the sums come from ``items``.
+    """
+    src = items if lines is None else lines
+    sums = src.groupBy(order_id).agg(F.sum(item_value).alias("_item_sum"))
     sums = sums.withColumnRenamed(order_id, "_alloc_id")
     joined = items.join(sums, items[order_id] == sums["_alloc_id"], "inner").drop("_alloc_id")
     value = F.try_divide(F.col(item_value).cast("double") * F.col(order_total).cast("double"),
@@ -55,6 +60,15 @@ def purchase_star(purchases: DataFrame, items: DataFrame, catalog: DataFrame,
             .join(buyers.withColumnRenamed("email", "buyer_email"), "clienteid", "inner"))
 
 
+def _surviving_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Order id and value of every line whose product passes the catalogue filter.
+
+    Order-level filters keep or drop all lines of an order together, so for every
+    surviving order these are exactly its surviving lines.
+    """
+    return items.join(catalog.select("produtoid"), "produtoid", "inner").select("compraid", "valor")
+
+
 def not_test_buyer(name: str = "nome") -> Column:
     return ~F.lower(F.col(name)).contains("teste")
 
@@ -68,7 +82,7 @@ def recent_purchases(purchases: DataFrame, items: DataFrame, catalog: DataFrame,
                          & _local_date_at_least("datahora", since))
     c = catalog.filter(F.col("tipoproduto").isin("P", "C"))
     b = buyers.filter(not_test_buyer("nome"))
-    star = allocate(purchase_star(p, items, c, b))
+    star = allocate(purchase_star(p, items, c, b), lines=_surviving_lines(items, c))
     return star.select(
         R.business_unit("tipoproduto").alias("nome_ies"),
         phone_suffix("celular", "punct").alias("celular"),
@@ -95,7 +109,7 @@ def daily_sales_report(purchases: DataFrame, items: DataFrame, catalog: DataFram
     p = purchases.filter((F.col("ambiente") == "P") & _local_date_at_least("datahora", since))
     c = catalog.filter(F.col("tipoproduto") == "P")
     b = buyers.filter(not_test_buyer("nome"))
-    star = allocate(purchase_star(p, items, c, b)).select(
+    star = allocate(purchase_star(p, items, c, b), lines=_surviving_lines(items, c)).select(
         business_date("datahora", "codVendedor").alias("data"),
         R.sales_channel("codVendedor", "report").alias("channel"), "value")
 
