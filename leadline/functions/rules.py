@@ -330,3 +330,14 @@ def decode_admission_mode(mode: ColumnOrName) -> Column:
 def normalize_status(status: ColumnOrName) -> Column:
     s = _col(status)
     return F.when(F.coalesce(s == "Desclassificado", F.lit(False)), F.lit("Inscrito")).otherwise(s)
+
+
+# The sales report's order puts PROPSICOMED under Psiquiatria; the cart rules match PROPSICO first.
+CART_PROGRAM_AREA_RULES_REPORT_ORDER: list[Rule] = [CART_PROGRAM_AREA_RULES[1], CART_PROGRAM_AREA_RULES[0],
+                                                    *CART_PROGRAM_AREA_RULES[2:]]
+
+
+def cart_program_area_ordered(folded_program: ColumnOrName, order: str = "cart") -> Column:
+    """Cart area with the cart's own rule order (``cart``) or the sales report's (``report``)."""
+    rules = CART_PROGRAM_AREA_RULES if order == "cart" else CART_PROGRAM_AREA_RULES_REPORT_ORDER
+    return classify(folded_program, rules, CART_PROGRAM_AREA_DEFAULT, case_insensitive=False)

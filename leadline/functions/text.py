@@ -144,3 +144,45 @@ def percent_half_even(part: str, whole: str, places: int = 2) -> Column:
                f"ELSE {n} END")
     return F.expr(f"CASE WHEN {d} = 0 OR {d} IS NULL THEN CAST(NULL AS DOUBLE) "
                   f"ELSE CAST({rounded} AS DOUBLE) / {10 ** places} END")
+
+
+def strip_country_code_mode(c: ColumnOrName, mode: str = "always") -> Column:
+    """Phone digits with the country code handled by ``mode``.
+
+    ``always`` removes one leading ``55`` (the cleaning script, which also damages
+    11-digit numbers of area code 55); ``by_length`` removes it only from 12- or
+    13-digit numbers; ``never`` keeps the digits (the notebook).
+    """
+    d = digits_only(c)
+    if mode == "always":
+        return F.regexp_replace(d, r"^55", "")
+    if mode == "by_length":
+        return F.when(F.length(d).isin(12, 13) & d.startswith("55"), F.substring(d, 3, 1 << 30)).otherwise(d)
+    if mode == "never":
+        return d
+    raise ValueError(f"unknown country-code mode {mode!r}")
+
+
+def count_matching(tags: ColumnOrName, regex: str) -> Column:
+    """Elements of a text array matching ``regex`` (case-insensitive); null elements do not count."""
+    hits = F.filter(_col(tags), lambda t: F.coalesce(t.rlike("(?iu)" + regex), F.lit(False)))
+    return F.coalesce(F.size(hits), F.lit(0))
+
+
+def any_matching(tags: ColumnOrName, regex: str) -> Column:
+    """Whether some element matches; never null (an empty or null array gives false)."""
+    return F.coalesce(F.exists(_col(tags), lambda t: F.coalesce(t.rlike("(?iu)" + regex), F.lit(False))),
+                      F.lit(False))
+
+
+def batch_file_name(template: str, **parts: Column) -> Column:
+    """File name from a ``{name}`` template whose fields are columns (or literals)."""
+    import string
+    pieces = []
+    for text, field, _, _ in string.Formatter().parse(template):
+        if text:
+            pieces.append(F.lit(text))
+        if field:
+            value = parts[field]
+            pieces.append((value if isinstance(value, Column) else F.lit(value)).cast("string"))
+    return F.concat(*pieces)

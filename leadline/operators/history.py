@@ -134,11 +134,21 @@ def chat_status_columns(latest: DataFrame, literal_rules: bool = True) -> DataFr
 
 
 def call_cap_counts(calls: DataFrame, as_of, campaigns: Sequence[int] = CAP_CAMPAIGNS,
-                    months: int = CAP_MONTHS) -> DataFrame:
-    """Recent calls per (dialed number, outcome), the grain the call cap sums over."""
-    return (recent_calls(calls, as_of, campaigns, months)
-            .groupBy("phone_number", "disposition_nivel_1")
-            .agg(F.count(F.lit(1)).alias("total_calls")))
+                    months: int = CAP_MONTHS, grain: str = "phone_outcome",
+                    normalize_keys: bool = False) -> DataFrame:
+    """Recent calls per (dialed number, outcome), the grain the call cap sums over.
+
+    ``grain='phone'`` counts per number only, so a join to leads never
+    multiplies them; ``normalize_keys`` keys on the last 11 digits instead of
+    the number as stored.
+    """
+    recent = recent_calls(calls, as_of, campaigns, months)
+    if normalize_keys:
+        recent = recent.withColumn("phone_number", last_chars(digits_only("phone_number"), 11))
+    keys = ["phone_number", "disposition_nivel_1"] if grain == "phone_outcome" else ["phone_number"]
+    if grain not in ("phone_outcome", "phone"):
+        raise ValueError(f"unknown grain {grain!r}")
+    return recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_calls"))
 
 
 def pivot_last_n(events: DataFrame, ts: str, event_id: str, label: str, end_ts: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.text import (contact_key, digits_only, fold_accents, is_blank, is_mobile,
-                              normalize_email, strip_country_code)
+                              normalize_email, strip_country_code, strip_country_code_mode)
 
 # Column holding the raw phone of each list type.
 PHONE_COLUMN = {"inativa": "phone_1", "ativa": "phone", "carrinho": "celular"}
@@ -82,16 +82,20 @@ def dedup_delivered_copy(leads: DataFrame, per_list: bool = True) -> DataFrame:
     return firsts.select(*leads.columns)
 
 
-def standardize(leads: DataFrame, strip_55: bool = True) -> DataFrame:
+def standardize(leads: DataFrame, strip_55: bool | str = True) -> DataFrame:
     """Normalise e-mail and phone and build ``copy``; rows without both are dropped.
 
     ``strip_55`` removes one leading country code, as the cleaning script does;
-    the notebook keeps the digits as they are.
+    the notebook keeps the digits as they are.  A mode name (``always``,
+    ``by_length``, ``never``) chooses the rule explicitly.
     """
     rp = raw_phone()
     email = F.col("email")
     valid = (email.isNotNull() & ~is_blank(email) & rp.isNotNull() & ~is_blank(rp))
-    phone = strip_country_code(rp) if strip_55 else digits_only(rp)
+    if isinstance(strip_55, str):
+        phone = strip_country_code_mode(rp, strip_55)
+    else:
+        phone = strip_country_code(rp) if strip_55 else digits_only(rp)
     out = leads.filter(valid).withColumn("email", normalize_email(email)).withColumn("phone", phone)
     return out.withColumn("std_copy", contact_key("email", "phone"))
 
@@ -154,3 +158,56 @@ def filter_pattern(df: DataFrame, column: str, regex: str) -> DataFrame:
 def cart_program_area(cart: DataFrame) -> DataFrame:
     """Professional area of each cart lead from its accent-folded program."""
     return cart.select("row_id", R.cart_program_area(fold_accents("programa")).alias("area"))
+
+
+def require_contact(df: DataFrame, email: str = "email", phone: str = "phone") -> DataFrame:
+    """Rows whose e-mail and phone are both present and not blank."""
+    e, p = F.col(email), F.col(phone)
+    return df.filter(e.isNotNull() & ~is_blank(e) & p.isNotNull() & ~is_blank(p))
+
+
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """Drop rows where every column is null."""
+    return df.dropna(how="all")
+
+
+def validate_mobile(df: DataFrame, column: str = "phone", mode: str = "filter",
+                    flag: str = "is_movel") -> DataFrame:
+    """Keep valid mobiles (``filter``) or add a boolean column (``flag``)."""
+    valid = F.coalesce(is_mobile(column), F.lit(False))
+    if mode == "filter":
+        return df.filter(valid)
+    if mode == "flag":
+        return df.withColumn(flag, valid)
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def union_by_name(frames) -> DataFrame:
+    """Append frames aligned by column name; absent columns become null, duplicates stay."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def column_max(df: DataFrame, column: str) -> DataFrame:
+    """One-row frame holding the column's maximum (nulls ignored)."""
+    return df.agg(F.max(column).alias("_max"))
+
+
+def filter_contact_cap(df: DataFrame, column: str, limit: int | None = None, strict: bool = False,
+                       null_as_zero: bool = True) -> DataFrame:
+    """Keep rows whose contact count is at most (``strict``: below) ``limit``.
+
+    A missing limit becomes the column maximum, so strict mode then drops the
+    rows at that maximum.  The maximum is one aggregated row joined on a
+    constant key.
+    """
+    value = F.coalesce(F.col(column), F.lit(0)) if null_as_zero else F.col(column)
+    if limit is not None:
+        return df.filter(value < limit if strict else value <= limit)
+    top = column_max(df, column).withColumn("_one", F.lit(1))
+    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").drop("_one")
+    cond = value < F.col("_max") if strict else value <= F.col("_max")
+    return joined.filter(cond).drop("_max")

@@ -138,3 +138,18 @@ def buyer_copy_keys(recent: DataFrame) -> DataFrame:
 
 def buyer_phone_keys(recent: DataFrame) -> DataFrame:
     return key_set(recent, digits_only("celular"), "phone")
+
+
+def never_return_chat_keys(last_chat: DataFrame, label: str = CALL_NEVER_RETURN_LABEL) -> DataFrame:
+    """Phones of last conversations carrying ``label``.
+
+    The cleaning script tests the call label, which the chat rules never emit,
+    so by default nobody is removed; pass the chat label to apply the rule.
+    """
+    blocked = last_chat.filter(F.col("status_retorno") == label)
+    return key_set(blocked, digits_only("contact_id_trimmed"), "phone")
+
+
+def suppress_last_chat(leads: DataFrame, last_chat: DataFrame,
+                       label: str = CALL_NEVER_RETURN_LABEL) -> DataFrame:
+    return suppress(leads, "phone", [never_return_chat_keys(last_chat, label)])

@@ -136,3 +136,38 @@ def test_do_not_contact(spark):
     df = spark.createDataFrame([("Recusa",), ("Duvida",), (None,)], "v string")
     assert [r[0] for r in df.select(R.mark_do_not_contact(F.col("v"))).collect()] == [
         "Não_acionar", "Duvida", None]
+
+
+def test_country_code_modes(spark):
+    df = spark.createDataFrame([("5511912345678",), ("55912345678",), ("11912345678",)], "v string")
+    got = {m: [r[0] for r in df.select(T.strip_country_code_mode("v", m)).collect()]
+           for m in ("always", "by_length", "never")}
+    assert got["always"] == ["11912345678", "912345678", "11912345678"]
+    assert got["by_length"] == ["11912345678", "55912345678", "11912345678"]
+    assert got["never"] == ["5511912345678", "55912345678", "11912345678"]
+
+
+def test_array_tag_matching(spark):
+    df = spark.createDataFrame([(["Resposta automatica", None, "ok"],), ([],), (None,)], "t array<string>")
+    rows = df.select(T.count_matching("t", "automatica"), T.any_matching("t", "automatica")).collect()
+    assert [tuple(r) for r in rows] == [(1, True), (0, False), (0, False)]
+
+
+def test_days_since_is_lenient(spark):
+    from leadline.functions.dates import days_since
+    df = spark.createDataFrame([("24/06/2026",), ("2026-06-21",), ("garbage",), (None,)], "v string")
+    assert [r[0] for r in df.select(days_since("v", dt.date(2026, 7, 1))).collect()] == [7, 10, 0, 0]
+
+
+def test_batch_file_name_template(spark):
+    df = spark.createDataFrame([(500, 2)], "rows bigint, part int")
+    name = T.batch_file_name("_1605_{area}_V{rows}_pt{part}.csv", area="Enfermagem",
+                             rows=F.col("rows"), part=F.col("part"))
+    assert df.select(name).first()[0] == "_1605_Enfermagem_V500_pt2.csv"
+
+
+def test_cart_rule_order_option(spark):
+    df = spark.createDataFrame([("PROPSICOMED",)], "v string")
+    cart = df.select(R.cart_program_area_ordered(T.fold_accents("v"), "cart")).first()[0]
+    report = df.select(R.cart_program_area_ordered(T.fold_accents("v"), "report")).first()[0]
+    assert (cart, report) == ("Psicologia", "Psiquiatria")

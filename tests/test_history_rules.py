@@ -84,3 +84,26 @@ def test_standardize_keeps_first_row_per_phone(spark):
         (4, "inativa", "c@x", "55912345678", None, None, None)], f"row_id bigint, {cols}")
     got = [tuple(r) for r in L.standardize_contacts(df).collect()]
     assert got == [("inativa", 1, "b@x", "11912345678", "b@x;11912345678")]
+
+
+def test_contact_cap_defaults_to_column_max(spark):
+    df = spark.createDataFrame([(1, 3), (2, 10), (3, None), (4, 10)], "id int, qtd_hsm int")
+    strict = sorted(r[0] for r in L.filter_contact_cap(df, "qtd_hsm", None, strict=True).collect())
+    loose = sorted(r[0] for r in L.filter_contact_cap(df, "qtd_hsm", 3).collect())
+    assert strict == [1, 3] and loose == [1, 3]
+
+
+def test_call_cap_grain_option(spark):
+    rows = calls(spark, "11911111111", ["NoAnswer"] * 6 + ["Financeiro"] * 6)
+    by_pair = H.call_cap_counts(rows, AS_OF)
+    by_phone = H.call_cap_counts(rows, AS_OF, grain="phone")
+    assert by_pair.count() == 2 and by_phone.first()["total_calls"] == 12
+
+
+def test_validate_mobile_modes_and_union(spark):
+    a = spark.createDataFrame([("11912345678",), ("1131234567",)], "phone string")
+    assert L.validate_mobile(a).count() == 1
+    assert [r["is_movel"] for r in L.validate_mobile(a, mode="flag").collect()] == [True, False]
+    b = spark.createDataFrame([("x", 1)], "phone string, n int")
+    u = L.union_by_name([a, b])
+    assert u.count() == 3 and u.columns == ["phone", "n"]
