@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import applicants as AP
 from ..operators import history as H
 from ..operators import layouts as LY
+from ..sources import files as FS
 from ..sources.tables import Tables
 from . import AS_OF
 
@@ -82,7 +85,7 @@ def refresh_applicant_campaigns(spark: SparkSession, tables_dir: str, as_of=AS_O
                                 k: int = MESSAGE_PARTS) -> DataFrame:
     """The daily refresh's manifest: every dialer and message file with its row count.
 
-    :func:`leadline.sources.batches.write_campaign_files` writes the files themselves.
+    :func:`write_campaign_files` writes the files themselves.
     """
     aud = build_audience(spark, tables_dir, as_of)
     dialer = AP.dialer_batches(aud, stages, limit, as_of)
@@ -170,3 +173,29 @@ SELECT cod_candidato, ies, {_CAMPAIGN.format(ies='ies')} AS campaign_id, status,
              || '_Vol' || file_rows || '.csv') AS file_name
 FROM g WHERE file_rows > 10
 """
+
+
+def write_campaign_files(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
+                         stages=AP.FUNNEL_STAGES, limit: int = CONTACT_LIMIT,
+                         k: int = MESSAGE_PARTS) -> DataFrame:
+    """The daily refresh with files: the audience is persisted once for both outputs; dialer files
+    are UTF-8 with byte-order mark and ``;`` in the applicant layout, message files UTF-8 ``;``
+    with phone and first name.  Files are replaced on a re-run.  Returns the manifest."""
+    aud = build_audience(spark, tables_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dialer = AP.dialer_batches(aud, stages, limit, as_of)
+        layout_cols = [dst for dst, _ in LY.APPLICANT_LAYOUT]
+        laid = LY.applicant_layout(dialer).join(dialer.select("cod_candidato", "file_name"), "cod_candidato")
+        d_files = FS.write_named_files(laid, os.path.join(out_dir, "dialer"), "file_name",
+                                       ["cod_candidato", *layout_cols], ["cod_candidato"],
+                                       "utf8_bom_semicolon")
+        message = AP.message_batches(aud, stages, limit, k, as_of)
+        msg = message.select("file_name", "cod_candidato", "celular", F.col("primeiro_nome").alias("nome"))
+        m_files = FS.write_named_files(msg, os.path.join(out_dir, "message"), "file_name",
+                                       ["celular", "nome"], ["cod_candidato"], "utf8_semicolon")
+        expected = campaign_manifest(dialer, message).drop("rows")
+        written = d_files.unionByName(m_files)
+        out = expected.join(written, "file_name").select("kind", "file_name", "ies", "status", "part", "rows")
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        aud.unpersist()

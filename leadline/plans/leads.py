@@ -14,6 +14,7 @@ from ..operators import layouts as LY
 from ..operators import leads as L
 from ..operators import purchases as P
 from ..operators import suppression as S
+from ..sources import files as FS
 from ..sources.tables import TABLE_COLUMNS as _TC
 from ..sources.tables import Tables
 from . import AS_OF
@@ -662,3 +663,48 @@ SELECT row_id, CASE
   ELSE 'Não identificado' END AS area
 FROM f
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs that write files
+# ---------------------------------------------------------------------------
+def run_clean_leads(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
+                    area: str = CLEAN_AREA, list_type: str = CLEAN_TYPE,
+                    limit: int = CALL_LIMIT, size: int = BATCH_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The script cleaning run: profile the delivered key, clean, write each 500-row part as a
+    Latin-1 ``;`` file in the lapsed dialer layout, and return (key profile, manifest).
+
+    Every suppression source is read as a table; a missing or unreadable source
+    fails the run instead of weakening the suppression.
+    """
+    t = Tables(spark, tables_dir)
+    profile = L.profile_key(t.lead_sheets.filter(F.col("list_type") == "inativa"), "copy", ["list_type"])
+    kept = clean_leads(spark, tables_dir, as_of, area, list_type, limit, size)
+    sheet = t.lead_sheets.drop("email", "phone", "list_type", "copy")
+    rows = kept.select("row_id", "email", "phone", "rn", "file_name").join(sheet, "row_id")
+    laid = rows.select("file_name", "rn", *LY.dialer_layout_columns("inativa", as_of))
+    laid = laid.withColumn("DATA_IMPORTA__O", F.date_format("DATA_IMPORTA__O", "dd/MM/yyyy"))
+    manifest = FS.write_named_files(laid, out_dir, "file_name", LY.DIALER_COLUMNS, ["rn"],
+                                    "latin1_semicolon", max_rows=size)
+    return profile, manifest
+
+
+def run_flag_leads(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
+                   area: str = FLAG_AREA, list_type: str = FLAG_TYPE,
+                   limit: int = CALL_LIMIT) -> DataFrame:
+    """The notebook cleaning run: write the flag table as a Parquet audit output and return the
+    rows remaining after each successive check."""
+    flags = flag_leads(spark, tables_dir, as_of, area, list_type, limit)
+    flags.write.mode("overwrite").parquet(out_dir)
+    audit = spark.read.parquet(out_dir)
+    checks = [("candidates", None), ("is_movel", True), ("rod_atual", False), ("na_blacklist", False),
+              ("no_leadscore_olos", False), ("no_leadscore_blip", False), ("acima_limite", False),
+              ("ultima_compra", False), ("last_conct_olos", True), ("last_conct_blip", True)]
+    alive = F.lit(True)
+    counts = []
+    for name, wanted in checks:
+        if wanted is not None:
+            alive = alive & (F.col(name) == wanted)
+        counts.append(F.count_if(alive).alias(name))
+    wide = audit.agg(*counts)
+    return wide.unpivot([], [c for c, _ in checks], "step", "rows_left")

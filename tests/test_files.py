@@ -99,3 +99,35 @@ def test_workbook_round_trip(spark, scratch):
         .orderBy("line_no").collect()
     assert [(r["sheet"], r["line_no"], r["list_type"], r["email"]) for r in rows] == [
         ("leads", 1, "ativa", None), ("leads", 2, None, "z@example.com")]
+
+
+def test_clean_leads_run_writes_layout_files(spark, sf001, scratch):
+    from leadline.operators.layouts import DIALER_COLUMNS
+    from leadline.plans import leads
+    profile, manifest = leads.run_clean_leads(spark, sf001, scratch)
+    assert profile.count() == 1
+    rows = manifest.collect()
+    assert rows and all(r["file_name"].startswith("_1605_Enfermagem_Inativo_01072026_V") for r in rows)
+    for r in rows:
+        text = open(os.path.join(scratch, r["file_name"]), encoding="latin-1", newline="").read()
+        lines = text.split("\r\n")[:-1]
+        assert lines[0] == ";".join(DIALER_COLUMNS) and len(lines) - 1 == r["rows"] <= 500
+
+
+def test_campaign_files_and_rerun(spark, sf001, scratch):
+    from leadline.plans import applicants
+    first = applicants.write_campaign_files(spark, sf001, scratch).collect()
+    again = applicants.write_campaign_files(spark, sf001, scratch).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    on_disk = sorted(os.listdir(os.path.join(scratch, "dialer")) + os.listdir(os.path.join(scratch, "message")))
+    assert sorted(r["file_name"] for r in first) == [n for n in on_disk if not n.startswith(".")]
+    dialer = [r for r in first if r["kind"] == "dialer"]
+    data = open(os.path.join(scratch, "dialer", dialer[0]["file_name"]), "rb").read()
+    assert data.startswith(b"\xef\xbb\xbf") and data.count(b"\r\n") - 1 == dialer[0]["rows"]
+
+
+def test_flag_run_writes_audit(spark, sf001, scratch):
+    from leadline.plans import leads
+    steps = {r["step"]: r["rows_left"] for r in leads.run_flag_leads(spark, sf001, scratch).collect()}
+    assert steps["candidates"] >= steps["is_movel"] >= steps["last_conct_blip"]
+    assert spark.read.parquet(scratch).count() == steps["candidates"]
