@@ -73,43 +73,52 @@ def best_hour(calls: DataFrame, min_calls: int = 5) -> DataFrame:
 def attribute_purchases(purchases: DataFrame, buyers: DataFrame, calls: DataFrame,
                         days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Credit each production purchase to the latest answered call to the buyer's phone in the
-    ``days`` days before it.
-
-    An as-of join without pairing every purchase with every call of a phone:
-    purchases and calls are stacked, bucketed by phone and ``days``-wide time
-    bucket (each call is also copied into the following bucket, so every
-    purchase sees its whole look-back window inside its own bucket), and a
-    running ``max`` over time picks the newest earlier call.
+    ``days`` days before it (``[datahora - days, datahora)``).
+
+    An as-of join whose work per task never grows with one phone's history:
+
+    * calls are first semi-joined to buyer phones, so a placeholder number that
+      no buyer has drops out at once;
+    * earlier days: the latest answered call of each (phone, day) is one
+      aggregate row, and each purchase looks up its ``days`` previous days by an
+      exact equi-join on (phone, day) -- at most ``days`` rows per purchase;
+      a day's latest call is also its best candidate, so only it is checked
+      against the lower time bound;
+    * the purchase day itself: purchases and that day's calls are stacked per
+      (phone, day) and a running ``max`` picks the newest earlier call.
     """
     buyer_phone = buyers.select("clienteid", phone_key("celular").alias("phone"))
     p = (purchases.filter(F.col("ambiente") == "P").select("compraid", "clienteid", "datahora")
-         .join(buyer_phone, "clienteid", "inner").filter(F.col("phone").isNotNull()))
+         .join(buyer_phone, "clienteid", "inner").filter(F.col("phone").isNotNull())
+         .withColumn("day", F.to_date("datahora")))
+    phones = p.select("phone").distinct()
     c = (RP.distinct_calls(calls).filter(F.col("wrap_seconds") > 0)
-         .select("call_id", "campaign_id", "start_agent_date",
-                 phone_key("phone_number").alias("phone")).filter(F.col("phone").isNotNull()))
-
-    def bucket(ts: str) -> Column:
-        return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / days)
-
-    calls_b = c.withColumn("_b0", bucket("start_agent_date")).select(
-        "phone", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)).alias("_bucket"),
-        F.col("start_agent_date").alias("_t"), F.lit(1).alias("_kind"),
-        F.struct("start_agent_date", "call_id", "campaign_id").alias("_call"),
-        F.lit(None).cast("bigint").alias("compraid"), F.lit(None).cast("timestamp_ntz").alias("datahora"))
-    purch_b = p.select("phone", bucket("datahora").alias("_bucket"), F.col("datahora").alias("_t"),
-                       F.lit(0).alias("_kind"),
-                       F.lit(None).cast("struct<start_agent_date:timestamp_ntz,call_id:bigint,"
-                                        "campaign_id:int>").alias("_call"),
-                       "compraid", "datahora")
-    events = calls_b.unionByName(purch_b)
-    w = (Window.partitionBy("phone", "_bucket")
-         .orderBy("_t", "_kind", F.col("_call.call_id").asc_nulls_first())
+         .select("call_id", "campaign_id", "start_agent_date", phone_key("phone_number").alias("phone"))
+         .join(phones, "phone", "left_semi")
+         .withColumn("day", F.to_date("start_agent_date"))
+         .withColumn("_call", F.struct("start_agent_date", "call_id", "campaign_id")))
+
+    daily = c.groupBy("phone", "day").agg(F.max("_call").alias("_call"))
+    looks = p.select("compraid", "phone", "datahora",
+                     F.explode(F.sequence(F.date_sub("day", days), F.date_sub("day", 1))).alias("day"))
+    earlier = looks.join(daily, ["phone", "day"], "inner").select("compraid", "datahora", "_call")
+
+    same_calls = c.select("phone", "day", F.col("start_agent_date").alias("_t"), F.lit(1).alias("_kind"),
+                          "_call", F.lit(None).cast("bigint").alias("compraid"),
+                          F.lit(None).cast("timestamp_ntz").alias("datahora"))
+    same_purch = p.select("phone", "day", F.col("datahora").alias("_t"), F.lit(0).alias("_kind"),
+                          F.lit(None).cast(same_calls.schema["_call"].dataType).alias("_call"),
+                          "compraid", "datahora")
+    w = (Window.partitionBy("phone", "day").orderBy("_t", "_kind", F.col("_call.call_id").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = events.withColumn("_last", F.max("_call").over(w)).filter(F.col("_kind") == 0)
-    hit = latest.filter(F.col("_last").isNotNull()
-                        & (F.col("_last.start_agent_date")
-                           >= F.col("datahora") - F.expr(f"INTERVAL {days} DAYS")))
-    return hit.select(
+    same = (same_calls.unionByName(same_purch).withColumn("_last", F.max("_call").over(w))
+            .filter((F.col("_kind") == 0) & F.col("_last").isNotNull())
+            .select("compraid", "datahora", F.col("_last").alias("_call")))
+
+    lower = F.col("datahora") - F.expr(f"INTERVAL {days} DAYS")
+    candidates = earlier.unionByName(same).filter(F.col("_call.start_agent_date") >= lower)
+    best = candidates.groupBy("compraid", "datahora").agg(F.max("_call").alias("_last"))
+    return best.select(
         "compraid", F.col("_last.call_id").alias("call_id"),
         F.col("_last.campaign_id").alias("campaign_id"),
         F.timestamp_diff("DAY", F.col("_last.start_agent_date"), F.col("datahora"))

@@ -61,8 +61,9 @@ def outcome_share(summary: DataFrame, day: dt.date) -> DataFrame:
     per = (summary.filter((F.col("data") == F.lit(day)) & F.col("disposition_nivel_1").isNotNull())
            .groupBy("disposition_nivel_1")
            .agg(F.sum("atendidas").cast("bigint").alias("quantidade")))
-    # One row per outcome label of one day: a small result, so a global window is cheap.
-    with_total = per.withColumn("total", F.sum("quantidade").over(Window.partitionBy()).cast("bigint"))
+    # The day's total is a one-row aggregate (partial sums map-side) joined on a constant key.
+    total = per.agg(F.sum("quantidade").cast("bigint").alias("total")).withColumn("_one", F.lit(1))
+    with_total = per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
     return with_total.withColumn("representativada", percent_half_even("quantidade", "total"))
 
 
