@@ -211,3 +211,21 @@ def filter_contact_cap(df: DataFrame, column: str, limit: int | None = None, str
     joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").drop("_one")
     cond = value < F.col("_max") if strict else value <= F.col("_max")
     return joined.filter(cond).drop("_max")
+
+
+def file_quality(leads: DataFrame) -> DataFrame:
+    """Per delivered file: rows, valid mobiles (cleaning rules), blank e-mails and repeated keys.
+
+    One aggregate per (file, list, delivered key) first, so a file full of one
+    repeated key is combined map-side, then one row per file.
+    """
+    rp = raw_phone()
+    mobile = F.coalesce(is_mobile(strip_country_code(rp)), F.lit(False))
+    blank_email = F.col("email").isNull() | F.coalesce(is_blank("email"), F.lit(False))
+    per_key = leads.groupBy("source_file", "list_type", "copy").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(mobile).alias("_m"), F.count_if(blank_email).alias("_b"))
+    return per_key.groupBy("source_file", "list_type").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum("_m").cast("bigint").alias("valid_mobiles"),
+        F.sum("_b").cast("bigint").alias("blank_emails"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_keys"))

@@ -336,6 +336,11 @@ def active_cart_dialer_layout(spark: SparkSession, tables_dir: str, run_date=AS_
     return LY.dialer_layout_mixed(rows, run_date)
 
 
+def lead_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered lead file: rows, valid mobiles, blank e-mails and repeated keys."""
+    return L.file_quality(Tables(spark, tables_dir).lead_sheets)
+
+
 def cart_program_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Professional area of each abandoned-cart lead from its program name."""
     cart = Tables(spark, tables_dir).lead_sheets.filter(F.col("list_type") == "carrinho")
@@ -646,6 +651,19 @@ SELECT s.row_id, s.list_type,
 FROM std s JOIN lead_sheets l ON l.row_id = s.row_id WHERE s.list_type IN ('ativa', 'carrinho')
 """
 
+LEAD_FILE_QUALITY_SQL = f"""
+WITH b AS (
+  SELECT *, CASE list_type WHEN 'inativa' THEN phone_1 WHEN 'ativa' THEN phone
+                           WHEN 'carrinho' THEN celular END AS raw_phone
+  FROM lead_sheets)
+SELECT source_file, list_type, count(*) AS rows,
+  count(*) FILTER (WHERE coalesce({_MOBILE.format(p="regexp_replace(" + _digits('raw_phone') + ", '^55', '')")}, false))
+    AS valid_mobiles,
+  count(*) FILTER (WHERE email IS NULL OR {_strip('email')} = '') AS blank_emails,
+  count(*) - count(DISTINCT copy) - max(CASE WHEN copy IS NULL THEN 1 ELSE 0 END) AS repeated_keys
+FROM b GROUP BY source_file, list_type
+"""
+
 CART_PROGRAM_AREA_SQL = """
 WITH f AS (SELECT row_id, CASE WHEN programa IS NULL THEN 'NONE'
                   ELSE upper(regexp_replace(strip_accents(programa), '[^\\x00-\\x7F]', '', 'g')) END AS p
