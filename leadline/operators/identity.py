@@ -2,9 +2,9 @@
 
 Connected components over the key graph use the alternating large-star /
 small-star rounds of Kiveris et al. (2014), "Connected Components in
-MapReduce and Beyond".  Each round is a few aggregates and joins on the node
-id; a node with very many neighbours (a shared placeholder e-mail) contributes
-one aggregate row, never a pair per neighbour couple.  Edges are checkpointed
+MapReduce and Beyond".  Each round is a windowed minimum per node and a
+de-duplication; a node with very many neighbours (a shared placeholder e-mail)
+is handled in linear work, never with a pair per neighbour couple.  Edges are checkpointed
 to the session's checkpoint folder after every round, so lineage stays short
 and a lost executor only recomputes the current round.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import digits_only, last_chars, normalize_email
@@ -52,18 +52,19 @@ def _orient(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = both.groupBy("a").agg(F.min("b").alias("_m")).select(
-        F.col("a").alias("_u"), F.least("a", "_m").alias("_m"))
-    out = both.join(m, both["a"] == m["_u"]).filter(F.col("b") > F.col("a"))
+    m = F.least(F.col("a"), F.min("b").over(Window.partitionBy("a")))
+    out = both.withColumn("_m", m).filter(F.col("b") > F.col("a"))
     return _orient(out.select(F.col("b").alias("a"), F.col("_m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    m = edges.groupBy("a").agg(F.min("b").alias("_m")).select(F.col("a").alias("_u"), "_m")
-    out = edges.join(m, edges["a"] == m["_u"]).select(F.col("b").alias("a"), F.col("_m").alias("b"))
-    centers = m.select(F.col("_u").alias("a"), F.col("_m").alias("b"))
-    return _orient(out.unionByName(centers))
+    """Link a node and its smaller neighbours to the smallest of them."""
+    with_m = edges.withColumn("_m", F.min("b").over(Window.partitionBy("a")))
+    out = with_m.select(F.col("b").alias("a"), F.col("_m").alias("b")).unionByName(
+        with_m.select(F.col("a"), F.col("_m").alias("b")))
+    return _orient(out)
 
 
 def _materialize(df: DataFrame) -> tuple[DataFrame, int]:

@@ -107,3 +107,27 @@ def test_validate_mobile_modes_and_union(spark):
     b = spark.createDataFrame([("x", 1)], "phone string, n int")
     u = L.union_by_name([a, b])
     assert u.count() == 3 and u.columns == ["phone", "n"]
+
+
+def test_recent_buyer_keys_script_and_notebook(spark):
+    # made-up lead and buyer sharing a phone under different e-mails
+    leads = spark.createDataFrame([(1, "ana@example.com", "11912345678", "ana@example.com;11912345678")],
+                                  "row_id bigint, email string, phone string, copy string")
+    recent = spark.createDataFrame([("outra@example.com", "11912345678")], "email string, celular string")
+    out = S.flag(leads, S.buyer_copy_keys(recent), "copy", "by_copy")
+    out = S.flag(out, S.buyer_phone_keys(recent), "phone", "by_phone").first()
+    assert (out["by_copy"], out["by_phone"]) == (False, True)
+
+
+def test_latest_payment_prefers_null_issue_date(spark):
+    from leadline.operators import subscribers as SB
+    moves = spark.createDataFrame([
+        (1, 7, "123", "assinatura", D("10.00"), dt.date(2026, 6, 10), dt.date(2026, 6, 20), dt.date(2026, 6, 21)),
+        (2, 7, "123", "assinatura", D("20.00"), None, dt.date(2026, 6, 20), dt.date(2026, 6, 21)),
+        (3, 7, "123", "curso", D("30.00"), None, dt.date(2026, 6, 20), dt.date(2026, 6, 21))],
+        "movimento_id bigint, cliente bigint, cod_produto string, tipo_produto string, "
+        "valor_total decimal(18,2), data_emissao date, data_vencto date, data_baixa date")
+    catalog = spark.createDataFrame([(5, "PROX", "000000123 "), (4, "PROY", "000000123")],
+                                    "produtoid bigint, nomeresumido string, codigo_legado string")
+    r = SB.latest_payment(moves, catalog, AS_OF).first()
+    assert (r["movimento_id"], r["programa"]) == (2, "PROY")
