@@ -32,10 +32,17 @@ def _since(as_of, months: int) -> Column:
 
 
 def recent_calls(calls: DataFrame, as_of, campaigns: Sequence[int] = BLOCK_CAMPAIGNS,
-                 months: int = HISTORY_MONTHS) -> DataFrame:
-    """Calls of the given campaigns started within ``months`` before ``as_of``."""
-    return calls.filter(F.col("campaign_id").isin(list(campaigns))
-                        & (F.col("start_agent_date") >= _since(as_of, months)))
+                 months: int = HISTORY_MONTHS, normalize_keys: bool = False) -> DataFrame:
+    """Calls of the given campaigns started within ``months`` before ``as_of``.
+
+    ``normalize_keys`` replaces the dialed number as stored by its last 11
+    digits, so prefixed and formatted numbers of one person share a key.
+    """
+    out = calls.filter(F.col("campaign_id").isin(list(campaigns))
+                       & (F.col("start_agent_date") >= _since(as_of, months)))
+    if normalize_keys:
+        out = out.withColumn("phone_number", last_chars(digits_only("phone_number"), 11))
+    return out
 
 
 def recent_tickets(tickets: DataFrame, as_of, routers: Sequence[str] = CHAT_ROUTERS,
@@ -81,9 +88,9 @@ def _block_list(events: DataFrame, ts: str, event_id: str, label: str,
     return agg.filter(F.col("refused") | (F.col("fail_count") >= BLOCK_FAILURES))
 
 
-def dialer_block_list(calls: DataFrame, as_of) -> DataFrame:
+def dialer_block_list(calls: DataFrame, as_of, normalize_keys: bool = False) -> DataFrame:
     """Phones with a refusal, or at least seven failures, among their ten newest recent calls."""
-    recent = recent_calls(calls, as_of).select(
+    recent = recent_calls(calls, as_of, normalize_keys=normalize_keys).select(
         "phone_number", "call_id", "start_agent_date", "disposition_nivel_1")
     return _block_list(recent, "start_agent_date", "call_id", "disposition_nivel_1",
                        R.CALL_FAILURE, R.CALL_REFUSAL, "last_call_at")
@@ -97,9 +104,9 @@ def chat_block_list(tickets: DataFrame, as_of) -> DataFrame:
                        R.CHAT_FAILURE, R.CHAT_REFUSAL, "last_ticket_at")
 
 
-def last_call_status(calls: DataFrame, as_of) -> DataFrame:
+def last_call_status(calls: DataFrame, as_of, normalize_keys: bool = False) -> DataFrame:
     """Newest answered recent call per dialed number, with cooldown days and return status."""
-    answered = recent_calls(calls, as_of).filter(F.col("wrap_seconds") > 0)
+    answered = recent_calls(calls, as_of, normalize_keys=normalize_keys).filter(F.col("wrap_seconds") > 0)
     latest = latest_per_key(answered, "phone_number", ["start_agent_date", "call_id"],
                             ["customer_id", "disposition_nivel_1"])
     label = F.col("disposition_nivel_1")
@@ -142,9 +149,7 @@ def call_cap_counts(calls: DataFrame, as_of, campaigns: Sequence[int] = CAP_CAMP
     multiplies them; ``normalize_keys`` keys on the last 11 digits instead of
     the number as stored.
     """
-    recent = recent_calls(calls, as_of, campaigns, months)
-    if normalize_keys:
-        recent = recent.withColumn("phone_number", last_chars(digits_only("phone_number"), 11))
+    recent = recent_calls(calls, as_of, campaigns, months, normalize_keys)
     keys = ["phone_number", "disposition_nivel_1"] if grain == "phone_outcome" else ["phone_number"]
     if grain not in ("phone_outcome", "phone"):
         raise ValueError(f"unknown grain {grain!r}")

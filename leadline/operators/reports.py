@@ -79,6 +79,23 @@ def monthly_outcomes(calls: DataFrame, since: dt.date,
     return counts.withColumn("total_mes", total)
 
 
+def outcome_counts(calls: DataFrame, since: dt.date, grain: str = "month",
+                   campaigns: Sequence[int] = REPORT_CAMPAIGNS) -> DataFrame:
+    """Calls per outcome and call type, labelled ``MM/YYYY``.
+
+    ``grain='timestamp'`` also groups by the raw start time, as the original
+    export did (one row per instant); ``'month'`` groups by the month label only.
+    """
+    recent = calls.filter(F.col("campaign_id").isin(list(campaigns))
+                          & (F.col("start_agent_date") >= ts_literal(since)))
+    keys = [F.col("disposition_nivel_1"), F.col("call_type"), month_label("start_agent_date").alias("data")]
+    if grain == "timestamp":
+        keys.append(F.col("start_agent_date"))
+    elif grain != "month":
+        raise ValueError(f"unknown grain {grain!r}")
+    return recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("quantidade"))
+
+
 def weekday_hour_rate(summary: DataFrame) -> DataFrame:
     """Answer rate by Portuguese weekday and hour of day."""
     per = summary.withColumn("weekday", weekday_pt("data"))

@@ -26,10 +26,11 @@ def key_set(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
     return k.filter(F.col(name).isNotNull() & (F.col(name) != "")).distinct()
 
 
-def blacklist_numbers(phone_lists: DataFrame) -> DataFrame:
-    """Digits of every blacklist entry."""
+def blacklist_numbers(phone_lists: DataFrame, normalize_keys: bool = True) -> DataFrame:
+    """Digits of every blacklist entry (``normalize_keys=False`` matches the raw text, as the
+    notebook does after normalising only a copy)."""
     bl = phone_lists.filter(F.col("list_kind") == "blacklist")
-    return key_set(bl, digits_only("telefone"), "phone")
+    return key_set(bl, digits_only("telefone") if normalize_keys else F.col("telefone"), "phone")
 
 
 def running_numbers(phone_lists: DataFrame) -> DataFrame:

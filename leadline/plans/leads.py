@@ -18,6 +18,7 @@ from ..sources import files as FS
 from ..sources.tables import TABLE_COLUMNS as _TC
 from ..sources.tables import Tables
 from . import AS_OF
+from .presets import NOTEBOOK, SCRIPT, CleaningPreset
 from .history import CALL_CAP_COUNTS_SQL as _CAP
 from .history import CHAT_BLOCK_LIST_SQL as _CBL
 from .history import DIALER_BLOCK_LIST_SQL as _DBL
@@ -128,11 +129,12 @@ def suppress_last_call(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
     return flagged.select("row_id", "copy", "never_return")
 
 
-def _phone_sources(t: Tables, as_of) -> dict[str, DataFrame]:
+def _phone_sources(t: Tables, as_of, preset: CleaningPreset = SCRIPT) -> dict[str, DataFrame]:
+    dialer = H.dialer_block_list(t.dialer_calls, as_of, preset.call_keys_normalized)
     return {
-        "blacklist": S.blacklist_numbers(t.phone_lists),
+        "blacklist": S.blacklist_numbers(t.phone_lists, preset.blacklist_normalized),
         "running": S.running_numbers(t.phone_lists),
-        "dialer": S.digit_keys(H.dialer_block_list(t.dialer_calls, as_of), "phone_number"),
+        "dialer": S.digit_keys(dialer, "phone_number"),
         "chat": S.digit_keys(H.chat_block_list(t.chat_tickets, as_of), "phone_number"),
     }
 
@@ -191,25 +193,28 @@ def dialable_today(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 # ---------------------------------------------------------------------------
 # Script lead cleaning
 # ---------------------------------------------------------------------------
-def _clean_stages(t: Tables, area: str, list_type: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _clean_stages(t: Tables, area: str, list_type: str,
+                  preset: CleaningPreset = SCRIPT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Input rows, after copy dedup, after standardisation (lapsed list, script rules)."""
     leads = t.lead_sheets.filter(F.col("list_type") == "inativa")
     step1 = L.dedup_delivered_copy(leads, per_list=False)
-    std = L.standardize(step1, strip_55=True).filter(is_mobile("phone"))
+    std = L.standardize(step1, strip_55=preset.country_code).filter(is_mobile("phone"))
     values = ["row_id", "email", "std_copy", "area", "type", "copy"]
     step2 = L.first_per_key(std, ["phone"], L.delivered_copy_order(), values)
     return leads, step1, step2
 
 
-def _phone_blocks(t: Tables, as_of, limit: int) -> list[DataFrame]:
-    sources = _phone_sources(t, as_of)
-    over = S.over_cap_phones(H.call_cap_counts(t.dialer_calls, as_of), limit)
+def _phone_blocks(t: Tables, as_of, limit: int, preset: CleaningPreset = SCRIPT) -> list[DataFrame]:
+    sources = _phone_sources(t, as_of, preset)
+    counts = H.call_cap_counts(t.dialer_calls, as_of, grain=preset.call_cap_grain,
+                               normalize_keys=preset.call_keys_normalized)
+    over = S.over_cap_phones(counts, limit)
     return [sources["blacklist"], sources["running"], sources["dialer"], sources["chat"], over]
 
 
-def _copy_blocks(t: Tables, as_of) -> list[DataFrame]:
-    return [S.buyer_copy_keys(_recent_purchases(t, as_of)),
-            S.never_return_keys(H.last_call_status(t.dialer_calls, as_of))]
+def _copy_blocks(t: Tables, as_of, preset: CleaningPreset = SCRIPT) -> list[DataFrame]:
+    last = H.last_call_status(t.dialer_calls, as_of, preset.call_keys_normalized)
+    return [S.buyer_copy_keys(_recent_purchases(t, as_of)), S.never_return_keys(last)]
 
 
 def batch_file_name(area: str, list_type: str, run_date: dt.date):
@@ -220,13 +225,13 @@ def batch_file_name(area: str, list_type: str, run_date: dt.date):
 
 def clean_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF, area: str = CLEAN_AREA,
                 list_type: str = CLEAN_TYPE, limit: int = CALL_LIMIT,
-                size: int = BATCH_ROWS) -> DataFrame:
+                size: int = BATCH_ROWS, preset: CleaningPreset = SCRIPT) -> DataFrame:
     """Script lead cleaning: lapsed leads of one segment, every suppression applied, in batches."""
     t = Tables(spark, tables_dir)
-    _, _, step2 = _clean_stages(t, area, list_type)
+    _, _, step2 = _clean_stages(t, area, list_type, preset)
     seg = L.filter_segment(step2, area=area, list_type=list_type)
-    kept = S.suppress(seg, "phone", _phone_blocks(t, as_of, limit))
-    kept = S.suppress(kept, "std_copy", _copy_blocks(t, as_of))
+    kept = S.suppress(seg, "phone", _phone_blocks(t, as_of, limit, preset))
+    kept = S.suppress(kept, "std_copy", _copy_blocks(t, as_of, preset))
     batches = B.split_by_size(kept, size, L.delivered_copy_order())
     return batches.select("row_id", "email", "phone", F.col("std_copy").alias("copy"), "rn",
                           "part", "part_rows",
@@ -239,15 +244,15 @@ FUNNEL_STEPS = ["input", "dedup_copy", "standardize", "segment", "blacklist", "r
 
 def suppression_funnel_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                               area: str = CLEAN_AREA, list_type: str = CLEAN_TYPE,
-                              limit: int = CALL_LIMIT) -> DataFrame:
+                              limit: int = CALL_LIMIT, preset: CleaningPreset = SCRIPT) -> DataFrame:
     """Rows left after each step of the script lead cleaning."""
     t = Tables(spark, tables_dir)
-    leads, step1, step2 = _clean_stages(t, area, list_type)
+    leads, step1, step2 = _clean_stages(t, area, list_type, preset)
     flagged = step2.withColumn("segment", F.coalesce(
         (F.upper("area") == area.upper()) & (F.upper("type") == list_type.upper()), F.lit(False)))
-    for name, keys in zip(FUNNEL_STEPS[4:9], _phone_blocks(t, as_of, limit)):
+    for name, keys in zip(FUNNEL_STEPS[4:9], _phone_blocks(t, as_of, limit, preset)):
         flagged = S.flag(flagged, keys, "phone", f"_{name}")
-    for name, keys in zip(FUNNEL_STEPS[9:], _copy_blocks(t, as_of)):
+    for name, keys in zip(FUNNEL_STEPS[9:], _copy_blocks(t, as_of, preset)):
         flagged = S.flag(flagged, keys, "std_copy", f"_{name}")
     alive = F.col("segment")
     counts = [F.count(F.lit(1)).alias("standardize"), F.count_if(alive).alias("segment")]
@@ -268,23 +273,25 @@ def suppression_funnel_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 # Notebook lead cleaning: one audit row per candidate with every flag.
 # ---------------------------------------------------------------------------
 def flag_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF, area: str = FLAG_AREA,
-               list_type: str = FLAG_TYPE, limit: int = CALL_LIMIT) -> DataFrame:
+               list_type: str = FLAG_TYPE, limit: int = CALL_LIMIT,
+               preset: CleaningPreset = NOTEBOOK) -> DataFrame:
     """Notebook lead cleaning: every suppression flag and the final keep decision per lead."""
     t = Tables(spark, tables_dir)
     leads = t.lead_sheets.filter(F.col("list_type") == "inativa")
     step1 = L.dedup_delivered_copy(leads, per_list=False)
     seg = L.filter_segment(step1, area=area, list_type=list_type)
-    std = L.standardize(seg, strip_55=False)
+    std = L.standardize(seg, strip_55=preset.country_code)
     cands = L.first_per_key(std, ["std_copy"], ["row_id"], ["row_id", "phone"])
     cands = cands.select("row_id", "phone", F.col("std_copy").alias("copy"))
 
     # Every phone-keyed fact in one table, so the leads take a single join.
-    sources = _phone_sources(t, as_of)
+    sources = _phone_sources(t, as_of, preset)
     facts = [sources["running"].select("phone", F.lit("rod_atual").alias("_src")),
              sources["blacklist"].select("phone", F.lit("na_blacklist").alias("_src")),
              sources["dialer"].select("phone", F.lit("no_leadscore_olos").alias("_src")),
              sources["chat"].select("phone", F.lit("no_leadscore_blip").alias("_src")),
-             S.over_cap_phones(H.call_cap_counts(t.dialer_calls, as_of), limit)
+             S.over_cap_phones(H.call_cap_counts(t.dialer_calls, as_of, grain=preset.call_cap_grain,
+                                                 normalize_keys=preset.call_keys_normalized), limit)
              .select("phone", F.lit("acima_limite").alias("_src")),
              S.buyer_phone_keys(_recent_purchases(t, as_of))
              .select("phone", F.lit("ultima_compra").alias("_src"))]
@@ -292,8 +299,10 @@ def flag_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF, area: str = FL
     for f in facts:
         f = f.withColumn("_allows", F.lit(None).cast("boolean"))
         tagged = f if tagged is None else tagged.unionByName(f)
-    olos = S.cooldown_rows(H.last_call_status(t.dialer_calls, as_of), "olos", as_of)
-    blip = S.cooldown_rows(H.last_chat_status(t.chat_tickets, as_of), "blip", as_of)
+    olos = S.cooldown_rows(H.last_call_status(t.dialer_calls, as_of, preset.call_keys_normalized),
+                           "olos", as_of)
+    blip = S.cooldown_rows(H.last_chat_status(t.chat_tickets, as_of, preset.chat_rules == "literal"),
+                           "blip", as_of)
     tagged = tagged.unionByName(olos).unionByName(blip)
     names = ["rod_atual", "na_blacklist", "no_leadscore_olos", "no_leadscore_blip",
              "acima_limite", "ultima_compra"]

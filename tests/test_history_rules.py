@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from leadline.operators import history as H
 from leadline.operators import leads as L
 from leadline.operators import purchases as P
@@ -131,3 +133,20 @@ def test_latest_payment_prefers_null_issue_date(spark):
                                     "produtoid bigint, nomeresumido string, codigo_legado string")
     r = SB.latest_payment(moves, catalog, AS_OF).first()
     assert (r["movimento_id"], r["programa"]) == (2, "PROY")
+
+
+def test_normalized_call_keys_merge_prefixed_numbers(spark):
+    a = calls(spark, "5511911111111", ["NoAnswer"] * 4)
+    b = calls(spark, "11911111111", ["NoAnswer"] * 3, start=dt.datetime(2026, 6, 10))
+    both = a.union(b.withColumn("call_id", b["call_id"] + 100))
+    assert H.dialer_block_list(both, AS_OF).count() == 0
+    merged = H.dialer_block_list(both, AS_OF, normalize_keys=True).collect()
+    assert [(r["phone_number"], r["fail_count"]) for r in merged] == [("11911111111", 7)]
+
+
+def test_outcome_count_grains(spark):
+    from leadline.operators import reports as RP
+    rows = calls(spark, "1", ["Financeiro"] * 3).withColumn("call_type", F.lit("auto"))
+    month = RP.outcome_counts(rows, dt.date(2026, 1, 1)).collect()
+    stamp = RP.outcome_counts(rows, dt.date(2026, 1, 1), grain="timestamp").collect()
+    assert [r["quantidade"] for r in month] == [3] and len(stamp) == 3
