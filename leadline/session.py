@@ -24,6 +24,29 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(executors: int, cores_per_executor: int = 4,
+                 checkpoint_dir: str | None = None) -> dict[str, str]:
+    """Settings for a large cluster run (tens of terabytes of call history).
+
+    Shuffles start wide (about 3 tasks per core) and adaptive execution
+    coalesces them to ~128 MB; input splits are 256 MB; skewed join partitions
+    (a placeholder phone) are split; broadcasts stay under 64 MB of measured
+    size, larger sides fall back to sort-merge joins.
+    """
+    conf = {
+        "spark.sql.shuffle.partitions": str(max(200, executors * cores_per_executor * 3)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
+    return conf
+
+
 def build_session(master: str | None = None, app_name: str = "leadline",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
