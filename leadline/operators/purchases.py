@@ -74,15 +74,23 @@ def not_test_buyer(name: str = "nome") -> Column:
 
 
 def recent_purchases(purchases: DataFrame, items: DataFrame, catalog: DataFrame,
-                     buyers: DataFrame, as_of, months: int = 3) -> DataFrame:
-    """Cleaned, enriched item-level purchases of the last ``months`` months."""
+                     buyers: DataFrame, as_of, months: int = 3, with_values: bool = True) -> DataFrame:
+    """Cleaned, enriched item-level purchases of the last ``months`` months.
+
+    ``with_values=False`` skips the order-total allocation (``value`` is null),
+    for callers that only need the buyers, such as recent-buyer suppression.
+    """
     since = months_back(as_of, months)
     p = purchases.filter((F.col("ambiente") == "P")
                          & (F.col("codVendedor").isNull() | (F.col("codVendedor") != "123"))
                          & _local_date_at_least("datahora", since))
     c = catalog.filter(F.col("tipoproduto").isin("P", "C"))
     b = buyers.filter(not_test_buyer("nome"))
-    star = allocate(purchase_star(p, items, c, b), lines=_surviving_lines(items, c))
+    star = purchase_star(p, items, c, b)
+    if with_values:
+        star = allocate(star, lines=_surviving_lines(items, c))
+    else:
+        star = star.withColumn("value", F.lit(None).cast("double"))
     return star.select(
         R.business_unit("tipoproduto").alias("nome_ies"),
         phone_suffix("celular", "punct").alias("celular"),

@@ -86,7 +86,9 @@ def suppress_running(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _recent_purchases(t: Tables, as_of) -> DataFrame:
-    return P.recent_purchases(t.purchases, t.purchase_items, t.product_catalog, t.buyers, as_of)
+    """Recent purchases as the suppression rules need them (buyers only, no allocated values)."""
+    return P.recent_purchases(t.purchases, t.purchase_items, t.product_catalog, t.buyers, as_of,
+                              with_values=False)
 
 
 def suppress_recent_buyers(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
