@@ -126,12 +126,30 @@ def hourly_attempts_stream(spark: SparkSession, calls: DataFrame, target_root: s
         merged = (prev.unionByName(counted).groupBy("campaign_id", "window_start")
                   .agg(F.sum("attempts").cast("bigint").alias("attempts"),
                        F.sum("answered").cast("bigint").alias("answered")))
+        seen = batch.agg(F.max("loaded_at")).first()[0]
         table.write(merged, epoch)
+        if seen is not None:
+            table.advance_progress(seen)
 
     _run(deduped.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
     return table.read(spark)
 
 
+def final_hourly_windows(spark: SparkSession, target_root: str, lateness_hours: int = 2) -> DataFrame:
+    """Hourly windows that can no longer change: loads have passed their end plus the lateness.
+
+    Calls arrive in load order, so once a load later than ``window end +
+    lateness`` has been seen, every call that still counts for the window is in.
+    """
+    table = VersionedTable(target_root, HOURLY_SCHEMA)
+    progress = table.progress()
+    rows = table.read(spark)
+    if progress is None:
+        return rows.limit(0)
+    bound = F.lit(progress).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+    return rows.filter(F.col("window_start") < bound)
+
+
 # ---------------------------------------------------------------------------
 # Last chat status: newest qualifying ticket per contact, upserted by contact.
 # ---------------------------------------------------------------------------

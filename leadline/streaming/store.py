@@ -48,6 +48,25 @@ class VersionedTable:
             fh.write(name)
         os.replace(tmp, os.path.join(self.root, POINTER))
 
+    def progress(self) -> str | None:
+        """Latest load time the table has seen (ISO text), if recorded."""
+        p = os.path.join(self.root, "_PROGRESS")
+        if not os.path.exists(p):
+            return None
+        with open(p) as fh:
+            return fh.read().strip() or None
+
+    def advance_progress(self, seen) -> None:
+        """Record ``seen`` as the latest load time when it is later than the recorded one."""
+        text = seen.isoformat(sep=" ") if hasattr(seen, "isoformat") else str(seen)
+        current = self.progress()
+        if current is not None and current >= text:
+            return
+        tmp = os.path.join(self.root, f"._PROGRESS-{uuid.uuid4().hex}")
+        with open(tmp, "w") as fh:
+            fh.write(text)
+        os.replace(tmp, os.path.join(self.root, "_PROGRESS"))
+
     def upsert(self, spark: SparkSession, updates: DataFrame, keys: list[str], epoch: int,
                keep=None) -> None:
         """Replace rows whose keys occur in ``updates``; ``keep`` (a column) drops updated rows it rejects."""

@@ -67,3 +67,18 @@ def test_daily_merge_resumes_and_reruns_are_noops(spark, scratch):
     table.merge_days(calls.filter(F.to_date("loaded_at") == F.lit(days[0])), days[:1])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, table.read(spark).collect()))
     assert table.read(spark).count() == len(rows)
+
+
+def test_hourly_windows_become_final_as_loads_advance(spark, scratch):
+    # made-up calls loaded ten minutes after they start, one per day and phone
+    rows = [(r[0], *r[1:12], r[9] + dt.timedelta(minutes=10)) for r in call_rows(n_phones=2, per_phone=5)]
+    feed = os.path.join(scratch, "feed")
+    write_feed(spark, rows, feed, "a")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(table_schema("dialer_calls")).parquet(feed)
+    counts = J.hourly_attempts_stream(spark, stream, table, ckpt).collect()
+    assert sorted(r["attempts"] for r in counts) == [1] * 10
+    last_load = max(r[12] for r in rows)
+    final = {r["window_start"] for r in J.final_hourly_windows(spark, table).collect()}
+    expected = {r["window_start"] for r in counts if r["window_start"] < last_load - dt.timedelta(hours=3)}
+    assert final == expected and 0 < len(final) < len(counts)
