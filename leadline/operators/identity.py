@@ -82,10 +82,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
     component connected, so a star forest has exactly one star per component,
     centred on its smallest key: the algorithm has converged.
     """
-    roots_ok = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count() == 0
-    if not roots_ok:
-        return False
-    return edges.groupBy("a").count().filter(F.col("count") > 1).limit(1).count() == 0
+    not_root_end = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+    repeated = edges.groupBy("a").count().filter(F.col("count") > 1).select("a")
+    return not_root_end.unionByName(repeated).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
