@@ -10,6 +10,7 @@ checkpoint folder uses, which executors and the driver share.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ class VersionedTable:
         self.root = local_path(root)
         self.schema = schema
         os.makedirs(self.root, exist_ok=True)
+        self._written: list[str] = []
 
     def current_version(self) -> str | None:
         p = os.path.join(self.root, POINTER)
@@ -47,6 +49,12 @@ class VersionedTable:
         with open(tmp, "w") as fh:
             fh.write(name)
         os.replace(tmp, os.path.join(self.root, POINTER))
+        # Versions this object wrote earlier in this run are no longer read by anyone once the
+        # pointer has moved past them; older versions (other runs) are left alone.
+        for old in self._written:
+            if old != name:
+                shutil.rmtree(os.path.join(self.root, old), ignore_errors=True)
+        self._written = [name]
 
     def progress(self) -> str | None:
         """Latest load time the table has seen (ISO text), if recorded."""
