@@ -31,6 +31,7 @@ def test_folder_reader_skips_lock_hidden_and_unknown_files(spark, scratch):
 
 
 def test_unreadable_file_is_reported(spark, scratch):
+    # a deliberately corrupted workbook, made up for the test
     with open(os.path.join(scratch, "broken.xlsx"), "wb") as fh:
         fh.write(b"not a zip archive")
     raw = FS.read_folder_raw(spark, scratch)
