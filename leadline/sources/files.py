@@ -232,7 +232,25 @@ def read_folder_raw(spark: SparkSession, folder: str, sheets: Sequence[str] | No
     ``values_json`` maps header to text for a data line; ``read_error`` explains
     a skipped or unreadable file.
     """
-    files = list_folder(spark, folder)
+    return read_files_raw(spark, list_folder(spark, folder), sheets, encoding)
+
+
+def read_workbook_sheets(spark: SparkSession, paths: Sequence[str], sheets: Sequence[str] | None = None,
+                         columns: Sequence[str] | None = None) -> DataFrame:
+    """Named sheets (or the first sheet) of many workbooks, as text with file, sheet and row number.
+
+    With ``columns`` the rows are aligned to them; otherwise ``values_json``
+    keeps each row's header-to-text mapping.
+    """
+    files = [(p, os.path.basename(p.rstrip("/"))) for p in paths]
+    raw = read_files_raw(spark, files, sheets)
+    return aligned(raw, columns) if columns else raw
+
+
+def read_files_raw(spark: SparkSession, files: Sequence[tuple[str, str]],
+                   sheets: Sequence[str] | None = None, encoding: str = "latin-1") -> DataFrame:
+    """Parse the given (path, name) files on the executors, one file per task."""
+    files = list(files)
     if not files:
         return spark.createDataFrame([], RAW_SCHEMA)
     listing = spark.createDataFrame(pd.DataFrame(files, columns=["path", "name"]))
@@ -319,6 +337,42 @@ def write_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequen
     return df.select(*needed).groupBy(name_col).applyInPandas(write, MANIFEST_SCHEMA)
 
 
+def write_delimited_parts(df: DataFrame, folder: str, dialect: str = "utf8_semicolon") -> None:
+    """Bulk delimited output with Spark's CSV writer, one part file per task.
+
+    Quotes with ``"`` and escapes quotes by doubling them, keeps leading and
+    trailing spaces and writes empty text as an empty field.  Spark cannot write
+    a byte-order mark, so that dialect goes through :func:`write_named_files`.
+    """
+    encoding, sep = DIALECTS[dialect]
+    if encoding == "utf-8-sig":
+        raise ValueError("byte-order-mark files are written with write_named_files")
+    enc = "ISO-8859-1" if encoding == "latin-1" else "UTF-8"
+    if enc == "ISO-8859-1":
+        # Spark would replace characters Latin-1 cannot hold; fail instead.
+        bad = F.lit(False)
+        for c in df.columns:
+            bad = bad | F.coalesce(F.col(c).cast("string").rlike(r"[^\x00-\xFF]"), F.lit(False))
+        df = df.filter(F.when(bad, F.raise_error(F.lit("text outside Latin-1"))).otherwise(F.lit(True)))
+    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", enc)
+     .option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(folder))
+
+
+def write_audiences(audiences: dict[str, DataFrame], folder: str,
+                    audience_col: str = "audience") -> DataFrame:
+    """Write named audiences to one folder partitioned by audience name; returns their sizes
+    as read back from the folder."""
+    tagged = [df.withColumn(audience_col, F.lit(name)) for name, df in audiences.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    out.write.mode("overwrite").partitionBy(audience_col).parquet(folder)
+    spark = out.sparkSession
+    return spark.read.parquet(folder).groupBy(audience_col).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def read_delimited_file(spark: SparkSession, path: str, dialect: str) -> DataFrame:
     """Read back one delimited file of a dialect with Spark's CSV source, all columns as text."""
     encoding, sep = DIALECTS[dialect]

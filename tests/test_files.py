@@ -132,3 +132,22 @@ def test_flag_run_writes_audit(spark, sf001, scratch):
     steps = {r["step"]: r["rows_left"] for r in leads.run_flag_leads(spark, sf001, scratch).collect()}
     assert steps["candidates"] >= steps["is_movel"] >= steps["last_conct_blip"]
     assert spark.read.parquet(scratch).count() == steps["candidates"]
+
+
+def test_bulk_delimited_parts_round_trip(spark, scratch):
+    df = spark.createDataFrame([(1, 'Ana; "Bia"', " x "), (2, "", None)], "id bigint, a string, b string")
+    target = os.path.join(scratch, "parts")
+    FS.write_delimited_parts(df, target, "latin1_semicolon")
+    back = FS.read_delimited_file(spark, target, "latin1_semicolon").orderBy("id").collect()
+    assert [(r["a"] or "", r["b"]) for r in back] == [('Ana; "Bia"', " x "), ("", None)]
+    bad = spark.createDataFrame([(1, "✓")], "id bigint, a string")
+    with pytest.raises(Exception):
+        FS.write_delimited_parts(bad, os.path.join(scratch, "bad"), "latin1_semicolon")
+
+
+def test_write_audiences_partitions_by_name(spark, scratch):
+    a = spark.createDataFrame([(1,), (2,)], "x int")
+    b = spark.createDataFrame([(3,)], "x int")
+    sizes = {r["audience"]: r["rows"] for r in FS.write_audiences({"base_a": a, "base_b": b}, scratch).collect()}
+    assert sizes == {"base_a": 2, "base_b": 1}
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("audience=")) == ["audience=base_a", "audience=base_b"]
