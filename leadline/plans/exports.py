@@ -85,11 +85,9 @@ def write_audiences(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write each list's standardised leads as audience ``base_<list>``, partitioned by audience."""
     t = Tables(spark, tables_dir)
     std = L.standardize_contacts(t.lead_sheets)
-    tagged = std.withColumn("audience", F.concat(F.lit("base_"), F.col("list_type")))
+    named = {f"base_{lt}": std.filter(F.col("list_type") == lt) for lt in ("inativa", "ativa", "carrinho")}
     folder = output_folder(spark, "audiences", out_dir)
-    tagged.write.mode("overwrite").partitionBy("audience").parquet(folder)
-    sizes = (spark.read.parquet(folder).groupBy("audience")
-             .agg(F.count(F.lit(1)).alias("rows")))
+    sizes = FS.write_audiences(named, folder)
     for row in sizes.collect():
         log.info("audience %s: %d rows", row["audience"], row["rows"])
     return sizes

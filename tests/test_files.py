@@ -151,3 +151,13 @@ def test_write_audiences_partitions_by_name(spark, scratch):
     sizes = {r["audience"]: r["rows"] for r in FS.write_audiences({"base_a": a, "base_b": b}, scratch).collect()}
     assert sizes == {"base_a": 2, "base_b": 1}
     assert sorted(n for n in os.listdir(scratch) if n.startswith("audience=")) == ["audience=base_a", "audience=base_b"]
+
+
+def test_mailing_phones_keep_underscore_files(spark, scratch):
+    write(scratch, "_1605_Enf_V2_pt1.csv", "Fone_1;Nome\r\n11911111111;Ana\r\n11922222222.0;Bia\r\n")
+    write(scratch, "~$_1605_Enf_V2_pt1.csv", "Fone_1\r\n11999999999\r\n")
+    with open(os.path.join(scratch, "broken.xlsx"), "wb") as fh:
+        fh.write(b"made up, not a workbook")
+    rows = sorted((r["source_file"], r["telefone"]) for r in FS.read_mailing_phones(spark, scratch).collect())
+    assert rows == [("_1605_Enf_V2_pt1.csv", "11911111111"), ("_1605_Enf_V2_pt1.csv", "11922222222.0"),
+                    ("broken.xlsx", None)]
