@@ -124,6 +124,12 @@ def fold_accents(c: ColumnOrName) -> Column:
     Spark has no Unicode normaliser, so this one step runs as an Arrow-batched
     pandas UDF; ASCII-only text takes the JVM path.
     """
+    from pyspark.sql import SparkSession
+
+    from ..session import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     c = _col(c)
     return F.when(c.isNull(), F.lit("NONE")).when(
         c.rlike(r"^[\x00-\x7F]*$"), F.upper(c)).otherwise(_fold_accents_udf(c))

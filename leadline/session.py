@@ -8,6 +8,7 @@ Jobs never read the wall clock: every date cut-off is derived from an explicit
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -80,3 +81,29 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by the Python workers of a local-mode session.
+
+    Executor-side Python (file parsing, named writes, streaming state) refers to
+    functions of this package by module name.  On a cluster the package is
+    installed on every executor; a local session whose working directory does
+    not hold it gets a zip of the package added to the context, once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(sc), package_dir)
+    if key in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="leadline-pyfiles-")
+    name = os.path.basename(package_dir)
+    archive = shutil.make_archive(os.path.join(folder, name), "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

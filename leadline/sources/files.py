@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..session import ship_package
+
 DELIMITED_SUFFIXES = (".csv", ".txt")
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 SNIFF_DELIMITERS = ";,\t|"
@@ -253,6 +255,7 @@ def read_files_raw(spark: SparkSession, files: Sequence[tuple[str, str]],
     files = list(files)
     if not files:
         return spark.createDataFrame([], RAW_SCHEMA)
+    ship_package(spark)
     listing = spark.createDataFrame(pd.DataFrame(files, columns=["path", "name"]))
     listing = listing.repartition(len(files), "name")
     return listing.mapInPandas(lambda it: _read_files(it, sheets, encoding), RAW_SCHEMA)
@@ -323,6 +326,7 @@ def write_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequen
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}")
     os.makedirs(local_path(folder), exist_ok=True)
+    ship_package(df.sparkSession)
     cols, order = list(columns), list(order_by)
 
     def write(key, frame):

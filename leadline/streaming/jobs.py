@@ -21,6 +21,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 from ..functions import rules as R
 from ..functions.dates import months_back, ts_literal
 from ..operators import history as H
+from ..session import ship_package
 from .store import VersionedTable
 
 BLOCK_SCHEMA = StructType([
@@ -85,6 +86,7 @@ def dialer_block_list_stream(spark: SparkSession, calls: DataFrame, target_root:
     Replayed calls (a ``call_id`` already among a phone's newest ten) are
     ignored; an older replay cannot enter the newest ten, so it changes nothing.
     """
+    ship_package(spark)
     recent = H.recent_calls(calls, as_of).select(
         "phone_number", "call_id", "start_agent_date", "disposition_nivel_1")
     updates = recent.groupBy("phone_number").applyInPandasWithState(
