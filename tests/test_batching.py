@@ -65,3 +65,13 @@ def test_keep_large_groups(spark):
     strict = {r[0] for r in B.keep_large_groups(df, ["g"], 10, strict=True).select("g").distinct().collect()}
     loose = {r[0] for r in B.keep_large_groups(df, ["g"], 10).select("g").distinct().collect()}
     assert strict == {"b"} and loose == {"a", "b"}
+
+
+def test_numbering_with_one_hot_group(spark):
+    # one group holds most rows; ranks stay dense and ordered in every group
+    df = frame(spark, {"hot": 400, "a": 3, "b": 1})
+    got = B.split_by_size(df, 150, ["i"], ["g"], rn_col="rn").collect()
+    hot = sorted((r["i"], r["rn"], r["part"], r["part_rows"]) for r in got if r["g"] == "hot")
+    assert [x[1] for x in hot] == list(range(1, 401))
+    assert [x[2] for x in hot][::150] == [1, 2, 3] and hot[-1][3] == 100
+    assert sorted(r["rn"] for r in got if r["g"] == "a") == [1, 2, 3]
