@@ -200,17 +200,15 @@ def filter_contact_cap(df: DataFrame, column: str, limit: int | None = None, str
                        null_as_zero: bool = True) -> DataFrame:
     """Keep rows whose contact count is at most (``strict``: below) ``limit``.
 
-    A missing limit becomes the column maximum, so strict mode then drops the
-    rows at that maximum.  The maximum is one aggregated row joined on a
-    constant key.
+    A missing limit becomes the column maximum (one number, read from a
+    one-row aggregate), so strict mode then drops the rows at that maximum.
     """
     value = F.coalesce(F.col(column), F.lit(0)) if null_as_zero else F.col(column)
-    if limit is not None:
-        return df.filter(value < limit if strict else value <= limit)
-    top = column_max(df, column).withColumn("_one", F.lit(1))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").drop("_one")
-    cond = value < F.col("_max") if strict else value <= F.col("_max")
-    return joined.filter(cond).drop("_max")
+    if limit is None:
+        limit = column_max(df, column).first()["_max"]
+        if limit is None:
+            return df if not strict else df.limit(0)
+    return df.filter(value < limit if strict else value <= limit)
 
 
 def file_quality(leads: DataFrame) -> DataFrame:

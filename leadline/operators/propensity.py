@@ -65,10 +65,10 @@ def _encode(train: DataFrame, score: DataFrame, prior: float,
 
 
 def _naive_bayes(train: DataFrame, score: DataFrame, features) -> DataFrame:
-    prior = F.col("_ps") / F.col("_pn")
-    # One row of training totals, joined to every scored call on a constant key.
-    totals = train.agg(F.sum("label").alias("_ps"), F.count(F.lit(1)).alias("_pn")).withColumn("_one", F.lit(1))
-    out = score.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+    # The training prior is one number, learned like any model parameter.
+    positives, n = train.agg(F.sum("label"), F.count(F.lit(1))).first()
+    prior = F.lit(float(positives or 0.0) / n if n else 0.5)
+    out = score
     logit_prior = F.log(prior / (F.lit(1.0) - prior))
     total = logit_prior
     for f in features:

@@ -173,7 +173,7 @@ def purchase_integrity_check(purchases: DataFrame, items: DataFrame, catalog: Da
         .alias("zero_sum_orders"),
         F.count_if(F.col("valortotal").isNull()).alias("null_total_orders"),
         F.count_if(F.coalesce(F.lower("nome").contains("teste"), F.lit(False)))
-        .alias("test_buyer_orders")).withColumn("_one", F.lit(1))
+        .alias("test_buyer_orders"))
     order_ids = purchases.select(F.col("compraid").alias("_oid")).distinct()
     product_ids = catalog.select(F.col("produtoid").alias("_pid")).distinct()
     lines = (items.select("compraid", "produtoid")
@@ -181,8 +181,10 @@ def purchase_integrity_check(purchases: DataFrame, items: DataFrame, catalog: Da
              .join(product_ids, F.col("produtoid") == F.col("_pid"), "left"))
     item_stats = lines.agg(
         F.count_if(F.col("_oid").isNull()).alias("orphan_items"),
-        F.count_if(F.col("_pid").isNull()).alias("unknown_product_items")).withColumn("_one", F.lit(1))
-    both = order_stats.join(item_stats, "_one")
+        F.count_if(F.col("_pid").isNull()).alias("unknown_product_items"))
+    # Two one-row results stacked and folded into one row (no join needed).
+    stacked = order_stats.unionByName(item_stats, allowMissingColumns=True)
+    both = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     return both.select("orders", "orders_without_items", "orphan_items", "unknown_buyer_orders",
                        "unknown_product_items", "zero_sum_orders", "null_total_orders",
                        "test_buyer_orders")

@@ -59,12 +59,13 @@ def answer_rate(summary: DataFrame, keys: Sequence[str] = ("area", "base_type"),
 def outcome_share(summary: DataFrame, day: dt.date) -> DataFrame:
     """For one day: answered calls per outcome, the day's total and each outcome's share."""
     per = (summary.filter((F.col("data") == F.lit(day)) & F.col("disposition_nivel_1").isNotNull())
-           .groupBy("disposition_nivel_1")
+           .groupBy("data", "disposition_nivel_1")
            .agg(F.sum("atendidas").cast("bigint").alias("quantidade")))
-    # The day's total is a one-row aggregate (partial sums map-side) joined on a constant key.
-    total = per.agg(F.sum("quantidade").cast("bigint").alias("total")).withColumn("_one", F.lit(1))
-    with_total = per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
-    return with_total.withColumn("representativada", percent_half_even("quantidade", "total"))
+    # The day's total: one aggregate row per day, joined back on the day.
+    total = per.groupBy("data").agg(F.sum("quantidade").cast("bigint").alias("total"))
+    with_total = per.join(total, "data").drop("data")
+    return with_total.select("disposition_nivel_1", "quantidade", "total",
+                             percent_half_even("quantidade", "total").alias("representativada"))
 
 
 def monthly_outcomes(calls: DataFrame, since: dt.date,

@@ -261,10 +261,11 @@ def suppression_funnel_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF,
     for name in FUNNEL_STEPS[4:]:
         alive = alive & ~F.col(f"_{name}")
         counts.append(F.count_if(alive).alias(name))
-    late = flagged.agg(*counts).withColumn("_one", F.lit(1))
-    early = (leads.agg(F.count(F.lit(1)).alias("input")).withColumn("_one", F.lit(1))
-             .join(step1.agg(F.count(F.lit(1)).alias("dedup_copy")).withColumn("_one", F.lit(1)), "_one"))
-    wide = early.join(late, "_one").drop("_one").select(*FUNNEL_STEPS)
+    # Three one-row counts stacked and folded into one row (no join needed).
+    stacked = (leads.agg(F.count(F.lit(1)).alias("input"))
+               .unionByName(step1.agg(F.count(F.lit(1)).alias("dedup_copy")), allowMissingColumns=True)
+               .unionByName(flagged.agg(*counts), allowMissingColumns=True))
+    wide = stacked.agg(*[F.max(c).alias(c) for c in FUNNEL_STEPS])
     long = wide.unpivot([], FUNNEL_STEPS, "step_name", "rows_left")
     numbers = F.create_map(*[F.lit(x) for i, n in enumerate(FUNNEL_STEPS, 1) for x in (n, i)])
     return long.select(F.element_at(numbers, F.col("step_name")).cast("int").alias("step_no"),

@@ -60,3 +60,13 @@ def test_core_jobs_stay_in_the_jvm(spark, sf001):
     for df in (leads.clean_leads(spark, sf001), purchases.recent_purchases(spark, sf001)):
         p = plan(df)
         assert "PythonEval" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+@pytest.mark.parametrize("module,name", [("profiles", "call_to_purchase_attribution"), ("leads", "clean_leads"),
+                                         ("leads", "flag_leads"), ("purchases", "purchase_integrity_check"),
+                                         ("profiles", "contact_history_360"), ("analytics", "identity_resolution"),
+                                         ("leads", "suppression_funnel_counts"), ("reports", "dialer_outcome_share")])
+def test_no_pairwise_joins(spark, sf001, module, name):
+    mod = importlib.import_module(f"leadline.plans.{module}")
+    p = plan(getattr(mod, name)(spark, sf001))
+    assert "CartesianProduct" not in p and "NestedLoopJoin" not in p
