@@ -1,25 +1,17 @@
 """Identity resolution: e-mails and phones that occur together form one person.
 
-Connected components over the key graph use the alternating large-star /
-small-star rounds of Kiveris et al. (2014), "Connected Components in
-MapReduce and Beyond".  Each round is a windowed minimum per node and a
-de-duplication; a node with very many neighbours (a shared placeholder e-mail)
-is handled in linear work, never with a pair per neighbour couple.  Edges are checkpointed
-to the session's checkpoint folder after every round, so lineage stays short
-and a lost executor only recomputes the current round.
+The persons are the connected components of the graph of keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import digits_only, last_chars, normalize_email
-
-MAX_ROUNDS = 64
+from .components import connected_components
 
 
 def email_key(c: Column | str) -> Column:
@@ -45,62 +37,10 @@ def pairs_from(df: DataFrame, email: Column | str, phones: Sequence[Column | str
     return edges, nodes
 
 
-def _orient(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (larger, smaller), without self-loops or repeats."""
-    return (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .filter(F.col("a") != F.col("b")).distinct())
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = F.least(F.col("a"), F.min("b").over(Window.partitionBy("a")))
-    out = both.withColumn("_m", m).filter(F.col("b") > F.col("a"))
-    return _orient(out.select(F.col("b").alias("a"), F.col("_m").alias("b")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    with_m = edges.withColumn("_m", F.min("b").over(Window.partitionBy("a")))
-    out = with_m.select(F.col("b").alias("a"), F.col("_m").alias("b")).unionByName(
-        with_m.select(F.col("a"), F.col("_m").alias("b")))
-    return _orient(out)
-
-
-def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint to the shared checkpoint folder (computing the round once) and count it."""
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = held.checkpoint(eager=True)
-    held.unpersist()
-    return saved, saved.count()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one edge and every edge ends at a root.
-
-    Edges point from the larger key to the smaller and the rounds keep each
-    component connected, so a star forest has exactly one star per component,
-    centred on its smallest key: the algorithm has converged.
-    """
-    not_root_end = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").select("a")
-    repeated = edges.groupBy("a").count().filter(F.col("count") > 1).select("a")
-    return not_root_end.unionByName(repeated).limit(1).count() == 0
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def resolve_identities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``key, person_id, person_size``: person_id is the smallest key of the component."""
-    e, _ = _materialize(_orient(edges))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e, _ = _materialize(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every edge joins a node to its component's smallest key.
-    label = e.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("_m"))
-    keys = nodes.distinct()
-    labelled = keys.join(label, "key", "left").select(
-        "key", F.least(F.col("key"), F.coalesce(F.col("_m"), F.col("key"))).alias("person_id"))
-    sizes = labelled.groupBy(F.col("person_id").alias("_pid")).agg(F.count(F.lit(1)).alias("person_size"))
-    return labelled.join(sizes, labelled["person_id"] == sizes["_pid"]).select(
-        "key", "person_id", "person_size")
+    label = connected_components(edges).select(F.col("node").alias("key"), F.col("component").alias("_m"))
+    labelled = nodes.distinct().join(label, "key", "left").select(
+        "key", F.coalesce("_m", "key").alias("person_id"))
+    sizes = labelled.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_size"))
+    return labelled.join(sizes, "person_id").select("key", "person_id", "person_size")

@@ -42,7 +42,7 @@ def identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, nodes = sources[0]
     for e, n in sources[1:]:
         edges, nodes = edges.unionByName(e), nodes.unionByName(n)
-    return ID.connected_components(edges, nodes)
+    return ID.resolve_identities(edges, nodes)
 
 
 def _concat(a: str, b: str):

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -83,6 +84,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return path
 
 
+def saved_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the table read back.
+
+    The result has no lineage beyond its files, so losing an executor later costs
+    nothing that was computed before.  The files belong to the checkpoint folder
+    and go with it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[int, str]] = set()
 
 
