@@ -31,7 +31,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, saved_table, ship_package
+from ..session import checkpoint_dir, saved_table
+from .words import prepare
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
@@ -137,7 +138,7 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, folder: s
     checkpoint folder.  Payloads below ``least_bytes`` are never replaced by a revisit.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare(spark)
     folder = folder or f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
     store, name = fs.FileSystem.from_uri(folder)
     store.create_dir(name, recursive=True)

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..session import ship_package
+from .words import prepare
+
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>?|<[a-zA-Z][^>]*\Z""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -134,7 +135,7 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 def main_text(pages: DataFrame, url: str, source: str, out: str = "main_text") -> DataFrame:
     """Add the main text of each page as column ``out``, which replaces a column of that name."""
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     host = F.coalesce(F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))), F.lit(""))
     votes = (pages.select(host.alias("_host"), F.arrow_udf(_vote, StringType())(source).alias("path"))
              .filter("path is not null").groupBy("_host", "path").count())

@@ -25,8 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import slices, text_bytes, text_function
+from .words import prepare, slices, text_bytes, text_function
 
 ORDER = 3
 MAX_TEXTS = 2000
@@ -106,7 +105,7 @@ def build(languages: list[str], gram: np.ndarray, counts: np.ndarray) -> Trees:
 
 def fit(examples: DataFrame, text: str, language: str, max_texts: int = MAX_TEXTS) -> Trees:
     """Count the byte n-grams of a bounded sample of ``examples`` and build the trees."""
-    ship_package(examples.sparkSession)
+    prepare(examples.sparkSession)
     rows = examples.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
     share = rows.groupBy("lang").agg(F.least(F.lit(1.0), max_texts / F.count(F.lit(1))).alias("share")).collect()
@@ -142,7 +141,7 @@ def code_lengths(texts: pa.Array, trees: Trees) -> np.ndarray:
 
 def identify(docs: DataFrame, trees: Trees, text: str = "text", out: str = "language") -> DataFrame:
     """Add struct ``out`` with ``lang`` and ``score``; a column of that name is replaced."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     content = F.col(text).cast("string")
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not trees.languages:

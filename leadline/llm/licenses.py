@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import Words, mix, text_function
+from .words import Words, mix, prepare, text_function
 
 SHINGLE = 3
 BANDS = 36
@@ -140,6 +139,6 @@ def _strongest(finds: list[tuple]) -> list[tuple]:
 def license_statements(docs: DataFrame, text: str = "text", out: str = "licenses",
                        templates: dict[str, list[str]] | None = None) -> DataFrame:
     """Add array ``out`` with the licence, word positions and matched share of each statement."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = Templates(templates or TEMPLATES)
     return docs.withColumn(out, text_function(lambda t: pa.array(known.find(t), FOUND), FOUND)(F.col(text).cast("string")))

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import saved_table, ship_package
+from ..session import saved_table
+from .words import prepare
 
 THRESHOLD = 0.95
 TILE = 4096
@@ -83,7 +84,7 @@ def join_tiles(a: np.ndarray, b: np.ndarray | None, weights: np.ndarray, thresho
 
 def near_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = THRESHOLD) -> DataFrame:
     """``<key>, n_links, component_id`` for each row: vectors linked to it, and the smallest id it reaches."""
-    ship_package(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     value = F.col("vector")
     usable = (F.size(value) > 0) & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(
         value, lambda x: x != 0)

@@ -28,16 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import saved_table, ship_package
-from .words import Words, distinct_in_rows, mix, segment_sums, slices, text_function
+from ..session import saved_table
+from .words import Words, distinct_in_rows, mix, prepare, segment_sums, slices, text_function
 
 WIDTH = 5
 PERCENT = 80
 BANDS = 48
 BAND_ROWS = 5
 SHARED_BANDS = 2
-TILE_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 19
 FANOUT = 8
+STEP = 4096
 SKETCH = pa.struct([("n_shingles", pa.int64()), ("print_a", pa.int64()), ("print_b", pa.int64()),
                     ("bands", pa.list_(pa.int64()))])
 
@@ -84,7 +85,7 @@ class _Level:
         """True where some document below ``a`` may link with one below ``b``."""
         out = np.zeros(len(a), bool)
         sized = np.flatnonzero((100 * self.high[a] >= percent * self.low[b]) & (100 * self.high[b] >= percent * self.low[a]))
-        step = max(1, (1 << 20) // self.bits.shape[1])
+        step = max(1, (1 << 19) // self.bits.shape[1])
         for k in range(0, len(sized), step):
             at = sized[k:k + step]
             x, y = a[at], b[at]
@@ -94,6 +95,17 @@ class _Level:
         return out
 
 
+    def children(self, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of this level's nodes below pairs of the level above that may still link."""
+        k = np.arange(FANOUT)
+        a, b = (np.broadcast_to(x, (len(a), FANOUT, FANOUT)).ravel() for x in
+                ((a[:, None] * FANOUT + k)[:, :, None], (b[:, None] * FANOUT + k)[:, None, :]))
+        own = (a <= b) & (b < len(self.low))
+        a, b = a[own], b[own]
+        keep = self.may_link(a, b, percent)
+        return a[keep], b[keep]
+
+
 def _tree(values: np.ndarray, bounds: np.ndarray) -> list[_Level]:
     n = np.diff(bounds)
     width = 1 << int(np.clip(np.ceil(np.log2(4 * np.quantile(n, 0.9))), 8, 15))
@@ -112,16 +124,11 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) ->
     levels, parent = _tree(values, bounds), np.arange(len(bounds) - 1)
     top = np.arange(len(levels[-1].low))
     a, b = (x.ravel() for x in np.meshgrid(top, top, indexing="ij"))
-    a, b = a[a <= b], b[a <= b]
-    for depth in range(len(levels) - 1, -1, -1):
-        keep = levels[depth].may_link(a, b, percent)
-        a, b = a[keep], b[keep]
-        if depth:
-            below, k = len(levels[depth - 1].low), np.arange(FANOUT)
-            a, b = (np.broadcast_to(x, (len(a), FANOUT, FANOUT)).ravel() for x in
-                    ((a[:, None] * FANOUT + k)[:, :, None], (b[:, None] * FANOUT + k)[:, None, :]))
-            own = (a <= b) & (b < below)
-            a, b = a[own], b[own]
+    keep = (a <= b) & levels[-1].may_link(a, b, percent)
+    a, b = a[keep], b[keep]
+    for level in levels[-2::-1]:
+        met = [level.children(a[k:k + STEP], b[k:k + STEP], percent) for k in range(0, len(a), STEP)]
+        a, b = (np.concatenate([m[side] for m in met] or [top[:0]]) for side in (0, 1))
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -171,7 +178,7 @@ def _tiles(blocks: DataFrame, classes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str, text: str = "text", width: int = WIDTH,
                     percent: int = PERCENT) -> DataFrame:
     """``<key>, n_shingles, component_id`` for each row; the component is its smallest key."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     sketches = saved_table(rows.select("id", text_function(lambda t: sketch(t, width), SKETCH)("text").alias("s"))
                            .select("id", "s.*"))

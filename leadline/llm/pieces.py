@@ -25,8 +25,8 @@ from pyspark.sql.types import StringType
 from .words import Words, text_function
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-TABLE_CHUNKS = 300_000
-SLICE_BYTES = 1 << 21
+TABLE_CHUNKS = 150_000
+SLICE_BYTES = 1 << 19
 PROBE = "a  b\tc\nD \N{LATIN SMALL LIGATURE FI} e\N{COMBINING ACUTE ACCENT} "
 
 

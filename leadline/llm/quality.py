@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import Words, mix, segment_sums, slices, text_function
+from .words import Words, mix, prepare, segment_sums, slices, text_function
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -157,7 +156,7 @@ def quality(docs: DataFrame, text: str = "text", out: str = "quality", rules: Se
 
     ``sample_rows`` bounds the texts read to order the rules; it has no effect on the result.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     sample = docs.select(F.col(text).alias("t")).limit(sample_rows).toArrow()["t"].combine_chunks()
     ordered = order_rules(sample.cast(pa.string()), rules)
 

@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sources.tables import read_table
 from . import language
 from .archives import read_archives, write_archives
@@ -24,6 +23,7 @@ from .ngram_join import near_duplicates
 from .pieces import decoder, encoder, read_model
 from .quality import MEASURES, quality
 from .toxicity import MAX_EXAMPLES, fit, toxicity
+from .words import prepare
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def tokenizer_model() -> bytes:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ship_package(spark)
+    prepare(spark)
     model = tokenizer_model()
     ids = read_table(spark, tables_dir, "documents").select("doc_id", encoder(model)("text").alias("ids"))
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")

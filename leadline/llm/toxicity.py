@@ -30,8 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .words import Words, distinct_in_rows, text_function
+from .words import Words, distinct_in_rows, prepare, text_function
 
 MAX_EXAMPLES = 16_000
 MAX_TERMS = 4096
@@ -92,7 +91,7 @@ def _weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def fit(examples: DataFrame, key: str, text: str, label: Column | str, max_examples: int = MAX_EXAMPLES) -> Index:
     """Choose the examples and their terms with Spark and index them."""
-    ship_package(examples.sparkSession)
+    prepare(examples.sparkSession)
     rows = examples.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                            (F.col(label) if isinstance(label, str) else label).cast("int").alias("toxic"))
     rows = rows.filter("id is not null and toxic is not null")
@@ -162,7 +161,7 @@ def score_texts(texts: pa.Array, index: Index, k: int) -> tuple[np.ndarray, list
 def toxicity(docs: DataFrame, index: Index, text: str = "text", out: str = "toxicity",
              neighbours: int = NEIGHBOURS) -> DataFrame:
     """Add struct ``out``: ``score`` from 0 to 1, ``predicted`` and the neighbours as ``evidence``."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def judge(texts: pa.Array) -> pa.Array:
         score, evidence = score_texts(texts, index, neighbours)

@@ -14,10 +14,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ..session import ship_package
+
 SLICE_BYTES = 1 << 18
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -167,6 +172,16 @@ class Words:
         return out, bounds
 
 
+def prepare(spark: SparkSession) -> None:
+    """Let the session run this package's Python code, with Arrow batches small enough for whole texts.
+
+    A session that sets its own batch size keeps it.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def text_function(work: Callable[[pa.Array], pa.Array], kind: pa.DataType, limit: int = SLICE_BYTES) -> Callable:
     """A column function that applies ``work`` to whole texts, slice by slice."""
 
@@ -174,5 +189,6 @@ def text_function(work: Callable[[pa.Array], pa.Array], kind: pa.DataType, limit
         for batch in batches:
             parts = [work(texts).cast(kind) for texts in slices(batch, limit)]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, from_arrow_type(kind))
