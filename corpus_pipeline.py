@@ -17,7 +17,8 @@ from leadline.llm.pieces import decoder, encoder
 from leadline.llm.quality import quality
 from leadline.llm.queries import labelled, tokenizer_model
 from leadline.llm.toxicity import fit, toxicity
-from leadline.session import saved_table, ship_package
+from leadline.llm.words import prepare
+from leadline.session import saved_table
 from leadline.sources.tables import read_table
 
 
@@ -47,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
-    ship_package(spark)
+    prepare(spark)
     model = tokenizer_model()
     coded = docs.select("doc_id", "source", "text", encoder(model)("text").alias("ids"))
     same = decoder(model)("ids") == F.coalesce("text", F.lit(""))
