@@ -42,6 +42,7 @@ MARKED = re.compile(r"(?<![a-z])(?:nav(?:bar|igation)?|menu|side-?bar|aside|foot
                     r"breadcrumbs?|pagination|pager|widgets?|login|sign-?up|search|toolbar|skip-?link|copyright|complementary|"
                     r"contentinfo)(?![a-z])")
 MOSTLY = 0.6
+SALTS = 64
 
 
 class Page:
@@ -140,6 +141,9 @@ def main_text(pages: DataFrame, url: str, source: str, out: str = "main_text") -
     votes = (pages.select(host.alias("_host"), F.arrow_udf(_vote, StringType())(source).alias("path"))
              .filter("path is not null").groupBy("_host", "path").count())
     winners = votes.groupBy("_host").agg(F.max(F.struct("count", "path")).alias("_best"))
-    joined = pages.withColumn("_host", host).join(winners, "_host", "left")
+    # A host with many pages is dealt out over SALTS tasks, each with its own copy of the host's path.
+    winners = winners.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    salted = pages.withColumns({"_host": host, "_salt": F.pmod(F.xxhash64(source), F.lit(SALTS))})
+    joined = salted.join(winners, ["_host", "_salt"], "left")
     found = joined.withColumn("_text", F.arrow_udf(_extract, StringType())(F.col(source), F.col("_best.path")))
     return found.select(*(found[c] for c in pages.columns if c != out), F.col("_text").alias(out))
