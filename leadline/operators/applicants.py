@@ -72,7 +72,8 @@ def dialer_batches(aud: DataFrame, stages: Sequence[str] | None, limit: int | No
                    run_date: dt.date, min_rows: int = 10) -> DataFrame:
     """One file per institution and status for groups of more than ``min_rows`` rows."""
     a = filter_funnel(aud, stages)
-    a = a.filter(F.coalesce(F.col("qtd_hsm"), F.lit(0)) <= (limit if limit is not None else 10 ** 9))
+    if limit is not None:
+        a = a.filter(F.coalesce(F.col("qtd_hsm"), F.lit(0)) <= limit)
     a = a.filter(F.col("status").isin(list(DIALER_FILE_STATUSES)))
     sizes = B.group_sizes(a, ["ies", "status"], "file_rows").filter(F.col("file_rows") > min_rows)
     kept = a.join(sizes, ["ies", "status"], "inner")

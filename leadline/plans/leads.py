@@ -22,9 +22,6 @@ from .presets import NOTEBOOK, SCRIPT, CleaningPreset
 from .history import CALL_CAP_COUNTS_SQL as _CAP
 from .history import CHAT_BLOCK_LIST_SQL as _CBL
 from .history import DIALER_BLOCK_LIST_SQL as _DBL
-from .history import LAST_CALL_STATUS_SQL as _LCS
-from .history import LAST_CHAT_STATUS_SQL as _LCH
-from .purchases import RECENT_PURCHASES_SQL as _RP
 
 BATCH_ROWS = 500
 CALL_LIMIT = 10
@@ -364,7 +361,6 @@ def lead_phone_key(column: str):
     return last_chars(digits_only(column), 11)
 
 
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the lead jobs, over the same tables.
 # ---------------------------------------------------------------------------
@@ -412,12 +408,6 @@ _CHAT = f"""cbl AS (SELECT DISTINCT {_digits('phone_number')} AS phone FROM ({_C
                 WHERE {_digits('phone_number')} <> '')"""
 _OVER_CAP = f"""cap_tot AS (SELECT {_digits('phone_number')} AS phone, sum(total_calls) AS t
                      FROM ({_CAP}) GROUP BY 1)"""
-_BUYER_COPY = f"""buy_copy AS (SELECT DISTINCT email || ';' || celular AS k FROM ({_RP})
-                    WHERE email IS NOT NULL AND celular IS NOT NULL)"""
-_BUYER_PHONE = f"""buy_phone AS (SELECT DISTINCT {_digits('celular')} AS phone FROM ({_RP})
-                     WHERE celular IS NOT NULL)"""
-_NEVER = f"""never AS (SELECT DISTINCT lower({_strip('customer_id')}) || ';' || {_digits('phone')} AS k
-                 FROM ({_LCS}) WHERE status_retorno = 'Não retornar' AND customer_id IS NOT NULL)"""
 
 STANDARDIZE_CONTACTS_SQL = f"WITH {_STD} SELECT list_type, row_id, email, phone, copy FROM std"
 
@@ -459,12 +449,6 @@ WITH {_STD}, {_RUNNING}
 SELECT row_id, phone, EXISTS (SELECT 1 FROM run WHERE run.phone = std.phone) AS running FROM std
 """
 
-SUPPRESS_RECENT_BUYERS_SQL = f"""
-WITH {_STD}, {_BUYER_COPY}, {_BUYER_PHONE}
-SELECT row_id, copy, EXISTS (SELECT 1 FROM buy_copy b WHERE b.k = std.copy) AS by_copy,
-       EXISTS (SELECT 1 FROM buy_phone b WHERE b.phone = std.phone) AS by_phone
-FROM std
-"""
 
 APPLY_CALL_CAP_SQL = f"""
 WITH {_STD}, {_OVER_CAP}
@@ -473,29 +457,6 @@ SELECT s.row_id, s.phone, CAST(coalesce(c.t, 0) AS BIGINT) AS total_calls,
 FROM std s LEFT JOIN cap_tot c ON c.phone = s.phone
 """
 
-_COOL = """
-a AS (SELECT k, count(*) AS n, bool_and(allows) AS ok FROM (
-  SELECT {key} AS k, coalesce(date_diff('day', {day}, DATE '2026-07-01') > retorno_em_dias
-                              AND status_retorno = 'retornar', false) AS allows
-  FROM ({src})) GROUP BY k)"""
-
-CALL_COOLDOWN_ELIGIBILITY_SQL = f"""
-WITH {_STD}, {_COOL.format(key="right(" + _digits('phone') + ", 11)",
-                           day="CAST(strptime(data_olos, '%d/%m/%Y') AS DATE)", src=_LCS)}
-SELECT s.row_id, s.phone, coalesce(a.n, 0) AS matched_rows, coalesce(a.ok, true) AS eligible
-FROM std s LEFT JOIN a ON a.k = s.phone
-"""
-
-CHAT_COOLDOWN_ELIGIBILITY_SQL = f"""
-WITH {_STD}, {_COOL.format(key=_digits('contact_id_trimmed'), day='data_blip', src=_LCH)}
-SELECT s.row_id, s.phone, coalesce(a.n, 0) AS matched_rows, coalesce(a.ok, true) AS eligible
-FROM std s LEFT JOIN a ON a.k = s.phone
-"""
-
-SUPPRESS_LAST_CALL_SQL = f"""
-WITH {_STD}, {_NEVER}
-SELECT row_id, copy, EXISTS (SELECT 1 FROM never n WHERE n.k = std.copy) AS never_return FROM std
-"""
 
 UNIFIED_SUPPRESSION_LIST_SQL = f"""
 WITH {_BLACKLIST}, {_RUNNING}, {_DIALER}, {_CHAT},
@@ -545,80 +506,6 @@ c AS (SELECT count(*) AS n FROM s)
 SELECT row_id, phone, rn, {_parts_sql('500')} FROM s, c
 """
 
-_CLEAN = f"""
-leads AS (SELECT * FROM lead_sheets WHERE list_type = 'inativa'),
-s1 AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY copy ORDER BY row_id) AS r
-                                  FROM leads) WHERE r = 1),
-v AS (SELECT *, lower({_strip('email')}) AS email_n,
-             regexp_replace({_digits('phone_1')}, '^55', '') AS phone_n
-      FROM s1 WHERE email IS NOT NULL AND {_strip('email')} <> ''
-                AND phone_1 IS NOT NULL AND {_strip('phone_1')} <> ''),
-s2 AS (SELECT * EXCLUDE (r) FROM (
-         SELECT *, row_number() OVER (PARTITION BY phone_n ORDER BY copy ASC NULLS LAST, row_id) AS r
-         FROM v WHERE {_MOBILE.format(p='phone_n')}) WHERE r = 1),
-s3 AS (SELECT * FROM s2 WHERE upper(area) = 'ENFERMAGEM' AND upper(type) = 'INATIVO'),
-{_BLACKLIST}, {_RUNNING}, {_DIALER}, {_CHAT}, {_OVER_CAP}, {_BUYER_COPY}, {_NEVER},
-s4 AS (SELECT * FROM s3 WHERE phone_n NOT IN (SELECT phone FROM bl)),
-s5 AS (SELECT * FROM s4 WHERE phone_n NOT IN (SELECT phone FROM run)),
-s6 AS (SELECT * FROM s5 WHERE phone_n NOT IN (SELECT phone FROM dbl)),
-s7 AS (SELECT * FROM s6 WHERE phone_n NOT IN (SELECT phone FROM cbl)),
-s8 AS (SELECT * FROM s7 WHERE phone_n NOT IN (SELECT phone FROM cap_tot WHERE t > 10)),
-s9 AS (SELECT * FROM s8 WHERE email_n || ';' || phone_n NOT IN (SELECT k FROM buy_copy)),
-s10 AS (SELECT * FROM s9 WHERE email_n || ';' || phone_n NOT IN (SELECT k FROM never))"""
-
-CLEAN_LEADS_SQL = f"""
-WITH {_CLEAN},
-s AS (SELECT *, row_number() OVER (ORDER BY copy ASC NULLS LAST, row_id) AS rn FROM s10),
-c AS (SELECT count(*) AS n FROM s),
-p AS (SELECT row_id, email_n AS email, phone_n AS phone, email_n || ';' || phone_n AS copy, rn,
-             {_parts_sql('500')} FROM s, c)
-SELECT *, '_1605_Enfermagem_Inativo_01072026_V' || part_rows || '_pt' || part || '.csv' AS file_name
-FROM p
-"""
-
-SUPPRESSION_FUNNEL_COUNTS_SQL = f"""
-WITH {_CLEAN}
-SELECT * FROM (VALUES
-  (1, 'input', (SELECT count(*) FROM leads)), (2, 'dedup_copy', (SELECT count(*) FROM s1)),
-  (3, 'standardize', (SELECT count(*) FROM s2)), (4, 'segment', (SELECT count(*) FROM s3)),
-  (5, 'blacklist', (SELECT count(*) FROM s4)), (6, 'running', (SELECT count(*) FROM s5)),
-  (7, 'dialer_block', (SELECT count(*) FROM s6)), (8, 'chat_block', (SELECT count(*) FROM s7)),
-  (9, 'call_cap', (SELECT count(*) FROM s8)), (10, 'recent_buyers', (SELECT count(*) FROM s9)),
-  (11, 'last_call', (SELECT count(*) FROM s10))) AS t(step_no, step_name, rows_left)
-"""
-
-FLAG_LEADS_SQL = f"""
-WITH leads AS (SELECT * FROM lead_sheets WHERE list_type = 'inativa'),
-s1 AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY copy ORDER BY row_id) AS r
-                                  FROM leads) WHERE r = 1),
-s2 AS (SELECT * FROM s1 WHERE upper(area) = 'FISIOTERAPIA' AND upper(type) = 'INATIVO'),
-v AS (SELECT row_id, lower({_strip('email')}) || ';' || {_digits('phone_1')} AS copy,
-             {_digits('phone_1')} AS phone
-      FROM s2 WHERE email IS NOT NULL AND {_strip('email')} <> ''
-                AND phone_1 IS NOT NULL AND {_strip('phone_1')} <> ''),
-c AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY copy ORDER BY row_id) AS r
-                                 FROM v) WHERE r = 1),
-{_BLACKLIST}, {_RUNNING}, {_DIALER}, {_CHAT}, {_OVER_CAP}, {_BUYER_PHONE},
-{_COOL.format(key="right(" + _digits('phone') + ", 11)",
-              day="CAST(strptime(data_olos, '%d/%m/%Y') AS DATE)", src=_LCS)},
-{_COOL.format(key=_digits('contact_id_trimmed'), day='data_blip', src=_LCH).replace('a AS', 'b AS', 1)},
-f AS (
-  SELECT c.row_id, c.phone, c.copy,
-         {_MOBILE.format(p='c.phone')} AS is_movel,
-         EXISTS (SELECT 1 FROM run x WHERE x.phone = c.phone) AS rod_atual,
-         EXISTS (SELECT 1 FROM bl x WHERE x.phone = c.phone) AS na_blacklist,
-         EXISTS (SELECT 1 FROM dbl x WHERE x.phone = c.phone) AS no_leadscore_olos,
-         EXISTS (SELECT 1 FROM cbl x WHERE x.phone = c.phone) AS no_leadscore_blip,
-         EXISTS (SELECT 1 FROM cap_tot x WHERE x.phone = c.phone AND x.t > 10) AS acima_limite,
-         EXISTS (SELECT 1 FROM buy_phone x WHERE x.phone = c.phone) AS ultima_compra,
-         coalesce((SELECT ok FROM a WHERE a.k = c.phone), true) AS last_conct_olos,
-         coalesce((SELECT ok FROM b WHERE b.k = c.phone), true) AS last_conct_blip
-  FROM c)
-SELECT *, is_movel AND last_conct_olos AND last_conct_blip AND NOT rod_atual AND NOT na_blacklist
-          AND NOT no_leadscore_olos AND NOT no_leadscore_blip AND NOT acima_limite
-          AND NOT ultima_compra AS manter_contato
-FROM f
-"""
 
 _LAYOUT_NULL = "CAST(NULL AS VARCHAR)"
 

@@ -100,7 +100,7 @@ def local_path(path: str) -> str:
 # ---------------------------------------------------------------------------
 def sniff_delimiter(sample: str) -> str:
     """The candidate separator that occurs most often in the header line (``;`` on a tie)."""
-    header = sample.splitlines()[0] if sample else ""
+    header = sample.partition("\n")[0]
     counts = {d: header.count(d) for d in SNIFF_DELIMITERS}
     best = max(counts, key=lambda d: (counts[d], d == ";"))
     return best if counts[best] else ";"
@@ -112,7 +112,7 @@ def parse_delimited(data: bytes, encoding: str = "latin-1", sep: str | None = No
     if text.startswith("﻿"):
         text = text[1:]
     if sep is None:
-        sep = sniff_delimiter(text[:65536])
+        sep = sniff_delimiter(text)
     rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"'))
     if not rows:
         return []

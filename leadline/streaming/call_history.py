@@ -17,6 +17,7 @@ partial combining, never a per-key sort of all history.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -51,22 +52,32 @@ class CallHistoryTable:
         names = os.listdir(os.path.join(self.root, "_committed"))
         return sorted(dt.date.fromisoformat(n) for n in names if not n.startswith("."))
 
-    def _mark(self, day: dt.date) -> None:
+    def committed(self) -> dict[dt.date, str]:
+        """What was merged for each day, as :func:`load_days` describes it."""
+        out = {}
+        for day in self.committed_days():
+            with open(os.path.join(self.root, "_committed", day.isoformat())) as fh:
+                out[day] = fh.read().strip()
+        return out
+
+    def _mark(self, day: dt.date, content: str) -> None:
         tmp = os.path.join(self.root, "_committed", f".{uuid.uuid4().hex}")
         with open(tmp, "w") as fh:
-            fh.write("done\n")
+            fh.write(content)
         os.replace(tmp, os.path.join(self.root, "_committed", day.isoformat()))
 
     # -- base snapshot ------------------------------------------------------
-    def _base_pointer(self) -> tuple[str | None, dt.date | None]:
+    def _base_pointer(self) -> tuple[str | None, dict[str, str]]:
+        """The compacted snapshot and the content of each day that it holds."""
         p = os.path.join(self.root, "_BASE")
         if not os.path.exists(p):
-            return None, None
-        name, upto = open(p).read().split()
-        return name, dt.date.fromisoformat(upto)
+            return None, {}
+        with open(p) as fh:
+            base = json.load(fh)
+        return base["name"], base["days"]
 
-    def _days_frame(self, spark: SparkSession, after: dt.date | None) -> DataFrame | None:
-        days = [d for d in self.committed_days() if after is None or d > after]
+    def _days_frame(self, spark: SparkSession, held: dict[str, str]) -> DataFrame | None:
+        days = [d for d, content in self.committed().items() if held.get(d.isoformat()) != content]
         if not days:
             return None
         paths = [os.path.join(self.root, "days", f"load_day={d.isoformat()}") for d in days]
@@ -74,11 +85,11 @@ class CallHistoryTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per call, the latest loaded version."""
-        name, upto = self._base_pointer()
+        name, held = self._base_pointer()
         parts = []
         if name:
             parts.append(spark.read.schema(self.schema).parquet(os.path.join(self.root, "base", name)))
-        newer = self._days_frame(spark, upto)
+        newer = self._days_frame(spark, held)
         if newer is not None:
             parts.append(newer)
         if not parts:
@@ -89,7 +100,7 @@ class CallHistoryTable:
         return latest_per_call(df)
 
     def compact(self, spark: SparkSession) -> None:
-        days = self.committed_days()
+        days = {d.isoformat(): content for d, content in self.committed().items()}
         if not days:
             return
         snapshot = self.read(spark)
@@ -97,7 +108,7 @@ class CallHistoryTable:
         snapshot.write.mode("overwrite").parquet(os.path.join(self.root, "base", name))
         tmp = os.path.join(self.root, f"._BASE-{uuid.uuid4().hex}")
         with open(tmp, "w") as fh:
-            fh.write(f"{name} {days[-1].isoformat()}\n")
+            json.dump({"name": name, "days": days}, fh)
         os.replace(tmp, os.path.join(self.root, "_BASE"))
 
     # -- merging ------------------------------------------------------------
@@ -110,30 +121,37 @@ class CallHistoryTable:
         rows = best.select("load_day", "call_id", *[F.col(f"_b.{c}").alias(c) for c in COLUMNS if c != "call_id"])
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_day").parquet(os.path.join(self.root, "days")))
+        content = load_days(batch)
         for day in days:
-            self._mark(day)
+            self._mark(day, content.get(day, "empty"))
 
 
-def load_days(calls: DataFrame) -> list[dt.date]:
-    """Distinct calendar days of ``loaded_at`` (one small row per day)."""
-    return sorted(r[0] for r in calls.select(F.to_date("loaded_at")).distinct().collect())
+def load_days(calls: DataFrame) -> dict[dt.date, str]:
+    """Each calendar day of ``loaded_at`` with a description of its calls: their number and a
+    combined hash of call and load time.  It changes when a row arrives later for that day."""
+    rows = calls.groupBy(F.to_date("loaded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("call_id", "loaded_at")).alias("h"))
+    return {r["day"]: f"{r['n']} {r['h']}" for r in sorted(rows.collect())}
 
 
 def apply_daily_exports(spark: SparkSession, calls: DataFrame, root: str,
                         days_per_job: int = 1, compact_every: int = 30) -> DataFrame:
-    """Merge every not yet committed load day of ``calls`` into the table at ``root``.
+    """Merge every load day of ``calls`` that is new or has changed into the table at ``root``.
 
-    Days are applied in order, ``days_per_job`` at a time (1 for the daily run;
-    more for a backfill), and the table is compacted every ``compact_every``
-    merged days.  Returns the resulting table.
+    ``calls`` holds all rows of the days it covers.  Days are applied in order,
+    ``days_per_job`` at a time (1 for the daily run; more for a backfill), and the table is
+    compacted every ``compact_every`` merged days.  Returns the resulting table.
     """
     table = CallHistoryTable(root)
-    done = set(table.committed_days())
-    pending = [d for d in load_days(calls) if d not in done]
+    done = table.committed()
+    pending = [d for d, content in load_days(calls).items() if done.get(d) != content]
     merged = 0
     for i in range(0, len(pending), days_per_job):
         days = pending[i:i + days_per_job]
-        batch = calls.filter(F.to_date("loaded_at").isin(days))
+        # The range reaches the scan; the list leaves out days between that are already in.
+        batch = calls.filter((F.col("loaded_at") >= F.lit(days[0]).cast("timestamp_ntz"))
+                             & (F.col("loaded_at") < F.lit(days[-1] + dt.timedelta(days=1)).cast("timestamp_ntz"))
+                             & F.to_date("loaded_at").isin(days))
         table.merge_days(batch, days)
         merged += len(days)
         if compact_every and merged % compact_every < len(days):

@@ -124,7 +124,7 @@ def hourly_attempts_stream(spark: SparkSession, calls: DataFrame, target_root: s
                    .groupBy("campaign_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"))
                    .agg(F.count(F.lit(1)).alias("attempts"),
                         F.count_if(F.col("wrap_seconds") > 0).alias("answered")))
-        prev = table.read(batch.sparkSession)
+        prev = table.read(batch.sparkSession, before=epoch)
         merged = (prev.unionByName(counted).groupBy("campaign_id", "window_start")
                   .agg(F.sum("attempts").cast("bigint").alias("attempts"),
                        F.sum("answered").cast("bigint").alias("answered")))

@@ -1,10 +1,10 @@
 """A small versioned table for streaming upserts, without an external table format.
 
-Every micro-batch writes a complete new version ``v<epoch>`` of the table and
-then moves a ``_CURRENT`` pointer to it with an atomic rename.  A batch that is
-replayed after a failure rewrites the same version from the same previous
-version, so the result is exactly-once.  The table lives on the storage the
-checkpoint folder uses, which executors and the driver share.
+Every micro-batch writes a complete new version of the table and then enters it in the
+``_log`` folder under the batch's number, by an atomic rename.  A batch is always
+built from the version of the batch before it.  A batch that is replayed after a failure
+therefore gives the same version again, and what it reads is never overwritten.  The table
+lives on the storage that executors and the driver share.
 """
 
 from __future__ import annotations
@@ -14,47 +14,52 @@ import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.files import local_path
 
-POINTER = "_CURRENT"
+LOG = "_log"
 
 
 class VersionedTable:
     def __init__(self, root: str, schema: StructType):
         self.root = local_path(root)
         self.schema = schema
-        os.makedirs(self.root, exist_ok=True)
+        os.makedirs(os.path.join(self.root, LOG), exist_ok=True)
         self._written: list[str] = []
 
-    def current_version(self) -> str | None:
-        p = os.path.join(self.root, POINTER)
-        if not os.path.exists(p):
+    def _version(self, before: int | None = None) -> str | None:
+        """Folder of the newest version, or of the newest one of a batch before ``before``."""
+        batches = [n for n in os.listdir(os.path.join(self.root, LOG)) if n.isdigit()]
+        batches = [n for n in batches if before is None or int(n) < before]
+        if not batches:
             return None
-        with open(p) as fh:
-            return fh.read().strip() or None
+        with open(os.path.join(self.root, LOG, max(batches, key=int))) as fh:
+            return fh.read().strip()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before batch ``before``."""
+        name = self._version(before)
+        if name is None:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(os.path.join(self.root, v))
+        return spark.read.schema(self.schema).parquet(os.path.join(self.root, name))
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        name = f"v{epoch:012d}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.root, name))
-        tmp = os.path.join(self.root, f".{POINTER}-{uuid.uuid4().hex}")
+        """Make ``df``, built from the version before ``epoch``, the version of that batch."""
+        name = f"v{epoch:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(os.path.join(self.root, name))
+        self._replace(os.path.join(LOG, f"{epoch:012d}"), name)
+        # A replay of this batch needs the version before it; older ones of this run are done with.
+        self._written.append(name)
+        for old in self._written[:-2]:
+            shutil.rmtree(os.path.join(self.root, old), ignore_errors=True)
+        self._written = self._written[-2:]
+
+    def _replace(self, name: str, text: str) -> None:
+        tmp = os.path.join(self.root, f".{uuid.uuid4().hex}")
         with open(tmp, "w") as fh:
-            fh.write(name)
-        os.replace(tmp, os.path.join(self.root, POINTER))
-        # Versions this object wrote earlier in this run are no longer read by anyone once the
-        # pointer has moved past them; older versions (other runs) are left alone.
-        for old in self._written:
-            if old != name:
-                shutil.rmtree(os.path.join(self.root, old), ignore_errors=True)
-        self._written = [name]
+            fh.write(text)
+        os.replace(tmp, os.path.join(self.root, name))
 
     def progress(self) -> str | None:
         """Latest load time the table has seen (ISO text), if recorded."""
@@ -70,20 +75,13 @@ class VersionedTable:
         current = self.progress()
         if current is not None and current >= text:
             return
-        tmp = os.path.join(self.root, f"._PROGRESS-{uuid.uuid4().hex}")
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, os.path.join(self.root, "_PROGRESS"))
+        self._replace("_PROGRESS", text)
 
     def upsert(self, spark: SparkSession, updates: DataFrame, keys: list[str], epoch: int,
                keep=None) -> None:
         """Replace rows whose keys occur in ``updates``; ``keep`` (a column) drops updated rows it rejects."""
-        prev = self.read(spark)
+        prev = self.read(spark, before=epoch)
         cond = [prev[k].eqNullSafe(updates[k]) for k in keys]
         kept = prev.join(updates.select(*keys), cond, "left_anti")
         new = updates if keep is None else updates.filter(keep)
         self.write(kept.unionByName(new.select(*self.schema.fieldNames())), epoch)
-
-
-def count_column(name: str):
-    return F.coalesce(F.col(name), F.lit(0)).cast("bigint")

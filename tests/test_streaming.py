@@ -9,6 +9,7 @@ from leadline.operators import history as H
 from leadline.sources.tables import table_schema
 from leadline.streaming import call_history as CH
 from leadline.streaming import jobs as J
+from leadline.streaming.store import VersionedTable
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -56,7 +57,7 @@ def test_daily_merge_resumes_and_reruns_are_noops(spark, scratch):
     rows = call_rows(per_phone=6)
     calls = spark.createDataFrame(rows + rows[:3], table_schema("dialer_calls"))
     root = os.path.join(scratch, "history")
-    days = CH.load_days(calls)
+    days = list(CH.load_days(calls))
     first = calls.filter(F.to_date("loaded_at").isin(days[:3]))
     CH.apply_daily_exports(spark, first, root, compact_every=2)
     table = CH.CallHistoryTable(root)
@@ -82,3 +83,26 @@ def test_hourly_windows_become_final_as_loads_advance(spark, scratch):
     final = {r["window_start"] for r in J.final_hourly_windows(spark, table).collect()}
     expected = {r["window_start"] for r in counts if r["window_start"] < last_load - dt.timedelta(hours=3)}
     assert final == expected and 0 < len(final) < len(counts)
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    table = VersionedTable(os.path.join(scratch, "table"), J.HOURLY_SCHEMA)
+    hour = dt.datetime(2026, 3, 1, 8)
+
+    def add(epoch, attempts):
+        counted = spark.createDataFrame([(1, hour, attempts, 0)], J.HOURLY_SCHEMA)
+        merged = table.read(spark, before=epoch).unionByName(counted).groupBy("campaign_id", "window_start").agg(
+            F.sum("attempts").alias("attempts"), F.sum("answered").alias("answered"))
+        table.write(merged, epoch)
+        return table.read(spark).first()["attempts"]
+
+    assert [add(0, 10), add(1, 5), add(1, 5), add(2, 1), add(2, 1)] == [10, 15, 15, 16, 16]
+
+
+def test_late_row_of_a_merged_day_is_merged(spark, scratch):
+    rows = call_rows(per_phone=4)
+    everything = spark.createDataFrame(rows, table_schema("dialer_calls"))
+    root = os.path.join(scratch, "history")
+    early = CH.apply_daily_exports(spark, everything.filter("call_id > 1"), root, compact_every=2)
+    assert early.count() == len(rows) - 1
+    assert CH.apply_daily_exports(spark, everything, root, compact_every=2).count() == len(rows)
