@@ -35,7 +35,7 @@ from .words import Words, distinct_in_rows, prepare, text_function
 MAX_EXAMPLES = 16_000
 MAX_TERMS = 4096
 MIN_CHI2 = 25.0
-MIN_EFFECT = 0.005
+MIN_EFFECT = 0.01
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR = 0.2
@@ -78,6 +78,8 @@ class Index:
                 break
             terms, weights = self.blocks[b]
             found = query[terms] @ weights
+            if len(score) == k and found.max() < score[-1] - 1e-9:
+                continue
             place = np.concatenate([place, np.arange(len(found)) + b * BLOCK])
             score = np.concatenate([score, found])
             best = np.lexsort((self.ids[place], -score.round(9)))[:k]
