@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
@@ -68,12 +68,22 @@ def filter_funnel(df: DataFrame, stages: Sequence[str] | None) -> DataFrame:
     return df.filter(F.upper("status").isin([s.upper() for s in stages]))
 
 
+def default_limits(rows: DataFrame) -> tuple[int | None, int | None]:
+    """Contact limits of the dialer and of messages when none is given: most calls, most messages."""
+    return tuple(rows.agg(F.max("qtd_call").cast("long"), F.max("qtd_hsm").cast("long")).first())
+
+
+def within_limit(limit: int | None, strict: bool) -> Column:
+    """Whether an applicant has had few enough messages; without any limit nobody has."""
+    sent, most = F.coalesce(F.col("qtd_hsm"), F.lit(0)), F.lit(limit).cast("long")
+    return F.coalesce(sent < most if strict else sent <= most, F.lit(False))
+
+
 def dialer_batches(aud: DataFrame, stages: Sequence[str] | None, limit: int | None,
                    run_date: dt.date, min_rows: int = 10) -> DataFrame:
     """One file per institution and status for groups of more than ``min_rows`` rows."""
     a = filter_funnel(aud, stages)
-    if limit is not None:
-        a = a.filter(F.coalesce(F.col("qtd_hsm"), F.lit(0)) <= limit)
+    a = a.filter(within_limit(default_limits(a)[0] if limit is None else limit, strict=False))
     a = a.filter(F.col("status").isin(list(DIALER_FILE_STATUSES)))
     sizes = B.group_sizes(a, ["ies", "status"], "file_rows").filter(F.col("file_rows") > min_rows)
     kept = a.join(sizes, ["ies", "status"], "inner")
@@ -88,8 +98,7 @@ def message_batches(aud: DataFrame, stages: Sequence[str] | None, limit: int | N
                     k: int, run_date: dt.date, min_rows: int = 10) -> DataFrame:
     """Per institution with at least ``min_rows`` rows: ``k`` parts ordered by applicant."""
     a = filter_funnel(aud, stages)
-    if limit is not None:
-        a = a.filter(F.coalesce(F.col("qtd_hsm"), F.lit(0)) < limit)
+    a = a.filter(within_limit(default_limits(a)[1] if limit is None else limit, strict=True))
     a = a.filter(F.col("ies").isin(list(R.INSTITUTIONS.values())))
     a = B.keep_large_groups(a, ["ies"], min_rows)
     parts = B.split_into_parts(a, k, [F.col("cod_candidato")], ["ies"])

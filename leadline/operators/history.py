@@ -156,6 +156,13 @@ def call_cap_counts(calls: DataFrame, as_of, campaigns: Sequence[int] = CAP_CAMP
     return recent.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_calls"))
 
 
+def call_cap_by_phone(cap_counts: DataFrame) -> DataFrame:
+    """Recent calls per phone digits, and how many rows the phone has in ``cap_counts``."""
+    return (cap_counts.groupBy(digits_only("phone_number").alias("phone"))
+            .agg(F.sum("total_calls").alias("total_calls"), F.count(F.lit(1)).alias("outcome_rows"))
+            .filter("phone <> ''"))
+
+
 def pivot_last_n(events: DataFrame, ts: str, event_id: str, label: str, end_ts: str,
                  n: int = BLOCK_DEPTH) -> DataFrame:
     """Per phone, labels and end times of its ``n`` newest events side by side."""

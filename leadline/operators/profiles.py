@@ -5,6 +5,8 @@ People are linked across tables by the last 11 digits of any phone text.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,54 +72,46 @@ def best_hour(calls: DataFrame, min_calls: int = 5) -> DataFrame:
         F.col("total_calls").cast("bigint").alias("total_calls"))
 
 
+def _minute(ts: str) -> Column:
+    """Minutes since 1970 of a timestamp without zone."""
+    day = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("long")
+    return day * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
 def attribute_purchases(purchases: DataFrame, buyers: DataFrame, calls: DataFrame,
                         days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Credit each production purchase to the latest answered call to the buyer's phone in the
     ``days`` days before it (``[datahora - days, datahora)``).
 
-    An as-of join whose work per task never grows with one phone's history:
-
-    * calls are first semi-joined to buyer phones, so a placeholder number that
-      no buyer has drops out at once;
-    * earlier days: the latest answered call of each (phone, day) is one
-      aggregate row, and each purchase looks up its ``days`` previous days by an
-      exact equi-join on (phone, day) -- at most ``days`` rows per purchase;
-      a day's latest call is also its best candidate, so only it is checked
-      against the lower time bound;
-    * the purchase day itself: purchases and that day's calls are stacked per
-      (phone, day) and a running ``max`` picks the newest earlier call.
+    An as-of join whose work per task never grows with one phone's history.  Time is cut into
+    days, hours and minutes.  The latest call of each earlier day, of each earlier hour of the
+    purchase day and of each earlier minute of its hour is one aggregate row, found by an exact
+    join on phone and slot.  Only calls of the purchase's own minute are compared one by one.
     """
     buyer_phone = buyers.select("clienteid", phone_key("celular").alias("phone"))
     p = (purchases.filter(F.col("ambiente") == "P").select("compraid", "clienteid", "datahora")
          .join(buyer_phone, "clienteid", "inner").filter(F.col("phone").isNotNull())
-         .withColumn("day", F.to_date("datahora")))
+         .select("compraid", "phone", "datahora", _minute("datahora").alias("minute")))
     phones = p.select("phone").distinct()
-    c = (RP.distinct_calls(calls).filter(F.col("wrap_seconds") > 0)
-         .select("call_id", "campaign_id", "start_agent_date", phone_key("phone_number").alias("phone"))
-         .join(phones, "phone", "left_semi")
-         .withColumn("day", F.to_date("start_agent_date"))
-         .withColumn("_call", F.struct("start_agent_date", "call_id", "campaign_id")))
-
-    daily = c.groupBy("phone", "day").agg(F.max("_call").alias("_call"))
-    looks = p.select("compraid", "phone", "datahora",
-                     F.explode(F.sequence(F.date_sub("day", days), F.date_sub("day", 1))).alias("day"))
-    earlier = looks.join(daily, ["phone", "day"], "inner").select("compraid", "datahora", "_call")
-
-    same_calls = c.select("phone", "day", F.col("start_agent_date").alias("_t"), F.lit(1).alias("_kind"),
-                          "_call", F.lit(None).cast("bigint").alias("compraid"),
-                          F.lit(None).cast("timestamp_ntz").alias("datahora"))
-    same_purch = p.select("phone", "day", F.col("datahora").alias("_t"), F.lit(0).alias("_kind"),
-                          F.lit(None).cast(same_calls.schema["_call"].dataType).alias("_call"),
-                          "compraid", "datahora")
-    w = (Window.partitionBy("phone", "day").orderBy("_t", "_kind", F.col("_call.call_id").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = (same_calls.unionByName(same_purch).withColumn("_last", F.max("_call").over(w))
-            .filter((F.col("_kind") == 0) & F.col("_last").isNotNull())
-            .select("compraid", "datahora", F.col("_last").alias("_call")))
+    c = (RP.distinct_calls(calls.filter(F.col("wrap_seconds") > 0))
+         .select(phone_key("phone_number").alias("phone"), _minute("start_agent_date").alias("minute"),
+                 F.struct("start_agent_date", "call_id", "campaign_id").alias("_call"))
+         .join(phones, "phone", "left_semi"))
+
+    def slot(span: int) -> Column:
+        return F.floor(F.col("minute") / span)
+
+    candidates = p.join(c, ["phone", "minute"]).filter("_call.start_agent_date < datahora").select(
+        "compraid", "datahora", "_call")
+    for span, first in ((1440, slot(1440) - days), (60, slot(1440) * 24), (1, slot(60) * 60)):
+        latest = c.groupBy("phone", slot(span).alias("slot")).agg(F.max("_call").alias("_call"))
+        before = F.when(first < slot(span), F.sequence(first, slot(span) - 1))
+        looks = p.select("compraid", "phone", "datahora", F.explode(before).alias("slot"))
+        candidates = candidates.unionByName(
+            looks.join(latest, ["phone", "slot"]).select("compraid", "datahora", "_call"))
 
     lower = F.col("datahora") - F.expr(f"INTERVAL {days} DAYS")
-    candidates = earlier.unionByName(same).filter(F.col("_call.start_agent_date") >= lower)
-    best = candidates.groupBy("compraid", "datahora").agg(F.max("_call").alias("_last"))
+    best = candidates.filter(F.col("_call.start_agent_date") >= lower).groupBy("compraid", "datahora").agg(F.max("_call").alias("_last"))
     return best.select(
         "compraid", F.col("_last.call_id").alias("call_id"),
         F.col("_last.campaign_id").alias("campaign_id"),
@@ -148,3 +142,50 @@ def audience_overlap(leads: DataFrame, buyers: DataFrame, applicants: DataFrame,
 
 def subscriber_phones(subscribers: DataFrame) -> DataFrame:
     return subscribers.select("user_id", concat_skip_nulls("ddd", "phone").alias("phone"))
+
+
+def attempts_until_answer(calls: DataFrame) -> DataFrame:
+    """Per attempt n: phones called at least n times without an earlier answer, and those that answered then.
+
+    Each phone is reduced to its number of calls up to the first answer.  The windows run over one
+    row per distinct number, which stays small however many calls there are.
+    """
+    d = (RP.distinct_calls(calls).select(
+        phone_key("phone_number").alias("phone"), F.struct("start_agent_date", "call_id").alias("at"),
+        F.coalesce(F.col("wrap_seconds") > 0, F.lit(False)).alias("hit")).filter("phone is not null"))
+    first = d.groupBy("phone").agg(F.min(F.when(F.col("hit"), F.col("at"))).alias("first"))
+    runs = (d.join(first, "phone").filter("first is null or at <= first").groupBy("phone")
+            .agg(F.count(F.lit(1)).alias("calls"), F.bool_or("hit").alias("hit")))
+    lengths = runs.groupBy("calls").agg(F.count(F.lit(1)).alias("phones"), F.count_if("hit").alias("hits"))
+    up, down = Window.orderBy("calls"), Window.orderBy(F.desc("calls"))
+    spans = lengths.select("calls", "hits", F.sum("phones").over(down).alias("tried"),
+                           (F.coalesce(F.lag("calls").over(up), F.lit(0)) + 1).alias("start"))
+    rows = spans.select("*", F.explode(F.sequence("start", "calls")).alias("attempt"))
+    rows = rows.withColumn("answered", F.when(F.col("attempt") == F.col("calls"), F.col("hits")).otherwise(F.lit(0)))
+    return rows.select("attempt", "tried", "answered", (F.col("answered") / F.col("tried")).alias("rate"))
+
+
+def template_conversion(tickets: DataFrame, purchases: DataFrame, buyers: DataFrame, days: int = 30) -> DataFrame:
+    """Per message template: tickets, attended tickets, phones, and phones that bought within ``days`` days.
+
+    Purchases are reduced to the first and last of each phone and day and looked up by phone and
+    ticket day, so a ticket meets at most ``days`` + 1 rows.
+    """
+    t = (tickets.filter("template is not null").dropDuplicates(["ticket_id"])
+         .select("template", phone_key("phonenumber_clean").alias("phone"), "started_date", "attendance_started_at"))
+    owners = buyers.select("clienteid", phone_key("celular").alias("phone")).filter("phone is not null").distinct()
+    sold = (purchases.filter("ambiente = 'P'").join(owners, "clienteid")
+            .groupBy("phone", F.to_date("datahora").alias("sold_on"))
+            .agg(F.min("datahora").alias("first"), F.max("datahora").alias("last")))
+    sold = sold.select("phone", "first", "last",
+                       F.explode(F.sequence(F.date_sub("sold_on", days), F.col("sold_on"))).alias("day"))
+    window = (F.col("last") >= F.col("started_date")) & (
+        F.col("first") < F.col("started_date") + F.expr(f"INTERVAL {days} DAYS"))
+    bought = (t.select("template", "phone", "started_date", F.to_date("started_date").alias("day")).join(sold, ["phone", "day"])
+              .filter(window).select("template", "phone").distinct().withColumn("bought", F.lit(True)))
+    per_phone = t.groupBy("template", "phone").agg(F.count(F.lit(1)).alias("tickets"),
+                                                   F.count("attendance_started_at").alias("attended"))
+    return (per_phone.join(bought, ["template", "phone"], "left").groupBy("template")
+            .agg(F.sum("tickets").alias("tickets"), F.sum("attended").alias("attended"),
+                 F.count("phone").alias("phones"), F.count_if("bought").alias("buyer_phones"))
+            .withColumn("conversion", F.try_divide("buyer_phones", "phones")))

@@ -87,10 +87,9 @@ def _naive_bayes(train: DataFrame, score: DataFrame, features) -> DataFrame:
 def answer_propensity(calls: DataFrame, cutoff: dt.date, method: str = "naive_bayes",
                       features=None) -> DataFrame:
     """Train on calls before ``cutoff``; return ``call_id, score`` for every call from it on."""
-    feats = call_features(calls)
     start = ts_literal(cutoff)
-    train = feats.filter(F.col("start_agent_date") < start)
-    score = feats.filter(F.col("start_agent_date") >= start)
+    train = call_features(calls.filter(F.col("start_agent_date") < start))
+    score = call_features(calls.filter(F.col("start_agent_date") >= start))
     if method == "naive_bayes":
         return _naive_bayes(train, score, list(features or NAIVE_BAYES_FEATURES))
     if method != "logistic":

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..functions.dates import business_date, days_back, local_date, months_back, ts_literal
-from ..functions.text import phone_suffix
+from ..functions.text import fold_accents, phone_suffix, strip_whitespace
 
 
 def _local_date_at_least(ts: str, day: dt.date) -> Column:
@@ -60,13 +60,14 @@ def purchase_star(purchases: DataFrame, items: DataFrame, catalog: DataFrame,
             .join(buyers.withColumnRenamed("email", "buyer_email"), "clienteid", "inner"))
 
 
-def _surviving_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Order id and value of every line whose product passes the catalogue filter.
+def _surviving_lines(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Order id and value of every line of ``orders`` whose product passes the catalogue filter.
 
     Order-level filters keep or drop all lines of an order together, so for every
     surviving order these are exactly its surviving lines.
     """
-    return items.join(catalog.select("produtoid"), "produtoid", "inner").select("compraid", "valor")
+    own = items.select("compraid", "produtoid", "valor").join(orders.select("compraid"), "compraid", "left_semi")
+    return own.join(catalog.select("produtoid"), "produtoid", "inner").select("compraid", "valor")
 
 
 def not_test_buyer(name: str = "nome") -> Column:
@@ -88,7 +89,7 @@ def recent_purchases(purchases: DataFrame, items: DataFrame, catalog: DataFrame,
     b = buyers.filter(not_test_buyer("nome"))
     star = purchase_star(p, items, c, b)
     if with_values:
-        star = allocate(star, lines=_surviving_lines(items, c))
+        star = allocate(star, lines=_surviving_lines(p, items, c))
     else:
         star = star.withColumn("value", F.lit(None).cast("double"))
     return star.select(
@@ -117,7 +118,7 @@ def daily_sales_report(purchases: DataFrame, items: DataFrame, catalog: DataFram
     p = purchases.filter((F.col("ambiente") == "P") & _local_date_at_least("datahora", since))
     c = catalog.filter(F.col("tipoproduto") == "P")
     b = buyers.filter(not_test_buyer("nome"))
-    star = allocate(purchase_star(p, items, c, b), lines=_surviving_lines(items, c)).select(
+    star = allocate(purchase_star(p, items, c, b), lines=_surviving_lines(p, items, c)).select(
         business_date("datahora", "codVendedor").alias("data"),
         R.sales_channel("codVendedor", "report").alias("channel"), "value")
 
@@ -188,3 +189,41 @@ def purchase_integrity_check(purchases: DataFrame, items: DataFrame, catalog: Da
     return both.select("orders", "orders_without_items", "orphan_items", "unknown_buyer_orders",
                        "unknown_product_items", "zero_sum_orders", "null_total_orders",
                        "test_buyer_orders")
+
+
+def cart_recovery(carts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per area of the carts: distinct request ids, those with a production purchase, and revenue."""
+    keys = carts.select(R.cart_program_area(fold_accents("programa")).alias("area"),
+                        strip_whitespace("requestid").alias("requestid")).filter("requestid <> ''").distinct()
+    paid = (purchases.filter("ambiente = 'P'").select("compraid", "requestid", "valortotal").distinct()
+            .groupBy(F.col("requestid").cast("string").alias("requestid"))
+            .agg(F.sum("valortotal").alias("paid"), F.lit(True).alias("bought")))
+    return (keys.join(paid, "requestid", "left").groupBy("area")
+            .agg(F.count(F.lit(1)).alias("carts"), F.count_if("bought").alias("bought"),
+                 F.sum("paid").cast("decimal(28,2)").alias("revenue"))
+            .select("area", "carts", "bought", (F.col("bought") / F.col("carts")).alias("rate"), "revenue"))
+
+
+def programs_bought_together(purchases: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of programs with the buyers of both, of each, and the lift.
+
+    Buyers with the same set of programs are counted together before the pairs are
+    formed, so the pairs grow with the distinct sets and not with the buyers.
+    """
+    sold = (purchases.filter("ambiente = 'P' and clienteid is not null").select("compraid", "clienteid")
+            .join(items.select("compraid", "produtoid"), "compraid")
+            .join(catalog.filter(F.col("tipoproduto").isin("P", "C")).select(
+                "produtoid", R.canonical_program("nomeresumido").alias("program")), "produtoid"))
+    sets = (sold.filter("program is not null").groupBy("clienteid")
+            .agg(F.sort_array(F.collect_set("program")).alias("programs"))
+            .groupBy("programs").agg(F.count(F.lit(1)).alias("n")))
+    buyers = sets.agg(F.sum("n")).first()[0] or 0
+    placed = sets.select("programs", "n", F.posexplode("programs").alias("at", "program_a"))
+    single = placed.groupBy("program_a").agg(F.sum("n").alias("buyers_a"))
+    rest = F.slice("programs", F.col("at") + 2, F.size("programs"))
+    pairs = (placed.select("n", "program_a", F.explode(rest).alias("program_b"))
+             .groupBy("program_a", "program_b").agg(F.sum("n").alias("buyers_both")))
+    other = single.select(F.col("program_a").alias("program_b"), F.col("buyers_a").alias("buyers_b"))
+    lift = F.col("buyers_both") * F.lit(float(buyers)) / (F.col("buyers_a") * F.col("buyers_b"))
+    return (pairs.join(single, "program_a").join(other, "program_b")
+            .select("program_a", "program_b", "buyers_both", "buyers_a", "buyers_b", lift.alias("lift")))

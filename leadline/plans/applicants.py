@@ -69,6 +69,17 @@ def applicant_message_batches(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                     "file_name")
 
 
+def default_contact_limit(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                          stages=AP.FUNNEL_STAGES) -> DataFrame:
+    """Who stays in the dialer and message sends when no contact limit is given."""
+    rows = AP.filter_funnel(build_audience(spark, tables_dir, as_of), stages)
+    dialer, message = AP.default_limits(rows)
+    return rows.select("cod_candidato", F.lit(dialer).cast("long").alias("dialer_limit"),
+                       F.lit(message).cast("long").alias("message_limit"),
+                       AP.within_limit(dialer, strict=False).alias("in_dialer"),
+                       AP.within_limit(message, strict=True).alias("in_message"))
+
+
 def campaign_manifest(dialer: DataFrame, message: DataFrame) -> DataFrame:
     """One row per file of both batch kinds, with its data-line count."""
     d = (dialer.groupBy("file_name", "ies", "status").agg(F.count(F.lit(1)).alias("rows"))

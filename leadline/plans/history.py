@@ -34,6 +34,11 @@ def call_cap_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     return H.call_cap_counts(Tables(spark, tables_dir).dialer_calls, as_of)
 
 
+def call_cap_by_phone(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Recent calls per phone whatever their outcome, the count that the call cap limits."""
+    return H.call_cap_by_phone(H.call_cap_counts(Tables(spark, tables_dir).dialer_calls, as_of))
+
+
 def recent_call_outcomes_pivot(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Outcomes and end times of each phone's ten newest recent calls, side by side."""
     return H.recent_call_outcomes_pivot(Tables(spark, tables_dir).dialer_calls, as_of)

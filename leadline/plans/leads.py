@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import digits_only, is_mobile, last_chars
+from ..functions import rules as R
+from ..functions.text import digits_only, fold_accents, is_mobile, last_chars
 from ..operators import batching as B
 from ..operators import history as H
 from ..operators import layouts as LY
@@ -26,6 +27,7 @@ from .history import DIALER_BLOCK_LIST_SQL as _DBL
 BATCH_ROWS = 500
 CALL_LIMIT = 10
 CLEAN_AREA, CLEAN_TYPE = "Enfermagem", "Inativo"
+NURSING_PROGRAMS = ("PROENF-URG", "PROENF/APS", "PROENF/SMN", "PROENF/TI")
 FLAG_AREA, FLAG_TYPE = "Fisioterapia", "Inativo"
 
 
@@ -128,6 +130,20 @@ def suppress_last_call(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Dat
     return flagged.select("row_id", "copy", "never_return")
 
 
+def suppress_last_chat(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                       blocked_label: str = NOTEBOOK.chat_block_label) -> DataFrame:
+    """Standardised leads with a last conversation whose status is ``blocked_label``."""
+    t = Tables(spark, tables_dir)
+    keys = S.never_return_chat_keys(H.last_chat_status(t.chat_tickets, as_of), blocked_label)
+    return S.flag(_standardized(t), keys, "phone", "never_return").select("row_id", "phone", "never_return")
+
+
+def cart_recovery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per professional area: abandoned carts, those bought after all, and their revenue."""
+    t = Tables(spark, tables_dir)
+    return P.cart_recovery(t.lead_sheets.filter(F.col("list_type") == "carrinho"), t.purchases)
+
+
 def _phone_sources(t: Tables, as_of, preset: CleaningPreset = SCRIPT) -> dict[str, DataFrame]:
     dialer = H.dialer_block_list(t.dialer_calls, as_of, preset.call_keys_normalized)
     return {
@@ -192,13 +208,24 @@ def dialable_today(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 # ---------------------------------------------------------------------------
 # Script lead cleaning
 # ---------------------------------------------------------------------------
-def _clean_stages(t: Tables, area: str, list_type: str,
-                  preset: CleaningPreset = SCRIPT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Input rows, after copy dedup, after standardisation (lapsed list, script rules)."""
-    leads = t.lead_sheets.filter(F.col("list_type") == "inativa")
+PROGRAM_COLUMN = {"inativa": "product", "ativa": "program", "carrinho": "programa"}
+
+
+def _list_rows(t: Tables, kind: str) -> DataFrame:
+    """The columns that cleaning reads, of one list.  A cart's area comes from its program."""
+    area = R.cart_program_area(fold_accents("programa")) if kind == "carrinho" else F.col("area")
+    return t.lead_sheets.filter(F.col("list_type") == kind).select(
+        "row_id", "list_type", "copy", "email", "phone_1", F.col("phone"), "celular", "type",
+        area.alias("area"), F.col(PROGRAM_COLUMN[kind]).alias("program"))
+
+
+def _clean_stages(t: Tables, preset: CleaningPreset = SCRIPT,
+                  kind: str = "inativa") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Input rows of one list, after copy dedup, after standardisation (script rules)."""
+    leads = _list_rows(t, kind)
     step1 = L.dedup_delivered_copy(leads, per_list=False)
     std = L.standardize(step1, strip_55=preset.country_code).filter(is_mobile("phone"))
-    values = ["row_id", "email", "std_copy", "area", "type", "copy"]
+    values = ["row_id", "email", "std_copy", "area", "type", "program", "copy"]
     step2 = L.first_per_key(std, ["phone"], L.delivered_copy_order(), values)
     return leads, step1, step2
 
@@ -226,15 +253,37 @@ def clean_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF, area: str = C
                 list_type: str = CLEAN_TYPE, limit: int = CALL_LIMIT,
                 size: int = BATCH_ROWS, preset: CleaningPreset = SCRIPT) -> DataFrame:
     """Script lead cleaning: lapsed leads of one segment, every suppression applied, in batches."""
-    t = Tables(spark, tables_dir)
-    _, _, step2 = _clean_stages(t, area, list_type, preset)
-    seg = L.filter_segment(step2, area=area, list_type=list_type)
+    return clean_list(Tables(spark, tables_dir), "inativa", (area, list_type), as_of, area, list_type,
+                      None, limit, size, preset).drop("area")
+
+
+def clean_list(t: Tables, kind: str, label: tuple[str, str], as_of=AS_OF, area=None, list_type=None,
+               program=None, limit: int = CALL_LIMIT, size: int = BATCH_ROWS,
+               preset: CleaningPreset = SCRIPT) -> DataFrame:
+    """Clean one list (``inativa``, ``ativa`` or ``carrinho``) by the script's rules, in batches.
+
+    ``area``, ``list_type`` and ``program`` each keep one value or a list of values; None keeps
+    every row.  ``label`` names area and type in the file names.
+    """
+    _, _, step2 = _clean_stages(t, preset, kind)
+    seg = L.filter_segment(step2, area=area, list_type=list_type, program=program)
     kept = S.suppress(seg, "phone", _phone_blocks(t, as_of, limit, preset))
     kept = S.suppress(kept, "std_copy", _copy_blocks(t, as_of, preset))
     batches = B.split_by_size(kept, size, L.delivered_copy_order())
-    return batches.select("row_id", "email", "phone", F.col("std_copy").alias("copy"), "rn",
-                          "part", "part_rows",
-                          batch_file_name(area, list_type, as_of).alias("file_name"))
+    return batches.select("row_id", "email", "phone", F.col("std_copy").alias("copy"), "area", "rn",
+                          "part", "part_rows", batch_file_name(*label, as_of).alias("file_name"))
+
+
+def clean_active_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF,
+                       programs=NURSING_PROGRAMS) -> DataFrame:
+    """Active customers of the chosen programs, every suppression applied, in batches."""
+    return clean_list(Tables(spark, tables_dir), "ativa", (CLEAN_AREA, "Ativa"), as_of,
+                      program=programs).drop("area")
+
+
+def clean_cart_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """All abandoned carts with their professional area, every suppression applied, in batches."""
+    return clean_list(Tables(spark, tables_dir), "carrinho", ("Geral", "Carrinho"), as_of)
 
 
 FUNNEL_STEPS = ["input", "dedup_copy", "standardize", "segment", "blacklist", "running",
@@ -246,7 +295,7 @@ def suppression_funnel_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                               limit: int = CALL_LIMIT, preset: CleaningPreset = SCRIPT) -> DataFrame:
     """Rows left after each step of the script lead cleaning."""
     t = Tables(spark, tables_dir)
-    leads, step1, step2 = _clean_stages(t, area, list_type, preset)
+    leads, step1, step2 = _clean_stages(t, preset)
     flagged = step2.withColumn("segment", F.coalesce(
         (F.upper("area") == area.upper()) & (F.upper("type") == list_type.upper()), F.lit(False)))
     for name, keys in zip(FUNNEL_STEPS[4:9], _phone_blocks(t, as_of, limit, preset)):
@@ -277,8 +326,7 @@ def flag_leads(spark: SparkSession, tables_dir: str, as_of=AS_OF, area: str = FL
                preset: CleaningPreset = NOTEBOOK) -> DataFrame:
     """Notebook lead cleaning: every suppression flag and the final keep decision per lead."""
     t = Tables(spark, tables_dir)
-    leads = t.lead_sheets.filter(F.col("list_type") == "inativa")
-    step1 = L.dedup_delivered_copy(leads, per_list=False)
+    step1 = L.dedup_delivered_copy(_list_rows(t, "inativa"), per_list=False)
     seg = L.filter_segment(step1, area=area, list_type=list_type)
     std = L.standardize(seg, strip_55=preset.country_code)
     cands = L.first_per_key(std, ["std_copy"], ["row_id"], ["row_id", "phone"])

@@ -27,6 +27,17 @@ def call_to_purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFr
     return PF.attribute_purchases(t.purchases, t.buyers, t.dialer_calls)
 
 
+def attempts_until_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many phones answer at their first, second or n-th call."""
+    return PF.attempts_until_answer(Tables(spark, tables_dir).dialer_calls)
+
+
+def template_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message template: tickets, contacted phones and those that bought within 30 days."""
+    t = Tables(spark, tables_dir)
+    return PF.template_conversion(t.chat_tickets, t.purchases, t.buyers)
+
+
 def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many standardised leads each source already knows, per list."""
     t = Tables(spark, tables_dir)

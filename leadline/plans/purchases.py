@@ -48,6 +48,12 @@ def daily_sales_report(spark: SparkSession, tables_dir: str,
     return out.orderBy(out["data"].desc_nulls_first())
 
 
+def programs_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which programs the same buyers buy, with the lift of each pair."""
+    t = Tables(spark, tables_dir)
+    return P.programs_bought_together(t.purchases, t.purchase_items, t.product_catalog)
+
+
 def purchase_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-quality counts for the purchase star."""
     t = Tables(spark, tables_dir)
