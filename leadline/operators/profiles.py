@@ -26,14 +26,14 @@ def contact_history(calls: DataFrame, tickets: DataFrame, purchases: DataFrame,
                     buyers: DataFrame) -> DataFrame:
     """One row per phone key with calls, answered calls, chats and purchases and their latest times.
 
-    Each source is aggregated on its own (distinct counts are split into a
-    map-side pre-aggregation by Spark), then the three are stacked and summed.
+    Each source is aggregated on its own (calls per phone and call first, so repeated
+    rows count once), then the three are stacked and summed.
     """
     c = (calls.withColumn("phone", phone_key("phone_number")).filter(F.col("phone").isNotNull())
-         .groupBy("phone").agg(
-             F.count_distinct("call_id").alias("calls"),
-             F.count_distinct(F.when(F.col("wrap_seconds") > 0, F.col("call_id"))).alias("answered_calls"),
-             F.max("start_agent_date").alias("last_call_at")))
+         .groupBy("phone", "call_id").agg(F.max("wrap_seconds").alias("wrap"), F.max("start_agent_date").alias("at"))
+         .groupBy("phone").agg(F.count("call_id").alias("calls"),
+                               F.count_if((F.col("wrap") > 0) & F.col("call_id").isNotNull()).alias("answered_calls"),
+                               F.max("at").alias("last_call_at")))
     t = (tickets.withColumn("phone", phone_key("phonenumber_clean")).filter(F.col("phone").isNotNull())
          .groupBy("phone").agg(F.count_distinct("ticket_id").alias("chats"),
                                F.max("started_date").alias("last_chat_at")))

@@ -91,19 +91,6 @@ def campaign_manifest(dialer: DataFrame, message: DataFrame) -> DataFrame:
     return d.unionByName(m)
 
 
-def refresh_applicant_campaigns(spark: SparkSession, tables_dir: str, as_of=AS_OF,
-                                stages=AP.FUNNEL_STAGES, limit: int = CONTACT_LIMIT,
-                                k: int = MESSAGE_PARTS) -> DataFrame:
-    """The daily refresh's manifest: every dialer and message file with its row count.
-
-    :func:`write_campaign_files` writes the files themselves.
-    """
-    aud = build_audience(spark, tables_dir, as_of)
-    dialer = AP.dialer_batches(aud, stages, limit, as_of)
-    message = AP.message_batches(aud, stages, limit, k, as_of)
-    return campaign_manifest(dialer, message)
-
-
 def write_campaign_files(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
                          stages=AP.FUNNEL_STAGES, limit: int = CONTACT_LIMIT,
                          k: int = MESSAGE_PARTS) -> DataFrame:
@@ -114,7 +101,7 @@ def write_campaign_files(spark: SparkSession, tables_dir: str, out_dir: str, as_
     try:
         dialer = AP.dialer_batches(aud, stages, limit, as_of)
         layout_cols = [dst for dst, _ in LY.APPLICANT_LAYOUT]
-        laid = LY.applicant_layout(dialer).join(dialer.select("cod_candidato", "file_name"), "cod_candidato")
+        laid = dialer.select("file_name", "cod_candidato", *[F.col(src).alias(dst) for dst, src in LY.APPLICANT_LAYOUT])
         d_files = FS.write_named_files(laid, os.path.join(out_dir, "dialer"), "file_name",
                                        ["cod_candidato", *layout_cols], ["cod_candidato"],
                                        "utf8_bom_semicolon")

@@ -19,6 +19,7 @@ from ..session import checkpoint_dir
 from ..sources import files as FS
 from ..sources.tables import Tables
 from . import AS_OF
+from . import applicants as AP
 from . import leads as LE
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,12 @@ def write_named_batches(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return manifest.join(parts, "file_name").select("file_name", "part", "rows")
 
 
+def write_applicant_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              as_of=AS_OF) -> DataFrame:
+    """Write the day's dialer and message files of all applicants and return their manifest."""
+    return AP.write_campaign_files(spark, tables_dir, output_folder(spark, "campaigns", out_dir), as_of)
+
+
 def write_audiences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each list's standardised leads as audience ``base_<list>``, partitioned by audience."""
     t = Tables(spark, tables_dir)

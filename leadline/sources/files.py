@@ -107,7 +107,11 @@ def sniff_delimiter(sample: str) -> str:
 
 
 def parse_delimited(data: bytes, encoding: str = "latin-1", sep: str | None = None) -> list[dict]:
-    """Header row plus data rows as dicts of text; short rows are padded, over-long rows skipped."""
+    """Header row plus data rows as dicts of text.
+
+    Short rows are padded.  A row with more fields than the header cannot be assigned to
+    columns; it comes back without values and with an ``error`` that quotes it.
+    """
     text = data.decode(encoding)
     if text.startswith("﻿"):
         text = text[1:]
@@ -122,6 +126,8 @@ def parse_delimited(data: bytes, encoding: str = "latin-1", sep: str | None = No
         if not row:
             continue
         if len(row) > len(header):
+            out.append({"line_no": line_no, "values": None,
+                        "error": f"{len(row)} fields under {len(header)} headers: {sep.join(row)}"})
             continue
         values = {h: (row[i] if i < len(row) and row[i] != "" else None) for i, h in enumerate(header)}
         out.append({"line_no": line_no, "values": values})
@@ -220,8 +226,8 @@ def _read_files(batches: Iterator[pd.DataFrame], sheets: Sequence[str] | None,
                     parsed = parse_workbook(data, sheets)
                 for sheet, rows in parsed:
                     for r in rows:
-                        out.append((name, sheet, r["line_no"],
-                                    json.dumps(r["values"], ensure_ascii=False), None))
+                        values = None if r["values"] is None else json.dumps(r["values"], ensure_ascii=False)
+                        out.append((name, sheet, r["line_no"], values, r.get("error")))
             except Exception as exc:  # reported as a row, never dropped
                 out.append((name, None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=RAW_SCHEMA.fieldNames())
@@ -270,8 +276,8 @@ def aligned(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rejected_files(raw: DataFrame) -> DataFrame:
-    """Files that were skipped or could not be read, with the reason."""
-    return raw.filter(F.col("read_error").isNotNull()).select("source_file", "read_error")
+    """Files (null ``line_no``) and single lines that could not be read, with the reason."""
+    return raw.filter(F.col("read_error").isNotNull()).select("source_file", "line_no", "read_error")
 
 
 def read_lead_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

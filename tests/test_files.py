@@ -1,10 +1,12 @@
 """Folder reading, dialect writing and named batch files, in fresh temporary folders."""
 
+import csv
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from leadline.plans.exports import write_applicant_campaigns
 from leadline.sources import files as FS
 
 # All names, e-mails and numbers below are made up for the tests.
@@ -26,8 +28,8 @@ def test_folder_reader_skips_lock_hidden_and_unknown_files(spark, scratch):
     rows = FS.aligned(raw, ["list_type", "email", "phone_1"]).orderBy("source_file", "line_no").collect()
     assert [(r["source_file"], r["line_no"], r["email"], r["phone_1"]) for r in rows] == [
         ("_a.csv", 1, "a@example.com", "11911111111"), ("d.TXT", 2, "e@example.com", None)]
-    rejected = {r["source_file"] for r in FS.rejected_files(raw).collect()}
-    assert rejected == {"~b.csv", ".c.csv", "e.pdf"}
+    rejected = {(r["source_file"], r["line_no"]) for r in FS.rejected_files(raw).collect()}
+    assert rejected == {("~b.csv", None), (".c.csv", None), ("e.pdf", None), ("d.TXT", 1)}
 
 
 def test_unreadable_file_is_reported(spark, scratch):
@@ -161,3 +163,20 @@ def test_mailing_phones_keep_underscore_files(spark, scratch):
     rows = sorted((r["source_file"], r["telefone"]) for r in FS.read_mailing_phones(spark, scratch).collect())
     assert rows == [("_1605_Enf_V2_pt1.csv", "11911111111"), ("_1605_Enf_V2_pt1.csv", "11922222222.0"),
                     ("broken.xlsx", None)]
+
+
+def test_lines_longer_than_the_header_are_reported(spark, scratch):
+    with open(os.path.join(scratch, "_mailing.csv"), "w", encoding="latin-1") as file:
+        file.write("Nome;Fone_1\nAna;11911111111\nBia;11922222222;extra\n")
+    raw = FS.read_folder_raw(spark, scratch)
+    assert [r["Fone_1"] for r in FS.aligned(raw, ["Fone_1"]).collect()] == ["11911111111"]
+    (rejected,) = FS.rejected_files(raw).collect()
+    assert rejected["line_no"] == 2 and "Bia;11922222222;extra" in rejected["read_error"]
+
+
+def test_campaign_manifest_names_files_with_as_many_lines(spark, odd, scratch):
+    rows = write_applicant_campaigns(spark, odd, scratch).collect()
+    assert {r["kind"] for r in rows} == {"dialer", "message"}
+    for r in rows:
+        with open(os.path.join(scratch, r["kind"], r["file_name"]), encoding="utf-8-sig", newline="") as file:
+            assert len(list(csv.reader(file, delimiter=";"))) == r["rows"] + 1
