@@ -5,9 +5,9 @@ similarity of at least ``PERCENT`` / 100, and documents joined by links form a
 component.
 
 Texts with equal sets share one representative.  MinHash bands deal the
-representatives out into blocks that hold all documents that may be similar: a pair
-at the threshold misses its block with a probability below one in a million, and a
-closer pair far more rarely.  Inside a block, a signature tree joins exactly.  Its
+representatives out into blocks: all documents that share a band key are in one block,
+whatever else they share it with.  A pair at the threshold shares none with a probability
+of about 5e-9, and a closer pair far more rarely.  Inside a block, a signature tree joins exactly.  Its
 nodes hold the combined token bitmap and the range of set sizes of the documents
 below; two nodes are compared from the root down and dropped when no document of one
 can overlap enough with one of the other.  Pairs of documents that remain are
@@ -35,7 +35,6 @@ WIDTH = 5
 PERCENT = 80
 BANDS = 48
 BAND_ROWS = 5
-SHARED_BANDS = 2
 TILE_SHINGLES = 1 << 19
 FANOUT = 8
 STEP = 4096
@@ -150,11 +149,10 @@ def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) ->
 
 
 def _blocks(classes: DataFrame) -> DataFrame:
-    """``id, block`` for representatives that may be similar to another one."""
+    """``id, block`` for representatives that share a band key with another one."""
     keys = classes.select("id", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    edges = (keys.join(hubs, "key").filter("id > hub").groupBy("id", "hub").count()
-             .filter(F.col("count") >= SHARED_BANDS).select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    edges = keys.join(hubs, "key").filter("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("block"))
 
 

@@ -100,6 +100,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts):
     assert near_duplicates(empty(spark), "doc_id").count() == 0
 
 
+def test_near_copies_meet_among_longer_texts_with_their_passage(spark):
+    # Made-up numbered words; each longer text holds the passage and words of its own.
+    passage = " ".join(f"p{k}" for k in range(28))
+    rows = [(k, f"{passage} " + " ".join(f"w{k}x{j}" for j in range(30))) for k in range(3000)]
+    rows += [(k, f"{passage} " + " ".join(f"e{k}x{j}" for j in range(2))) for k in (9000, 9001)]
+    found = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id: long, text: string").repartition(8), "doc_id"))
+    assert found[9000].component_id == found[9001].component_id == 9000
+    assert all(found[k].component_id == k for k in range(3000))
+
+
 def test_tree_join_finds_every_group():
     draw = np.random.default_rng(3)
     sets = []
