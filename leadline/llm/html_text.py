@@ -1,10 +1,12 @@
 """Main text of web pages, with containers agreed on by all pages of a host.
 
-First each page votes: of the elements that can hold an article, the one that holds
-most of the running text gives its path of tags and classes, with numbers taken out of
+First each page votes: an article with half of the running text, or else the deepest container
+with most of it, gives its path of tags and classes, with numbers taken out of
 class names so that pages of one template agree.  Spark counts the votes per host.  Then every
 page is read again through the winning path of its host; a page that lacks it uses its
-own best container.
+own best container.  An article with half of a page's running text is the whole result.  Any other
+container only tells which lists of links belong to the text: headings and running text
+around it are kept.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and scripts are
 left out, by tag or by the words in ``class``, ``id`` and ``role``.  Character references
@@ -41,6 +43,7 @@ MARKED = re.compile(r"(?<![a-z])(?:nav(?:bar|igation)?|menu|side-?bar|aside|foot
                     r"respond|replies|reply|share|sharing|social|related|recommend[a-z]*|newsletter|subscribe|subscription|"
                     r"breadcrumbs?|pagination|pager|widgets?|login|sign-?up|search|toolbar|skip-?link|copyright|complementary|"
                     r"contentinfo)(?![a-z])")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MOSTLY = 0.6
 SALTS = 64
 
@@ -49,16 +52,16 @@ class Page:
     """Containers and text blocks of one page, in order."""
 
     def __init__(self, source: str):
-        # Each container: parent, path, left out, inside an article; each block: container, text, characters in links.
+        # Each container: parent, path, left out, inside an article; each block: container, text, characters in links, heading.
         self.nodes: list[tuple[int, str, bool, bool]] = [(-1, "", False, False)]
-        self.blocks: list[tuple[int, str, int]] = []
-        stack, run, linked, in_link, at = [(0, "")], [], 0, False, 0
+        self.blocks: list[tuple[int, str, int, bool]] = []
+        stack, run, linked, in_link, heading, at = [(0, "")], [], 0, False, False, 0
 
         def close_block() -> None:
             nonlocal linked
             text = " ".join("".join(run).split())
             if text and not self.nodes[stack[-1][0]][2]:
-                self.blocks.append((stack[-1][0], text, linked))
+                self.blocks.append((stack[-1][0], text, linked, heading))
             run.clear()
             linked = 0
 
@@ -81,7 +84,7 @@ class Page:
                 run.append(" ")
             elif tag in BLOCKS:
                 close_block()
-                in_link = False
+                in_link, heading = False, tag in HEADINGS and not ends
                 if tag in HOLDERS and ends:
                     depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][1] == tag), 0)
                     del stack[depth or len(stack):]
@@ -90,6 +93,7 @@ class Page:
                         stack.pop()
                     stack.append((self._open(stack[-1][0], tag, token[3] or ""), tag))
         close_block()
+        self.weight = self._weights()
 
     def _open(self, parent: int, tag: str, attributes: str) -> int:
         _, path, out, inside = self.nodes[parent]
@@ -101,26 +105,37 @@ class Page:
                            inside or tag in ("article", "main")))
         return len(self.nodes) - 1
 
-    def best(self) -> int:
-        """The deepest container with most of the running text, or an article with half of it."""
+    def _tag(self, node: int) -> str:
+        return self.nodes[node][1].rpartition("/")[2].partition(".")[0]
+
+    def _weights(self) -> list[int]:
+        """Running text below each container."""
         weight = [0] * len(self.nodes)
-        for node, text, linked in self.blocks:
-            worth = max(len(text) - 2 * linked, 0)
-            while node >= 0:
-                weight[node] += worth
-                node = self.nodes[node][0]
+        for node, text, linked, _ in self.blocks:
+            weight[node] += max(len(text) - 2 * linked, 0)
+        for node in range(len(self.nodes) - 1, 0, -1):
+            weight[self.nodes[node][0]] += weight[node]
+        return weight
+
+    def best(self) -> int:
+        """An article with half of the running text, or the deepest container with most of it."""
+        weight = self.weight
         for node in range(len(self.nodes) - 1, 0, -1):
-            if self.nodes[node][1].rpartition("/")[2].startswith("article") and 2 * weight[node] > weight[0]:
+            if self._tag(node) == "article" and 2 * weight[node] > weight[0]:
                 return node
         return max((n for n in range(len(self.nodes)) if weight[n] >= MOSTLY * weight[0]), default=0) if weight[0] else 0
 
     def text(self, path: str | None) -> str:
-        """Blocks inside the containers with ``path``, or inside the page's own best one."""
-        chosen = {n for n, node in enumerate(self.nodes) if node[1] == path} or {self.best()}
+        """The article with ``path``, or all but the lists of links outside the best container."""
+        chosen = {n for n, node in enumerate(self.nodes) if node[1] == path}
+        if not chosen or 2 * sum(self.weight[n] for n in chosen) <= self.weight[0]:
+            chosen = {self.best()}
+        whole = all(self._tag(n) == "article" for n in chosen)
         inside = [False] * len(self.nodes)
         for n, node in enumerate(self.nodes):
             inside[n] = n in chosen or node[0] >= 0 and inside[node[0]]
-        return "\n".join(text for node, text, _ in self.blocks if inside[node])
+        return "\n".join(text for node, text, linked, heading in self.blocks
+                         if inside[node] or not whole and (heading or 2 * linked < len(text)))
 
 
 def _vote(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:

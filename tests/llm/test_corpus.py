@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from leadline.llm import archives, language
-from leadline.llm.html_text import main_text
+from leadline.llm.html_text import Page, main_text
 from leadline.llm.licenses import license_statements
 from leadline.llm.mixing import mix_sources, repeat_documents, word_count
 from leadline.llm.near_vectors import near_vectors
@@ -240,6 +240,16 @@ def test_main_text_by_host_consensus(spark):
     assert [found[k] for k in (10, 11, 12, 13)] == ["", "", "plain <text>", "other"]
 
 
+def test_running_text_around_the_best_container_stays():
+    body = "<p>" + "Body of the story. " * 9 + "</p>"
+    post = f"<div class=post><h1><a href=/1>Title</a></h1><p>Lead</p><ul><li><a href=/t>Tag</a></ul><div class=entry>{body}</div><p>End</p></div>"
+    wanted = ["Title", "Lead", ("Body of the story. " * 9).strip(), "End"]
+    for path in (None, "/div.post/div.entry", "/div.other"):
+        assert Page(post).text(path).split("\n") == wanted
+    table = "<h2>Prices</h2><p>As of May.</p><table>" + "<tr><td>Bread<td>3" * 30 + "</table>"
+    assert Page(table).text(None).startswith("Prices\nAs of May.\nBread\n3\n")
+
+
 def test_archives_round_trip(spark):
     rows = [(k, f"http://x.example/{k}\né", None if k == 3 else "page " + "é" * (k % 4) * 1000) for k in range(20)]
     pages = spark.createDataFrame(rows, "id: long, url: string, html: string")
