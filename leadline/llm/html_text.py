@@ -9,7 +9,8 @@ container only tells which lists of links belong to the text: headings and runni
 around it are kept.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and scripts are
-left out, by tag or by the words in ``class``, ``id`` and ``role``.  Character references
+left out, by tag or by whole names in ``class``, ``id`` and ``role``.  A container with such a
+name stays when it holds the article, as layout wrappers do.  Character references
 are decoded and white space inside a block becomes one space.  Blocks are joined by line
 feeds.  Null, empty and unparsable pages give an empty text; tags that are never closed
 end with what holds them.  Pages without a host vote together.
@@ -37,12 +38,16 @@ HOLDERS = {"html", "body", "div", "section", "article", "main", "td", "table", "
 BLOCKS = HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr", "dt", "dd", "th", "address", "figcaption",
                     "caption", "fieldset", "details", "summary"}
 LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
-# Words in class, id or role that mark what is not the article.
-MARKED = re.compile(r"(?<![a-z])(?:nav(?:bar|igation)?|menu|side-?bar|aside|footer|masthead|(?:site|page)-?header|ads?|advert[a-z]*|"
-                    r"banner|promo[a-z]*|sponsor[a-z]*|cookies?|consent|notices?|alerts?|pop-?up|modal|overlay|comments?|disqus|"
-                    r"respond|replies|reply|share|sharing|social|related|recommend[a-z]*|newsletter|subscribe|subscription|"
-                    r"breadcrumbs?|pagination|pager|widgets?|login|sign-?up|search|toolbar|skip-?link|copyright|complementary|"
-                    r"contentinfo)(?![a-z])")
+# What stands beside an article, however long it is and even if it has articles of its own.
+BESIDE = (r"ads?|advert[a-z]*|sponsor[a-z]*|cookies?|consent|comments?|disqus|respond|replies|reply|related|recommend[a-z]*")
+MARKS = (rf"{BESIDE}|nav(?:bar|igation)?|menu|side-?bar|aside|footer|masthead|(?:site|page)-?header|banner|promo[a-z]*|notices?|"
+         r"alerts?|pop-?up|modal|overlay|share|sharing|social|newsletter|subscribe|subscription|breadcrumbs?|pagination|pager|"
+         r"widgets?|login|sign-?up|search|toolbar|skip-?link|copyright|complementary|contentinfo")
+PLAIN = (r"site|page|main|top|bottom|left|right|primary|secondary|global|mobile|sticky|inner|outer|lists?|items?|links?|buttons?|"
+         r"icons?|bar|box|area|block|section|wrap(?:per)?|container|group|panel|posts?|article|story|stories|form|media|slot|unit|wp|js")
+# A whole name in class, id or role that marks what is not the article: such words and plain ones, nothing else.
+MARKED = re.compile(rf"(?:(?:{PLAIN})[\W\d_]+)*(?:{MARKS})(?:[\W\d_]+(?:{PLAIN}|{MARKS}))*[\W\d_]*")
+ASIDE = re.compile(rf"(?<![a-z])(?:{BESIDE})(?![a-z])")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MOSTLY = 0.6
 SALTS = 64
@@ -55,6 +60,7 @@ class Page:
         # Each container: parent, path, left out, inside an article; each block: container, text, characters in links, heading.
         self.nodes: list[tuple[int, str, bool, bool]] = [(-1, "", False, False)]
         self.blocks: list[tuple[int, str, int, bool]] = []
+        self.marked: dict[int, bool] = {}  # containers with a marked name; true for what stands beside an article
         stack, run, linked, in_link, heading, at = [(0, "")], [], 0, False, False, 0
 
         def close_block() -> None:
@@ -93,13 +99,18 @@ class Page:
                         stack.pop()
                     stack.append((self._open(stack[-1][0], tag, token[3] or ""), tag))
         close_block()
+        if self.marked:
+            self._leave_out_marked()
         self.weight = self._weights()
 
     def _open(self, parent: int, tag: str, attributes: str) -> int:
         _, path, out, inside = self.nodes[parent]
         named = {k.lower(): (a or b or c or "").lower() for k, a, b, c in ATTRIBUTE.findall(attributes)}
-        out = (out or tag in LEFT_OUT or tag == "header" and not inside or "hidden" in named
-               or tag not in ("html", "body", "article", "main") and bool(MARKED.search(" ".join(named.values()))))
+        out = out or tag in LEFT_OUT or tag == "header" and not inside or "hidden" in named
+        if not out and tag not in ("html", "body", "article", "main"):
+            names = [n for n in " ".join(named.values()).split() if MARKED.fullmatch(n)]
+            if names:
+                self.marked[len(self.nodes)] = any(map(ASIDE.search, names))
         kinds = ".".join(sorted(re.sub(r"\d+", "", named.get("class", "")).split()))
         self.nodes.append((parent, f"{path}/{tag}.{kinds}" if kinds else f"{path}/{tag}", out,
                            inside or tag in ("article", "main")))
@@ -108,15 +119,32 @@ class Page:
     def _tag(self, node: int) -> str:
         return self.nodes[node][1].rpartition("/")[2].partition(".")[0]
 
-    def _weights(self) -> list[int]:
-        """Running text below each container."""
+    def _weights(self, beside: list[bool] | None = None) -> list[int]:
+        """Running text below each container, without blocks in containers that are ``beside`` the article."""
         weight = [0] * len(self.nodes)
         for node, text, linked, _ in self.blocks:
-            weight[node] += max(len(text) - 2 * linked, 0)
+            if not (beside and beside[node]):
+                weight[node] += max(len(text) - 2 * linked, 0)
         for node in range(len(self.nodes) - 1, 0, -1):
             weight[self.nodes[node][0]] += weight[node]
         return weight
 
+    def _leave_out_marked(self) -> None:
+        """Drop the blocks of marked containers, except of those that hold the article."""
+        holds_main, holds_article, beside = ([False] * len(self.nodes) for _ in range(3))
+        for node in range(len(self.nodes) - 1, 0, -1):
+            parent, _, out, _ = self.nodes[node]
+            holds_main[parent] |= holds_main[node] or self._tag(node) == "main" and not out
+            aside = self.marked.get(node, False)
+            holds_article[parent] |= not aside and (holds_article[node] or self._tag(node) == "article" and not out)
+        for node in range(1, len(self.nodes)):
+            beside[node] = beside[self.nodes[node][0]] or self.marked.get(node, False) and not holds_main[node]
+        weight, dropped = self._weights(beside), beside
+        for node in range(1, len(self.nodes)):
+            stays = holds_main[node] or holds_article[node] or 2 * weight[node] > weight[0]
+            dropped[node] = dropped[node] or dropped[self.nodes[node][0]] or node in self.marked and not stays
+        self.blocks = [b for b in self.blocks if not dropped[b[0]]]
+
     def best(self) -> int:
         """An article with half of the running text, or the deepest container with most of it."""
         weight = self.weight

@@ -250,6 +250,15 @@ def test_running_text_around_the_best_container_stays():
     assert Page(table).text(None).startswith("Prices\nAs of May.\nBread\n3\n")
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "content-sidebar-wrap", "elementor-widget-container",
+                                  "post comments-open", "right-sidebar", "widget"])
+def test_layout_names_do_not_remove_the_article(name):
+    aside = "<div class='sidebar widget-area'><p>Other news</p></div><div id=comments><p>" + "A comment. " * 50 + "</p></div>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><div class='{name}'><{tag}><h1>Title</h1><p>The story is told here.</p></{tag}>{aside}</div></body>"
+        assert Page(page).text(None) == "Title\nThe story is told here.", tag
+
+
 def test_archives_round_trip(spark):
     rows = [(k, f"http://x.example/{k}\né", None if k == 3 else "page " + "é" * (k % 4) * 1000) for k in range(20)]
     pages = spark.createDataFrame(rows, "id: long, url: string, html: string")
