@@ -8,9 +8,9 @@ stops when no unopened block can change the result; the neighbours are exact.
 Votes weighted by similarity give the score, and the neighbours are returned as
 evidence.
 
-Terms are lower-case words that the examples tie to one of the labels: their
-chi-square is at least ``MIN_CHI2``, and at least ``MIN_EFFECT`` per example, which
-leaves out common words that only lean to a label by a group of copies.  A text without any such term resembles no example;
+Terms are lower-case words, without punctuation at their ends, that the examples tie
+to one of the labels: their chi-square is at least ``MIN_CHI2``, however many examples
+there are, so more examples bring in rarer terms.  A text without any such term resembles no example;
 its score is the share of toxic examples among those without a term either.
 
 Fitting reads at most ``MAX_EXAMPLES`` labelled rows, chosen by a hash of their
@@ -35,7 +35,6 @@ from .words import Words, distinct_in_rows, prepare, text_function
 MAX_EXAMPLES = 16_000
 MAX_TERMS = 4096
 MIN_CHI2 = 25.0
-MIN_EFFECT = 0.01
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR = 0.2
@@ -44,10 +43,27 @@ EVIDENCE = pa.list_(pa.struct([("example_id", pa.int64()), ("similarity", pa.flo
 RESULT = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", EVIDENCE)])
 
 
+def bare_words(w: Words) -> np.ndarray:
+    """A hash of each word without the punctuation at its ends; a word of punctuation only stays whole."""
+    data = w.data
+    lower = data | np.uint8(32)
+    letter = (data >= 128) | ((lower >= 97) & (lower <= 122)) | ((data >= 48) & (data <= 57))
+    # Two-byte signs such as « and ¿, and three-byte ones such as quotes, dashes and the ellipsis.
+    two = np.flatnonzero(data[:-1] == 0xC2)
+    three = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] | 1) == 0x81))
+    letter[np.concatenate([two, two + 1, three, three + 1, three + 2])] = False
+    at = np.flatnonzero(letter)
+    first, stop = np.searchsorted(at, w.starts), np.searchsorted(at, w.ends)
+    held = stop > first
+    starts, ends = w.starts.copy(), w.ends.copy()
+    starts[held], ends[held] = at[first[held]], at[stop[held] - 1] + 1
+    return w.span_hashes(starts, ends)
+
+
 def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, word, count) for each distinct word of each text, in order of text."""
     w = Words(texts, fold=True)
-    row, word, n = distinct_in_rows(w.hashes, w.row_of)
+    row, word, n = distinct_in_rows(bare_words(w), w.row_of)
     return row, word.view(np.int64), n
 
 
@@ -107,7 +123,7 @@ def fit(examples: DataFrame, key: str, text: str, label: Column | str, max_examp
     spread = F.col("df") * (held - F.col("df")) * float(toxic) * float(held - toxic)
     vocabulary = (terms.groupBy("word").agg(a.alias("a"), df.alias("df")).filter("df >= 2")
                   .withColumn("chi2", F.when(spread > 0, held * gap * gap / spread))
-                  .filter(F.col("chi2") >= max(MIN_CHI2, MIN_EFFECT * held)).orderBy(F.desc("chi2"), "word").limit(MAX_TERMS)
+                  .filter(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "word").limit(MAX_TERMS)
                   .select("word", "df").toPandas().sort_values("word"))
     words, idf = vocabulary["word"].to_numpy(np.int64), np.log1p(held / vocabulary["df"].to_numpy(float))
     matched = terms.join(F.broadcast(examples.sparkSession.createDataFrame(

@@ -179,6 +179,16 @@ def test_toxicity_finds_held_out_examples(spark):
     assert toxicity(tests, fit(examples.limit(0), "id", "text", "toxic")).filter("toxicity.score > 0").count() == 0
 
 
+def test_toxicity_knows_rare_and_punctuated_insults(spark):
+    # Made-up insults; the words exist in no language. One of them is in 10 of 4000 examples.
+    rows = [(k, f"{VOCABULARY[k % 30]} {VOCABULARY[k % 7]}" + ("" if k % 4 else " vaxtro" if k < 40 else " grobnik"), int(k % 4 == 0))
+            for k in range(4000)]
+    index = fit(spark.createDataFrame(rows, "id: long, text: string, toxic: int"), "id", "text", "toxic")
+    asked = ["baron vaxtro", "baron grobnik***", "baron «Grobnik»…", "(vaxtro)", "baron ***", "…", "é"]
+    found = by_id(toxicity(spark.createDataFrame(list(enumerate(asked)), "id: long, text: string"), index), "id")
+    assert [found[k].toxicity.predicted for k in range(len(asked))] == [1, 1, 1, 1, 0, 0, 0]
+
+
 def test_block_search_is_exact(spark):
     rows = [(k, " ".join(random.Random(k).choices(VOCABULARY[:12] if k % 2 else VOCABULARY[8:], k=12)), k % 2) for k in range(500)]
     index = fit(spark.createDataFrame(rows, "id: long, text: string, toxic: int"), "id", "text", "toxic")
