@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each
 from leadline.llm import archives, language
 from leadline.llm.html_text import Page, main_text
 from leadline.llm.licenses import license_statements
@@ -100,6 +101,12 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts):
     assert near_duplicates(empty(spark), "doc_id").count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (None, prose(2, 60)), (None, prose(3, 60))]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id: long, text: string"), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(t for k, t in rows if k != 2)
+
+
 def test_near_copies_meet_among_longer_texts_with_their_passage(spark):
     # Made-up numbered words; each longer text holds the passage and words of its own.
     passage = " ".join(f"p{k}" for k in range(28))
