@@ -46,6 +46,8 @@ def _table(chars: bytes) -> np.ndarray:
 
 _SYMBOL, _BANG = _table(SYMBOLS), _table(b"!")
 _UPPER, _LOWER = _table(bytes(range(65, 91))), _table(bytes(range(97, 123)))
+# First bytes of characters beyond ASCII, without those of common signs such as « and the dash.
+_OTHER = _table(bytes(b for b in range(0xC3, 0xF0) if b != 0xE2))
 
 
 def mostly_symbols(w: Words) -> np.ndarray:
@@ -55,10 +57,11 @@ def mostly_symbols(w: Words) -> np.ndarray:
 
 
 def shouting(w: Words) -> np.ndarray:
-    """More capital than small letters (A-Z against a-z)."""
+    """More capital than small letters (A-Z against a-z), in texts that consist mostly of these letters."""
     upper, _ = _byte_share(w, _UPPER)
     lower, _ = _byte_share(w, _LOWER)
-    return upper > lower
+    other, _ = _byte_share(w, _OTHER)
+    return (upper > lower) & (upper + lower > other)
 
 
 def exclaiming(w: Words) -> np.ndarray:

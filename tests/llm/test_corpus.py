@@ -22,7 +22,7 @@ from leadline.llm.mixing import mix_sources, repeat_documents, word_count
 from leadline.llm.near_vectors import near_vectors
 from leadline.llm.ngram_join import link_sets, near_duplicates
 from leadline.llm.pieces import decoder, encoder, read_model
-from leadline.llm.quality import MEASURES, quality
+from leadline.llm.quality import MEASURES, quality, shouting
 from leadline.llm.toxicity import fit, toxicity
 from leadline.llm.words import Words, prepare
 
@@ -84,6 +84,11 @@ def test_quality_measures_and_verdict(spark, docs, texts):
     assert quality(empty(spark)).count() == 0
 
 
+def test_abbreviations_in_other_scripts_do_not_shout():
+    asked = ["Новый порт USB и совет NATO в этом городе", "Η νέα θύρα USB", "BUY NOW, it is CHEAP", "ÉTÉ À LA PLAGE", "A quiet text"]
+    assert shouting(Words(pa.array(asked))).tolist() == [False, False, True, True, False]
+
+
 def shingles(text, width=5):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
