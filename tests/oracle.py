@@ -10,18 +10,14 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["dialer_calls", "chat_tickets", "lead_sheets", "phone_lists", "purchases",
-          "purchase_items", "product_catalog", "buyers", "applicants", "subscriptions",
-          "subscribers", "bank_movements"]
-
-
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for entry in os.scandir(tables_dir):
+        table, suffix = os.path.splitext(entry.name)
+        if suffix == ".parquet":
+            files = f"{entry.path}/*.parquet" if entry.is_dir() else entry.path
+            con.execute(f'CREATE VIEW "{table}" AS SELECT * FROM read_parquet(\'{files}\')')
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
