@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import language
 from .archives import read_archives, write_archives
+from .divergence import source_divergence
 from .html_text import main_text
+from .importance import resample
 from .licenses import license_statements
 from .mixing import mix_sources, word_count
 from .near_vectors import near_vectors
 from .ngram_join import near_duplicates
+from .personal_data import BASE_NAMES, personal_data
 from .pieces import decoder, encoder, read_model
 from .quality import MEASURES, quality
 from .toxicity import MAX_EXAMPLES, fit, toxicity
@@ -107,3 +110,59 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document, an empty list where it has none."""
     found = license_statements(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_statements"), "licenses")
+
+
+def document_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each language's sources differ: distances and telling terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+DOCUMENT_DIVERGENCE_SQL = r"""
+with docs as (
+    select row_number() over () as id, coalesce(lang, '') as lang, coalesce(source, '') as source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as text
+    from documents),
+words as (
+    select id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) as term from docs),
+kept as (select lang, term from words group by all having count(distinct id) >= 10),
+found as (select lang, source, term, count(*) as n from words group by all),
+counts as (
+    select g.lang, g.source, k.term, coalesce(f.n, 0)::hugeint as n
+    from (select distinct lang, source from docs) g join kept k using (lang) left join found f using (lang, source, term)),
+totals as (select lang, null as source, term, sum(n)::hugeint as n from counts group by lang, term),
+shares as (
+    select *, 1 + 1000000000 * (n + 2) // (sum(n) over w + 2 * count(*) over w) as p
+    from (select * from counts union all select * from totals) window w as (partition by lang, source)),
+distances as (
+    select a.lang, a.source, b.source as item, a.n, b.source is null as whole, a.term, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) as f
+    from shares a join shares b on a.lang = b.lang and a.term = b.term and a.source is distinct from b.source
+    where a.source is not null and (b.source is not null or (a.n > 0 and a.p > b.p))),
+pairs as (
+    select a.lang, a.source, 'pair' as part, b.source as item, coalesce(d.value, 0) as value
+    from (select distinct lang, source from docs) a join (select distinct lang, source from docs) b on a.lang = b.lang and a.source <> b.source
+    left join (select lang, source, item, sum(f) as value from distances where not whole group by all) d
+        on d.lang = a.lang and d.source = a.source and d.item = b.source)
+select lang, source, part, item, value::bigint as value,
+    row_number() over (partition by lang, source, part order by value desc, item)::int as rank
+from (select * from pairs union all select lang, source, 'term', term, f from distances where whole)
+qualify part = 'pair' or rank <= 10
+"""
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    found = personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in BASE_NAMES),
+                        F.sha2(listed(of(*BASE_NAMES)), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def document_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents drawn towards the word distribution of the benchmark texts, with all weights."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
