@@ -189,4 +189,5 @@ def read_archives(spark: SparkSession, index: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                                       ["id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes"])
 
-    return index.select("file").distinct().mapInArrow(read, RECORDS)
+    files = index.select("file").distinct()
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, RECORDS)

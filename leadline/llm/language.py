@@ -125,6 +125,8 @@ def fit(examples: DataFrame, text: str, language: str, max_texts: int = MAX_TEXT
 
     counted = (rows.filter(part < wanted).mapInArrow(count, "lang: string, gram: bigint, n: bigint")
                .groupBy("gram", "lang").agg(F.sum("n").alias("n")).toArrow())
+    if not counted.num_rows:
+        return Trees([], [], [], [], [])
     gram, inverse = np.unique(counted["gram"].to_numpy().astype(np.uint32), return_inverse=True)
     counts = np.zeros((len(gram), len(languages)))
     counts[inverse, np.searchsorted(languages, counted["lang"].to_pylist())] = counted["n"].to_numpy()

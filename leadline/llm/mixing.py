@@ -109,8 +109,13 @@ def mix_sources(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
             .select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("p")).cast("int").alias("copies")))
 
 
-def repeat_documents(docs: DataFrame, key: str, copies: DataFrame) -> DataFrame:
-    """Rows of ``docs`` as often as the mix takes them; ``copies`` has ``id`` and ``copies``."""
-    taken = copies.filter("copies > 0").select(F.col("id").alias("_id"), "copies").distinct()
-    return (docs.join(taken, docs[key].eqNullSafe(taken["_id"]))
-            .withColumn("_id", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns)))
+def repeat_documents(docs: DataFrame, key: str, copies: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
+    """Rows of ``docs`` as often as the mix takes them.
+
+    ``copies`` comes from :func:`mix_sources` over the same rows, with :func:`word_count` as
+    size.  All three columns decide, as an id can stand for several documents.
+    """
+    taken = copies.filter("copies > 0").select(F.struct("id", "source", "size").alias("_unit"), "copies").distinct()
+    unit = F.struct(F.col(key).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"))
+    return (docs.withColumn("_own", unit).join(taken, F.col("_own").eqNullSafe(F.col("_unit")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns)))

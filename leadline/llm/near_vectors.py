@@ -11,13 +11,15 @@ not meet.  Equal vectors share one representative.  Many similar vectors are spr
 over several tiles, and a pair of tiles returns counts and a spanning forest of its links, not
 the links themselves, so its output is no larger than its input.
 
-Vectors that are null, zero or empty, that hold a null or non-finite component, or whose
-length is not the usual one of the sample link with nothing.  Rows that repeat an id are separate
+Vectors that are null, zero or empty or that hold a null or non-finite component link with
+nothing.  Vectors of different lengths don't link; each length is compared with itself.  Rows that repeat an id are separate
 vectors of one document: they count for each other and share the component of any.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,7 @@ TILE = 4096
 ROWS = 512
 LEADING = 16
 SAMPLE = 20_000
+LINKS = "a: bigint, b: bigint, links: bigint"
 SLACK = 1e-4  # room for single-precision rounding in the first pass
 
 
@@ -95,7 +98,9 @@ def near_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = T
     classes = saved_table(rows.filter("vector is not null and id is not null").groupBy(*same)
                           .agg(F.min(F.struct("id", "vector")).alias("first"), F.count(F.lit(1)).alias("copies"))
                           .select(*same, "copies", "first.*"))
-    links = saved_table(_compare(classes, threshold))
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().filter("count > 1").select("length").collect()
+    found = [_compare(classes.filter(F.size("vector") == r["length"]), threshold) for r in lengths]
+    links = saved_table(reduce(DataFrame.unionAll, found, vectors.sparkSession.createDataFrame([], LINKS)))
     counts = links.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(links.filter("b is not null").select("a", "b"))
     told = (classes.select(*same, "copies", F.col("id").alias("node")).join(counts, "node", "left").join(groups, "node", "left")
@@ -106,15 +111,10 @@ def near_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = T
 
 
 def _compare(classes: DataFrame, threshold: float) -> DataFrame:
-    """Rows with ``b`` are links; the others hold a number of links of ``a``."""
-    result = "a: bigint, b: bigint, links: bigint"
+    """Links of vectors of one length.  Rows with ``b`` are links; the others hold a number of links of ``a``."""
     total = classes.count()
-    sample = [r[0] for r in classes.orderBy("print_a").limit(SAMPLE).select("vector").collect()]
-    if not sample:
-        return classes.sparkSession.createDataFrame([], result)
-    sizes, seen = np.unique([len(v) for v in sample], return_counts=True)
-    length = int(sizes[seen.argmax()])
-    units = np.array([v for v in sample if len(v) == length])
+    units = np.array([r[0] for r in classes.orderBy("print_a").limit(SAMPLE).select("vector").collect()])
+    length = units.shape[1]
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     axes = principal_axes(units)
     # Cells of equal share on the first axis; a cell with many more vectors than its share has several tiles.
@@ -123,7 +123,7 @@ def _compare(classes: DataFrame, threshold: float) -> DataFrame:
                       lambda s, x: s + x)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     cells = F.array(*(F.lit(float(e)) for e in edges)) if len(edges) else F.array().cast("array<double>")
-    placed = (classes.filter(F.size("vector") == length).withColumn("first", dot / norm)
+    placed = (classes.withColumn("first", dot / norm)
               .withColumn("cell", F.size(F.filter(cells, lambda e: e <= F.col("first")))))
     spread = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("low"),
                                         F.max("first").alias("high")).toPandas().sort_values("cell")
@@ -152,4 +152,4 @@ def _compare(classes: DataFrame, threshold: float) -> DataFrame:
                          "b": pa.array([None] * len(held) + [ids[q] for _, q in forest], pa.int64()),
                          "links": pa.array([*counts[held].astype(np.int64), *([0] * len(forest))], pa.int64())})
 
-    return dealt.groupBy("i", "j").applyInArrow(join, result)
+    return dealt.groupBy("i", "j").applyInArrow(join, LINKS)

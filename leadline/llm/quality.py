@@ -160,8 +160,8 @@ def quality(docs: DataFrame, text: str = "text", out: str = "quality", rules: Se
     ``sample_rows`` bounds the texts read to order the rules; it has no effect on the result.
     """
     prepare(docs.sparkSession)
-    sample = docs.select(F.col(text).alias("t")).limit(sample_rows).toArrow()["t"].combine_chunks()
-    ordered = order_rules(sample.cast(pa.string()), rules)
+    sample = docs.select(F.col(text).cast("string")).take(sample_rows)
+    ordered = order_rules(pa.array([r[0] for r in sample], pa.string()), rules)
 
     def judge(texts: pa.Array) -> pa.Array:
         found = measure(Words(texts))

@@ -166,6 +166,20 @@ def test_mix_repeats_documents(spark, docs):
     assert mix_sources(empty(spark).select(F.col("doc_id").alias("id"), "source", F.lit(1).alias("size"))).count() == 0
 
 
+def test_mix_repeats_documents_with_a_shared_id(spark):
+    rows = [(k % 40, prose(k, 20 + k % 5), f"s{k % 3}") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id: long, text: string, source: string")
+    copies = mix_sources(docs.select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size")))
+    assert repeat_documents(docs, "doc_id", copies).count() == sum(r.copies for r in copies.collect())
+
+
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.01]), (3, [1.0, 2.0, 0.0, 0.0]), (4, [0.0, 0.0, 1.0, 0.0]), (5, [0.0, 0.0, 1.0, 0.01]), (6, [1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "id: long, v: array<double>"), "id", "v").collect()
+    assert {r.id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+    assert near_vectors(spark.createDataFrame([], "id: long, v: array<double>"), "id", "v").count() == 0
+
+
 def test_pieces_equal_the_library(spark, docs, texts):
     prepare(spark)
     proto = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -220,6 +234,8 @@ def test_language_of_held_out_texts(spark):
     asked = [(text(name, k), name) for name in alphabets for k in range(50, 60)] + [(None, "und"), ("12 !", "und"), ("", "und")]
     for r in language.identify(spark.createDataFrame(asked, "text: string, wanted: string"), trees).collect():
         assert r.language.lang == r.wanted
+    empty_texts = language.fit(spark.createDataFrame([("", "aa"), ("", "bb")], "text: string, lang: string"), "text", "lang")
+    assert {r.language.lang for r in language.identify(spark.createDataFrame(asked, "text: string, wanted: string"), empty_texts).collect()} == {"und"}
     none = language.fit(spark.createDataFrame([], "text: string, lang: string"), "text", "lang")
     assert language.identify(spark.createDataFrame(asked, "text: string, wanted: string"), none).filter(
         "language.lang != 'und'").count() == 0
