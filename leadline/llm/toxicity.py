@@ -10,8 +10,9 @@ evidence.
 
 Terms are lower-case words, without punctuation at their ends, that the examples tie
 to one of the labels: their chi-square is at least ``MIN_CHI2``, however many examples
-there are, so more examples bring in rarer terms.  A text without any such term resembles no example;
-its score is the share of toxic examples among those without a term either.
+there are, so more examples bring in rarer terms.  The cosine covers these terms alone.
+A text without any of them resembles no example; its score is the share of toxic
+examples among those without a term either.
 
 Fitting reads at most ``MAX_EXAMPLES`` labelled rows, chosen by a hash of their
 id; examples with a null label are left out and a null text counts as empty.
@@ -33,7 +34,6 @@ from pyspark.sql import functions as F
 from .words import Words, distinct_in_rows, prepare, text_function
 
 MAX_EXAMPLES = 16_000
-MAX_TERMS = 4096
 MIN_CHI2 = 25.0
 NEIGHBOURS = 15
 BLOCK = 64
@@ -67,8 +67,12 @@ def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, word.view(np.int64), n
 
 
-def _terms(texts: pa.Array) -> pa.Array:
+def _terms(texts: pa.Array, known: np.ndarray | None = None) -> pa.Array:
+    """Distinct words of each text with their counts; with ``known``, sorted hashes, only those."""
     row, word, n = word_counts(texts)
+    if known is not None:
+        held = np.isin(word, known)
+        row, word, n = row[held], word[held], n[held]
     offsets = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(word), pa.array(n)], ["word", "n"]))
 
@@ -116,18 +120,20 @@ def fit(examples: DataFrame, key: str, text: str, label: Column | str, max_examp
     chosen = (rows.select("id", "toxic").distinct().orderBy(F.xxhash64("id"), "id", "toxic").limit(max_examples))
     held = chosen.count()
     toxic = chosen.agg(F.sum("toxic")).first()[0] or 0
-    terms = (rows.join(F.broadcast(chosen), ["id", "toxic"], "left_semi").dropDuplicates(["id", "toxic"])
-             .select("id", "toxic", F.explode(text_function(_terms, TERMS)("text")).alias("t")).select("id", "toxic", "t.*"))
+    rows = rows.join(F.broadcast(chosen), ["id", "toxic"], "left_semi").dropDuplicates(["id", "toxic"])
+    terms = rows.select("toxic", F.explode(text_function(_terms, TERMS)("text")).alias("t")).select("toxic", "t.word")
     a, df = F.sum("toxic").cast("double"), F.count(F.lit(1)).cast("double")
     gap = F.col("a") * held - F.col("df") * toxic
     spread = F.col("df") * (held - F.col("df")) * float(toxic) * float(held - toxic)
     vocabulary = (terms.groupBy("word").agg(a.alias("a"), df.alias("df")).filter("df >= 2")
-                  .withColumn("chi2", F.when(spread > 0, held * gap * gap / spread))
-                  .filter(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "word").limit(MAX_TERMS)
+                  .filter(F.when(spread > 0, held * gap * gap / spread) >= MIN_CHI2)
                   .select("word", "df").toPandas().sort_values("word"))
     words, idf = vocabulary["word"].to_numpy(np.int64), np.log1p(held / vocabulary["df"].to_numpy(float))
-    matched = terms.join(F.broadcast(examples.sparkSession.createDataFrame(
-        [(int(w),) for w in words], "word: bigint")), "word", "left_semi").toPandas()
+    known = text_function(lambda texts: _terms(texts, words), TERMS)("text").alias("terms")
+    found = rows.select("id", "toxic", known).filter(F.size("terms") > 0).toArrow()
+    terms = found["terms"].combine_chunks()
+    matched = found.select(["id", "toxic"]).take(terms.value_parent_indices()).to_pandas()
+    matched["word"], matched["n"] = (terms.flatten().field(c).to_numpy() for c in ("word", "n"))
     return _build(words, idf, matched, held, toxic)
 
 
