@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import saved_table
-from .terms import NOT_LETTERS, pieces, split_terms
+from .terms import pieces, split_terms
 from .words import prepare
 
 #: Shares of a distribution are parts of this many.
@@ -35,24 +35,33 @@ CELLS = 1 << 17
 #: Sources whose distances one task sums up.
 TILE = 256
 #: Up to so many kept digests (8 bytes each) are sent to all tasks when spellings are read.
-MAX_BROADCAST_TERMS = 4_000_000
+MAX_BROADCAST_TERMS = 1_000_000
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each term in each group, and the documents that hold it."""
     for piece in pieces(batches, "text"):
-        rows, terms = split_terms(piece["text"], NOT_LETTERS)
-        found = pa.table({"row": rows, "term": terms}).group_by(["row", "term"]).aggregate([([], "count_all")])
-        groups = piece.select(["lang", "source"]).take(found["row"])
-        found = groups.append_column("term", found["term"]).append_column("n", found["count_all"])
-        found = found.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n", "count")])
-        yield from found.rename_columns(["lang", "source", "term", "n", "docs"]).cast(pa.schema(
-            [("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])).to_batches()
+        rows, terms = split_terms(piece["text"])
+        terms = terms.dictionary_encode()
+        size = max(len(terms.dictionary), 1)
+        group = _group_numbers(piece)
+        in_text, n = np.unique(rows * size + terms.indices.to_numpy(), return_counts=True)
+        in_group, inverse, docs = np.unique(group[in_text // size] * size + in_text % size, return_inverse=True, return_counts=True)
+        _, first = np.unique(group, return_index=True)
+        groups = piece.select(["lang", "source"]).take(first[in_group // size])
+        yield from pa.table({"lang": groups["lang"], "source": groups["source"], "term": terms.dictionary.take(in_group % size).cast(pa.string()),
+                             "n": np.bincount(inverse, n, len(in_group)).astype(np.int64), "docs": docs}).to_batches()
+
+
+def _group_numbers(piece: pa.Table) -> np.ndarray:
+    """A number from 0 for each row, the same for rows of one language and source."""
+    lang, source = (piece[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
+    return np.unique(lang.indices.to_numpy() * np.int64(len(piece)) + source.indices.to_numpy(), return_inverse=True)[1]
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
-        yield pa.record_batch({"term": split_terms(piece["text"], NOT_LETTERS)[1].unique().cast(pa.string())})
+        yield pa.record_batch({"term": split_terms(piece["text"])[1].unique().cast(pa.string())})
 
 
 def _share(count: str, total: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import saved_table
 from .radix import ranks
-from .terms import NOT_LETTERS_OR_DIGITS, PIECE_BYTES, pieces, split_terms
+from .terms import PIECE_BYTES, pieces, split_terms
 from .words import prepare, text_function
 
 BUCKETS = 10_000
@@ -63,8 +63,8 @@ def _joined(first: np.ndarray, second: np.ndarray, size: np.ndarray) -> np.ndarr
 
 def features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of all words, and rows and buckets of all features of the texts."""
-    rows, words = split_terms(texts, NOT_LETTERS_OR_DIGITS)
-    rows, words = rows.to_numpy(), words.dictionary_encode()
+    rows, words = split_terms(texts, digits=True)
+    words = words.dictionary_encode()
     spelled, code = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy()
     one = np.array([zlib.crc32(w) for w in spelled.to_pylist()], np.uint32)[code]
     size = pc.binary_length(spelled).to_numpy()[code]

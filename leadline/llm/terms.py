@@ -1,7 +1,7 @@
-"""Texts split into terms with Arrow's own string functions.
+"""Texts split into terms, as Arrow strings.
 
-A term is a run of characters outside a given set of ASCII characters, with A-Z in
-lower case.  Work goes through the texts in pieces of about ``PIECE_BYTES``, however
+A term is a run of letters, or of letters and digits, with A-Z in lower case.  All
+characters outside ASCII count as letters.  Work goes through the texts in pieces of about ``PIECE_BYTES``, however
 long or short they are, so memory stays bounded and counts are summed before they
 leave the task.
 """
@@ -9,16 +9,14 @@ leave the task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from .words import slices, text_bytes
+from .words import Words, slices, text_bytes
 
-PIECE_BYTES = 8 << 20
-#: What separates words of letters, and words of letters and digits.
-NOT_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-NOT_LETTERS_OR_DIGITS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTES) -> Iterator[pa.Table]:
@@ -36,11 +34,20 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def split_terms(texts: pa.Array | pa.ChunkedArray, between: str) -> tuple[pa.Array, pa.Array]:
+class _Terms(Words):
+    def __init__(self, texts: pa.Array, digits: bool):
+        super().__init__(texts, fold=True)
+        self.digits = digits
+
+    @cached_property
+    def solid(self) -> np.ndarray:
+        solid = (self.data >= 128) | ((self.data - np.uint8(ord("a"))) < 26)
+        return solid | ((self.data - np.uint8(ord("0"))) < 10) if self.digits else solid
+
+
+def split_terms(texts: pa.Array | pa.ChunkedArray, digits: bool = False) -> tuple[np.ndarray, pa.Array]:
     """Row and spelling of every term of the texts, in order; null counts as empty."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    lists = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), between)
-    terms = pc.list_flatten(lists)
-    solid = pc.not_equal(terms, "")
-    return pc.list_parent_indices(lists).filter(solid), terms.filter(solid)
+    found = _Terms(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, digits)
+    offsets = np.concatenate([[0], np.cumsum(found.ends - found.starts)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(found.data[found.solid])]
+    return found.row_of, pa.Array.from_buffers(pa.large_string(), len(found.starts), buffers)
