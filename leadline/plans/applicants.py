@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from ..operators import applicants as AP
 from ..operators import history as H
 from ..operators import layouts as LY
 from ..sources import files as FS
+from ..sources.publishing import publication
 from ..sources.tables import Tables
 from . import AS_OF
 
@@ -91,26 +91,33 @@ def campaign_manifest(dialer: DataFrame, message: DataFrame) -> DataFrame:
     return d.unionByName(m)
 
 
+def stage_dialer_files(batches: DataFrame, folder: str) -> DataFrame:
+    """Dialer files: UTF-8 with byte-order mark and ``;``, in the applicant layout."""
+    laid = batches.select("file_name", "cod_candidato", *[F.col(src).alias(dst) for dst, src in LY.APPLICANT_LAYOUT])
+    columns = ["cod_candidato", *(dst for dst, _ in LY.APPLICANT_LAYOUT)]
+    return FS.stage_named_files(laid, folder, "file_name", columns, ["cod_candidato"], "utf8_bom_semicolon")
+
+
+def stage_message_files(batches: DataFrame, folder: str) -> DataFrame:
+    """Message files: UTF-8 and ``;``, with phone and first name."""
+    laid = batches.select("file_name", "cod_candidato", "celular", F.col("primeiro_nome").alias("nome"))
+    return FS.stage_named_files(laid, folder, "file_name", ["celular", "nome"], ["cod_candidato"], "utf8_semicolon")
+
+
 def write_campaign_files(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
                          stages=AP.FUNNEL_STAGES, limit: int = CONTACT_LIMIT,
                          k: int = MESSAGE_PARTS) -> DataFrame:
-    """The daily refresh with files: the audience is persisted once for both outputs; dialer files
-    are UTF-8 with byte-order mark and ``;`` in the applicant layout, message files UTF-8 ``;``
-    with phone and first name.  Files are replaced on a re-run.  Returns the manifest."""
+    """The daily refresh: dialer and message files in two folders of ``out_dir``, published together.
+
+    The audience is persisted once for both outputs.  Returns the manifest.
+    """
     aud = build_audience(spark, tables_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dialer = AP.dialer_batches(aud, stages, limit, as_of)
-        layout_cols = [dst for dst, _ in LY.APPLICANT_LAYOUT]
-        laid = dialer.select("file_name", "cod_candidato", *[F.col(src).alias(dst) for dst, src in LY.APPLICANT_LAYOUT])
-        d_files = FS.write_named_files(laid, os.path.join(out_dir, "dialer"), "file_name",
-                                       ["cod_candidato", *layout_cols], ["cod_candidato"],
-                                       "utf8_bom_semicolon")
         message = AP.message_batches(aud, stages, limit, k, as_of)
-        msg = message.select("file_name", "cod_candidato", "celular", F.col("primeiro_nome").alias("nome"))
-        m_files = FS.write_named_files(msg, os.path.join(out_dir, "message"), "file_name",
-                                       ["celular", "nome"], ["cod_candidato"], "utf8_semicolon")
+        with publication(spark, out_dir) as staged:
+            written = stage_dialer_files(dialer, f"{staged}/dialer").unionByName(stage_message_files(message, f"{staged}/message"))
         expected = campaign_manifest(dialer, message).drop("rows")
-        written = d_files.unionByName(m_files)
         out = expected.join(written, "file_name").select("kind", "file_name", "ies", "status", "part", "rows")
         return spark.createDataFrame(out.collect(), out.schema)
     finally:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
@@ -15,7 +16,9 @@ from ..operators import layouts as LY
 from ..operators import leads as L
 from ..operators import purchases as P
 from ..operators import suppression as S
+from ..session import saved_table
 from ..sources import files as FS
+from ..sources.publishing import publication
 from ..sources.tables import TABLE_COLUMNS as _TC
 from ..sources.tables import Tables
 from . import AS_OF
@@ -633,43 +636,59 @@ FROM f
 # ---------------------------------------------------------------------------
 # Runs that write files
 # ---------------------------------------------------------------------------
-def run_clean_leads(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
-                    area: str = CLEAN_AREA, list_type: str = CLEAN_TYPE,
-                    limit: int = CALL_LIMIT, size: int = BATCH_ROWS) -> tuple[DataFrame, DataFrame]:
-    """The script cleaning run: profile the delivered key, clean, write each 500-row part as a
-    Latin-1 ``;`` file in the lapsed dialer layout, and return (key profile, manifest).
+class CleaningRun(NamedTuple):
+    """What a cleaning run leaves: how unique the delivered key was, the kept leads, and the files with their rows."""
+
+    profile: DataFrame
+    leads: DataFrame
+    manifest: DataFrame
 
-    Every suppression source is read as a table; a missing or unreadable source
-    fails the run instead of weakening the suppression.
+
+def run_cleaning(spark: SparkSession, tables_dir: str, out_dir: str, kind: str, label: tuple[str, str], as_of=AS_OF,
+                 **options) -> CleaningRun:
+    """Clean one list and publish its parts in ``out_dir`` as Latin-1 ``;`` files in the dialer's layout.
+
+    ``options`` are those of :func:`clean_list`.  A suppression source that is missing or
+    unreadable fails the run, and ``out_dir`` keeps the files of the run before.
     """
     t = Tables(spark, tables_dir)
-    profile = L.profile_key(t.lead_sheets.filter(F.col("list_type") == "inativa"), "copy", ["list_type"])
-    kept = clean_leads(spark, tables_dir, as_of, area, list_type, limit, size)
+    profile = L.profile_key(t.lead_sheets.filter(F.col("list_type") == kind), "copy", ["list_type"])
+    leads = saved_table(clean_list(t, kind, label, as_of, **options))
     sheet = t.lead_sheets.drop("email", "phone", "list_type", "copy")
-    rows = kept.select("row_id", "email", "phone", "rn", "file_name").join(sheet, "row_id")
-    laid = rows.select("file_name", "rn", *LY.dialer_layout_columns("inativa", as_of))
+    rows = leads.select("row_id", "email", "phone", "rn", "file_name").join(sheet, "row_id")
+    laid = rows.select("file_name", "rn", *LY.dialer_layout_columns(kind, as_of))
     laid = laid.withColumn("DATA_IMPORTA__O", F.date_format("DATA_IMPORTA__O", "dd/MM/yyyy"))
-    manifest = FS.write_named_files(laid, out_dir, "file_name", LY.DIALER_COLUMNS, ["rn"],
-                                    "latin1_semicolon", max_rows=size)
-    return profile, manifest
+    return CleaningRun(profile, leads, FS.write_named_files(laid, out_dir, "file_name", LY.DIALER_COLUMNS, ["rn"]))
+
+
+def run_clean_leads(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
+                    area: str = CLEAN_AREA, list_type: str = CLEAN_TYPE,
+                    limit: int = CALL_LIMIT, size: int = BATCH_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Clean and publish the lapsed leads of one segment; return the key profile and the manifest."""
+    run = run_cleaning(spark, tables_dir, out_dir, "inativa", (area, list_type), as_of, area=area,
+                       list_type=list_type, limit=limit, size=size)
+    return run.profile, run.manifest
+
+
+#: Checks of the flag table in the order in which they thin out the leads, with the value that stays.
+FLAG_CHECKS = {"is_movel": True, "rod_atual": False, "na_blacklist": False, "no_leadscore_olos": False,
+               "no_leadscore_blip": False, "acima_limite": False, "ultima_compra": False,
+               "last_conct_olos": True, "last_conct_blip": True}
 
 
 def run_flag_leads(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF,
                    area: str = FLAG_AREA, list_type: str = FLAG_TYPE,
                    limit: int = CALL_LIMIT) -> DataFrame:
-    """The notebook cleaning run: write the flag table as a Parquet audit output and return the
-    rows remaining after each successive check."""
-    flags = flag_leads(spark, tables_dir, as_of, area, list_type, limit)
-    flags.write.mode("overwrite").parquet(out_dir)
-    audit = spark.read.parquet(out_dir)
-    checks = [("candidates", None), ("is_movel", True), ("rod_atual", False), ("na_blacklist", False),
-              ("no_leadscore_olos", False), ("no_leadscore_blip", False), ("acima_limite", False),
-              ("ultima_compra", False), ("last_conct_olos", True), ("last_conct_blip", True)]
-    alive = F.lit(True)
-    counts = []
-    for name, wanted in checks:
-        if wanted is not None:
-            alive = alive & (F.col(name) == wanted)
+    """Publish the flag table as a Parquet audit in ``out_dir`` and return the rows left after each check.
+
+    The rows are counted while they are written, so the flags are worked out once.
+    """
+    alive, counts = F.lit(True), [F.count(F.lit(1)).alias("candidates")]
+    for name, stays in FLAG_CHECKS.items():
+        alive = alive & (F.col(name) == stays)
         counts.append(F.count_if(alive).alias(name))
-    wide = audit.agg(*counts)
-    return wide.unpivot([], [c for c, _ in checks], "step", "rows_left")
+    seen = Observation("rows left")
+    flags = flag_leads(spark, tables_dir, as_of, area, list_type, limit).observe(seen, *counts)
+    with publication(spark, out_dir) as staged:
+        flags.write.mode("append").parquet(staged)
+    return spark.createDataFrame([(name, seen.get[name]) for name in ("candidates", *FLAG_CHECKS)], "step string, rows_left bigint")

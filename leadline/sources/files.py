@@ -8,10 +8,9 @@ knows), and executors open each file by path.  Every file is parsed on its own
 that cannot be read come back as rows with ``read_error`` set instead of being
 dropped silently.
 
-Reading runs one file per task via ``mapInPandas``; writing named files runs
-one file per group via ``applyInPandas``.  Each file is written under a
-temporary name and renamed into place, so it appears whole or not at all and a
-re-run replaces it.
+Reading runs one file per task via ``mapInPandas``.  Named files are written by Spark's
+own writer and published together, so a run appears whole or not at all and a re-run
+replaces it.
 """
 
 from __future__ import annotations
@@ -24,18 +23,23 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..session import ship_package
+from .publishing import hadoop_path, move, publication
 
 DELIMITED_SUFFIXES = (".csv", ".txt")
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
 SNIFF_DELIMITERS = ";,\t|"
+RENAMES = 16  # at the same time
 
 # Delimited dialects accepted by the dialer and messaging imports: (encoding, separator).
 DIALECTS = {
@@ -296,55 +300,69 @@ def read_mailing_phones(spark: SparkSession, folder: str, phone_column: str = "F
 
 
 # ---------------------------------------------------------------------------
-# Writing named files (runs on executors, one file per group)
+# Writing named files
 # ---------------------------------------------------------------------------
-MANIFEST_SCHEMA = StructType([StructField("file_name", StringType()), StructField("rows", LongType())])
+MANIFEST_SCHEMA = "file_name string, rows bigint"
+UNNAMED = "unnamed.csv"
 
 
-def _write_text_file(folder: str, name: str, frame: pd.DataFrame, columns: Sequence[str],
-                     dialect: str) -> int:
-    encoding, sep = DIALECTS[dialect]
-    buf = io.StringIO(newline="")
-    writer = csv.writer(buf, delimiter=sep, quotechar='"', doublequote=True,
-                        quoting=csv.QUOTE_MINIMAL, lineterminator="\r\n")
-    writer.writerow(list(columns))
-    for row in frame[list(columns)].itertuples(index=False, name=None):
-        writer.writerow(["" if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-                         for v in row])
-    data = buf.getvalue().encode(encoding, errors="strict")
-    target_dir = local_path(folder)
-    tmp = os.path.join(target_dir, f".tmp-{uuid.uuid4().hex}-{name}")
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, os.path.join(target_dir, name))
-    return len(frame)
-
-
-def write_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequence[str],
-                      order_by: Sequence[str], dialect: str = "latin1_semicolon",
-                      max_rows: int = 5_000_000) -> DataFrame:
-    """Write each ``name_col`` group as one delimited file with a header; return a manifest.
-
-    Rows are written in ``order_by`` order.  A group larger than ``max_rows``
-    fails the job instead of overloading one task.  Characters the dialect's
-    encoding cannot hold fail the write rather than being replaced.
+def delimited_line(fields: Sequence[Column], sep: str) -> Column:
+    """One record as text: null is empty, and only fields that need quotes get them."""
+    special = '["\r\n' + sep + "]"
+    texts = [F.coalesce(f.cast("string"), F.lit("")) for f in fields]
+    quoted = [F.when(t.rlike(special), F.concat(F.lit('"'), F.replace(t, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(t)
+              for t in texts]
+    line = F.concat_ws(sep, *quoted)
+    return F.when(line == "", '""').otherwise(line) if len(quoted) == 1 else line
+
+
+def stage_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequence[str], order_by: Sequence[str],
+                      dialect: str = "latin1_semicolon") -> DataFrame:
+    """Write each ``name_col`` group as one delimited file with a header; return ``file_name, rows``.
+
+    ``folder`` must hold no file of these names.  Rows are written in ``order_by`` order by
+    Spark's text writer, which streams them from a sort that spills, so a file may be larger than a
+    task's memory.  Spark names the parts it writes; each is renamed afterwards.  Text that the
+    dialect's encoding cannot hold fails the write.  Rows without a name go to ``UNNAMED``.
     """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}")
-    os.makedirs(local_path(folder), exist_ok=True)
-    ship_package(df.sparkSession)
-    cols, order = list(columns), list(order_by)
-
-    def write(key, frame):
-        name = key[0]
-        if len(frame) > max_rows:
-            raise ValueError(f"{name}: {len(frame)} rows exceed the {max_rows}-row file limit")
-        frame = frame.sort_values(order, kind="mergesort")
-        n = _write_text_file(folder, name, frame, cols, dialect)
-        return pd.DataFrame({"file_name": [name], "rows": [n]})
-
-    needed = list(dict.fromkeys([name_col, *cols, *order]))
-    return df.select(*needed).groupBy(name_col).applyInPandas(write, MANIFEST_SCHEMA)
+    encoding, sep = DIALECTS[dialect]
+    spark = df.sparkSession
+    name = F.coalesce(F.nullif(F.col(name_col), F.lit("")), F.lit(UNNAMED))
+    rows = df.select(name.alias("_file"), *dict.fromkeys([*columns, *order_by])).persist(StorageLevel.MEMORY_AND_DISK)
+    header = ("\ufeff" if encoding == "utf-8-sig" else "") + sep.join(columns) + "\r\n"
+    line = delimited_line([F.col(c) for c in columns], sep)
+    first = F.row_number().over(Window.partitionBy("_file").orderBy(*order_by)) == 1
+    text = F.concat(F.when(first, F.lit(header)).otherwise(F.lit("")), line)
+    if encoding == "latin-1":
+        # The text writer puts out the bytes of a string as they are.
+        text = F.encode(text, "ISO-8859-1").cast("string")
+    parts = f"{folder}/_parts-{uuid.uuid4().hex}"
+    store, place = hadoop_path(spark, parts)
+    try:
+        (rows.select("_file", text.alias("value")).write.partitionBy("_file").option("lineSep", "\r\n")
+         .option("compression", "none").option("maxRecordsPerFile", 0).text(parts))
+        counts = rows.groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows")).collect()
+        named = [status.getPath() for status in store.listStatus(place) if status.isDirectory()]
+
+        def rename(group) -> None:
+            (part,) = [f.getPath() for f in store.listStatus(group) if f.getPath().getName().startswith("part-")]
+            move(spark, part.toString(), f"{folder}/{unquote(group.getName().removeprefix('_file='))}")
+
+        with ThreadPoolExecutor(RENAMES) as pool:
+            list(pool.map(rename, named))
+    finally:
+        store.delete(place, True)
+        rows.unpersist()
+    return spark.createDataFrame(counts, MANIFEST_SCHEMA)
+
+
+def write_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequence[str], order_by: Sequence[str],
+                      dialect: str = "latin1_semicolon") -> DataFrame:
+    """Publish the files of :func:`stage_named_files` as the new content of ``folder``; return their manifest."""
+    with publication(df.sparkSession, folder) as staged:
+        return stage_named_files(df, staged, name_col, columns, order_by, dialect)
 
 
 def write_delimited_parts(df: DataFrame, folder: str, dialect: str = "utf8_semicolon") -> None:
@@ -364,10 +382,11 @@ def write_delimited_parts(df: DataFrame, folder: str, dialect: str = "utf8_semic
         for c in df.columns:
             bad = bad | F.coalesce(F.col(c).cast("string").rlike(r"[^\x00-\xFF]"), F.lit(False))
         df = df.filter(F.when(bad, F.raise_error(F.lit("text outside Latin-1"))).otherwise(F.lit(True)))
-    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", enc)
-     .option("quote", '"').option("escape", '"').option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(folder))
+    with publication(df.sparkSession, folder) as staged:
+        (df.write.mode("append").option("header", True).option("sep", sep).option("encoding", enc)
+         .option("quote", '"').option("escape", '"').option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(staged))
 
 
 def write_audiences(audiences: dict[str, DataFrame], folder: str,
@@ -378,8 +397,9 @@ def write_audiences(audiences: dict[str, DataFrame], folder: str,
     out = tagged[0]
     for df in tagged[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
-    out.write.mode("overwrite").partitionBy(audience_col).parquet(folder)
     spark = out.sparkSession
+    with publication(spark, folder) as staged:
+        out.write.mode("append").partitionBy(audience_col).parquet(staged)
     return spark.read.parquet(folder).groupBy(audience_col).agg(F.count(F.lit(1)).alias("rows"))
 
 
