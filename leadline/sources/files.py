@@ -320,38 +320,47 @@ def stage_named_files(df: DataFrame, folder: str, name_col: str, columns: Sequen
                       dialect: str = "latin1_semicolon") -> DataFrame:
     """Write each ``name_col`` group as one delimited file with a header; return ``file_name, rows``.
 
-    ``folder`` must hold no file of these names.  Rows are written in ``order_by`` order by
-    Spark's text writer, which streams them from a sort that spills, so a file may be larger than a
-    task's memory.  Spark names the parts it writes; each is renamed afterwards.  Text that the
-    dialect's encoding cannot hold fails the write.  Rows without a name go to ``UNNAMED``.
+    Text that the dialect's encoding cannot hold fails the write.  Rows without a name go to
+    ``UNNAMED``.  See :func:`stage_records` for how files are written.
     """
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}")
     encoding, sep = DIALECTS[dialect]
-    spark = df.sparkSession
-    name = F.coalesce(F.nullif(F.col(name_col), F.lit("")), F.lit(UNNAMED))
-    rows = df.select(name.alias("_file"), *dict.fromkeys([*columns, *order_by])).persist(StorageLevel.MEMORY_AND_DISK)
-    header = ("\ufeff" if encoding == "utf-8-sig" else "") + sep.join(columns) + "\r\n"
+    header = F.lit(("\ufeff" if encoding == "utf-8-sig" else "") + sep.join(columns))
     line = delimited_line([F.col(c) for c in columns], sep)
-    first = F.row_number().over(Window.partitionBy("_file").orderBy(*order_by)) == 1
-    text = F.concat(F.when(first, F.lit(header)).otherwise(F.lit("")), line)
     if encoding == "latin-1":
-        # The text writer puts out the bytes of a string as they are.
-        text = F.encode(text, "ISO-8859-1").cast("string")
+        header, line = (F.encode(text, "ISO-8859-1").cast("string") for text in (header, line))
+    return stage_records(df, folder, F.col(name_col), header, line, order_by)
+
+
+def stage_records(df: DataFrame, folder: str, name: Column, header: Column, record: Column, order_by: Sequence[str]) -> DataFrame:
+    """Write the records of each ``name`` to one file below its header; return ``file_name, rows``.
+
+    ``folder`` must hold no file of these names.  Records are written byte for byte and in
+    ``order_by`` order by Spark's text writer, which streams them from a sort that spills, so a file
+    may be larger than a task's memory.  Spark names the parts it writes; each is renamed afterwards.
+    """
+    spark = df.sparkSession
+    named = F.coalesce(F.nullif(name, F.lit("")), F.lit(UNNAMED))
+    order = {f"_by{i}": F.col(c) for i, c in enumerate(order_by)}
+    rows = df.select(named.alias("_file"), header.alias("_header"), record.alias("_record"),
+                     *(c.alias(k) for k, c in order.items())).persist(StorageLevel.MEMORY_AND_DISK)
+    first = F.row_number().over(Window.partitionBy("_file").orderBy(*order)) == 1
+    text = F.when(first, F.concat("_header", F.lit("\r\n"), "_record")).otherwise(F.col("_record"))
     parts = f"{folder}/_parts-{uuid.uuid4().hex}"
     store, place = hadoop_path(spark, parts)
     try:
         (rows.select("_file", text.alias("value")).write.partitionBy("_file").option("lineSep", "\r\n")
          .option("compression", "none").option("maxRecordsPerFile", 0).text(parts))
         counts = rows.groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows")).collect()
-        named = [status.getPath() for status in store.listStatus(place) if status.isDirectory()]
+        groups = [status.getPath() for status in store.listStatus(place) if status.isDirectory()]
 
         def rename(group) -> None:
             (part,) = [f.getPath() for f in store.listStatus(group) if f.getPath().getName().startswith("part-")]
             move(spark, part.toString(), f"{folder}/{unquote(group.getName().removeprefix('_file='))}")
 
         with ThreadPoolExecutor(RENAMES) as pool:
-            list(pool.map(rename, named))
+            list(pool.map(rename, groups))
     finally:
         store.delete(place, True)
         rows.unpersist()
