@@ -60,10 +60,6 @@ def purchase_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.purchase_integrity_check(t.purchases, t.purchase_items, t.product_catalog, t.buyers)
 
 
-_LOCAL_DATE = "CAST(timezone('America/Sao_Paulo', timezone('UTC', {ts})) AS DATE)"
-_BUSINESS_DATE = (f"CASE WHEN p.codVendedor IS NULL OR p.codVendedor = '8000' "
-                  f"THEN {_LOCAL_DATE.format(ts='p.datahora')} ELSE CAST(p.datahora AS DATE) END")
-
 ALLOCATE_ORDER_TOTAL_SQL = """
 SELECT i.compraitemid, i.compraid,
        CAST(i.valor AS DOUBLE) * CAST(p.valortotal AS DOUBLE)
@@ -71,54 +67,6 @@ SELECT i.compraitemid, i.compraid,
 FROM purchase_items i JOIN purchases p ON i.compraid = p.compraid
 """
 
-SALES_CHANNEL_MAPPING_SQL = f"""
-SELECT p.compraid,
-  CASE WHEN p.codVendedor IS NULL THEN 'eCommerce' WHEN left(p.codVendedor, 1) = '8' THEN 'Representantes'
-       WHEN p.codVendedor IN ('9186', '9323', '9326', '9325') THEN 'Receptivo'
-       WHEN left(p.codVendedor, 1) = 'R' THEN 'Renovacao' ELSE 'Call Center' END AS channel_report,
-  CASE WHEN p.codVendedor IS NULL THEN 'eCommerce' WHEN left(p.codVendedor, 1) = '8' THEN 'Representantes'
-       WHEN left(p.codVendedor, 2) IN ('90', '93') THEN 'Receptivo'
-       WHEN left(p.codVendedor, 1) = 'R' THEN 'Renovacao' ELSE 'Call Center' END AS channel_cleaner,
-  {_LOCAL_DATE.format(ts='p.datahora')} AS local_date,
-  {_BUSINESS_DATE} AS business_date
-FROM purchases p
-"""
-
-PRODUCT_AREA_MAPPING_SQL = """
-SELECT produtoid,
-  CASE WHEN regexp_matches(program_area, 'mental', 'i') THEN 'Psicologia'
-       WHEN program_area IS NOT NULL THEN program_area
-       WHEN nomeresumido IN ('PROURGEM', 'PROENDÓCRINO', 'PRO-UROLOGIA', 'PROTERAPÊUTICA') THEN 'Medicina'
-       WHEN nomeresumido IN ('PROEMED', 'PRORN', 'PRONEUROPED') THEN 'Pediatria'
-       WHEN nomeresumido IN ('PROPSIQ', 'PROPSICOMED') THEN 'Psiquiatria'
-       WHEN nomeresumido = 'PROMEVET' THEN 'Veterinária'
-       WHEN nomeresumido = 'PRONUTRI' THEN 'Nutrição'
-       WHEN regexp_matches(nomeresumido, 'PROENF', 'i') THEN 'Enfermagem'
-       WHEN regexp_matches(nomeresumido, 'PROFISIO', 'i') THEN 'Fisioterapia'
-       WHEN nomeresumido IN ('PRONEUROPSI', 'PROPSICO', 'PROCOGNITIVA') THEN 'Psicologia'
-       ELSE 'Outras Áreas' END AS area_report,
-  CASE WHEN program_area IS NOT NULL THEN program_area
-       WHEN nomeresumido IN ('PROURGEM', 'PROENDÓCRINO', 'PRO-UROLOGIA', 'PROTERAPÊUTICA') THEN 'Medicina'
-       WHEN nomeresumido = 'PROMEVET' THEN 'Veterinária'
-       WHEN nomeresumido = 'PROENF-URG' THEN 'Enfermagem'
-       WHEN nomeresumido IN ('PROFISIO/NEURO', 'PROFISIO/TRAUMA') THEN 'Fisioterapia'
-       END AS area_cleaner
-FROM product_catalog
-"""
-
-_CANONICAL = """CASE {n}
-    WHEN 'PROENDÓCRINO' THEN 'PROENDOCRINO' WHEN 'PROENF-URG' THEN 'PROENF/URG'
-    WHEN 'PROFISIO/NEURO' THEN 'PROFISIO/NEF' WHEN 'PROFISIO/TRAUMA' THEN 'PROFISIO/TO'
-    WHEN 'PROMEVET' THEN 'PROMEVET/PA' WHEN 'PROTERAPÊUTICA' THEN 'PROTERAPEUTICA'
-    WHEN 'PROURGEM' THEN 'PROURGEN' WHEN 'PRO-UROLOGIA' THEN 'PROUROLOGIA' ELSE {n} END"""
-
-CANONICAL_PROGRAM_MAPPING_SQL = f"""
-SELECT produtoid, {_CANONICAL.format(n='nomeresumido')} AS canonical_program,
-       CASE WHEN tipoproduto = 'C' THEN 'ARTMED360' ELSE 'SECAD' END AS business_unit
-FROM product_catalog
-"""
-
-
 PURCHASE_INTEGRITY_CHECK_SQL = """
 SELECT
   (SELECT count(*) FROM purchases) AS orders,

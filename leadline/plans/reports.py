@@ -63,69 +63,6 @@ def campaign_monthly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.campaign_monthly_reach(Tables(spark, tables_dir).dialer_calls)
 
 
-_AREA = """CASE
-  WHEN regexp_matches(tablename, 'mental|psicologia', 'i') THEN 'Psicologia'
-  WHEN regexp_matches(tablename, 'multi', 'i') THEN 'Multi'
-  WHEN regexp_matches(tablename, 'fisio', 'i') THEN 'Fisioterapia'
-  WHEN regexp_matches(tablename, 'enf', 'i') THEN 'Enfermagem'
-  WHEN regexp_matches(tablename, 'medic', 'i') THEN 'Medicina'
-  WHEN regexp_matches(tablename, 'nutri', 'i') THEN 'Nutrição'
-  WHEN regexp_matches(tablename, 'vet', 'i') THEN 'Veterinária'
-  WHEN regexp_matches(tablename, 'ped', 'i') THEN 'Pediatria'
-  WHEN regexp_matches(tablename, 'psiquia', 'i') THEN 'Psiquiatria'
-  ELSE 'Outras Áreas' END"""
-_TYPE = """CASE
-  WHEN campaign = '1690' THEN 'Chamada_manual' WHEN campaign = '1553' THEN 'receptivoWay'
-  WHEN regexp_matches(tablename, 'legado', 'i') THEN 'legado'
-  WHEN regexp_matches(tablename, 'evento', 'i') THEN 'evento'
-  WHEN regexp_matches(tablename, 'cancel', 'i') THEN 'cancelados'
-  WHEN regexp_matches(tablename, 'inativ', 'i') THEN 'inativa'
-  WHEN regexp_matches(tablename, 'ativ', 'i') THEN 'ativa'
-  WHEN regexp_matches(tablename, 'material', 'i') THEN 'Material Rico'
-  WHEN regexp_matches(tablename, 'leads', 'i') THEN 'Base Leads'
-  WHEN regexp_matches(tablename, 'carri', 'i') THEN 'Carrinho' END"""
-_WEEKDAY = ("(['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'])"
-            "[isodow({d})]")
-
-
-def _rate(a: str, t: str) -> str:
-    q = f"(CAST({a} AS HUGEINT) * 10000)"
-    n = f"({q} // {t})"
-    r = f"({q} - {n} * {t})"
-    return (f"CASE WHEN {t} = 0 THEN NULL ELSE CAST(CASE WHEN 2 * {r} > {t} THEN {n} + 1 "
-            f"WHEN 2 * {r} = {t} THEN {n} + {n} % 2 ELSE {n} END AS DOUBLE) / 100 END")
-
-
-DIALER_HOURLY_SUMMARY_SQL = f"""
-WITH c AS (
-  SELECT {_AREA} AS area, {_TYPE} AS base_type, campaign_id, tablename, disposition_nivel_1,
-         CAST(start_agent_date AS DATE) AS data, CAST(hour(start_agent_date) AS INTEGER) AS hour,
-         wrap_seconds
-  FROM dialer_calls
-  WHERE campaign_id IN (1025, 1553, 1605, 1690, 1299)
-    AND start_agent_date >= TIMESTAMP '2026-05-01 00:00:00')
-SELECT area, base_type, campaign_id, tablename, disposition_nivel_1, data, hour,
-       {_WEEKDAY.format(d='data')} || '_W' || CAST((day(data) - 1) // 7 + 1 AS VARCHAR) AS day_week,
-       count(*) AS tentativas, count(*) FILTER (WHERE wrap_seconds > 0) AS atendidas
-FROM c GROUP BY area, base_type, campaign_id, tablename, disposition_nivel_1, data, hour
-"""
-
-DIALER_ANSWER_RATE_SQL = f"""
-WITH s AS ({DIALER_HOURLY_SUMMARY_SQL}),
-a AS (SELECT area, base_type, CAST(sum(tentativas) AS BIGINT) AS tentativas,
-             CAST(sum(atendidas) AS BIGINT) AS atendidas
-      FROM s WHERE area IS NOT NULL AND base_type IS NOT NULL GROUP BY area, base_type)
-SELECT *, {_rate('atendidas', 'tentativas')} AS tx FROM a
-"""
-
-DIALER_OUTCOME_SHARE_SQL = f"""
-WITH s AS ({DIALER_HOURLY_SUMMARY_SQL}),
-a AS (SELECT disposition_nivel_1, CAST(sum(atendidas) AS BIGINT) AS quantidade FROM s
-      WHERE data = DATE '2026-05-13' AND disposition_nivel_1 IS NOT NULL GROUP BY 1),
-b AS (SELECT *, CAST(sum(quantidade) OVER () AS BIGINT) AS total FROM a)
-SELECT *, {_rate('quantidade', 'total')} AS representativada FROM b
-"""
-
 MONTHLY_OUTCOME_REPORT_SQL = """
 WITH a AS (SELECT disposition_nivel_1, strftime(start_agent_date, '%m/%Y') AS data, count(*) AS quantidade
            FROM dialer_calls
@@ -136,18 +73,6 @@ WITH a AS (SELECT disposition_nivel_1, strftime(start_agent_date, '%m/%Y') AS da
 SELECT *, CAST(sum(quantidade) OVER (PARTITION BY data) AS BIGINT) AS total_mes FROM a
 """
 
-ANSWER_RATE_BY_WEEKDAY_HOUR_SQL = f"""
-WITH s AS ({DIALER_HOURLY_SUMMARY_SQL}),
-a AS (SELECT {_WEEKDAY.format(d='data')} AS weekday, hour, CAST(sum(tentativas) AS BIGINT) AS tentativas,
-             CAST(sum(atendidas) AS BIGINT) AS atendidas FROM s GROUP BY 1, 2)
-SELECT *, {_rate('atendidas', 'tentativas')} AS tx FROM a
-"""
-
-LIST_CLASSIFICATION_SQL = f"""
-SELECT campaign, tablename, count(*) AS call_count, {_AREA} AS area, {_TYPE} AS base_type
-FROM dialer_calls GROUP BY campaign, tablename
-"""
-
 HEAVY_HITTER_PHONES_SQL = """
 WITH p AS (SELECT phone_number, count(DISTINCT call_id) AS calls FROM dialer_calls GROUP BY 1)
 SELECT * FROM (
