@@ -91,11 +91,6 @@ def is_answered(wrap_seconds: ColumnOrName) -> Column:
     return F.when(_col(wrap_seconds) > 0, F.lit(1)).otherwise(F.lit(0))
 
 
-def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole days from ``start`` to ``end``."""
-    return F.datediff(_col(end), _col(start))
-
-
 def days_since(c: ColumnOrName, as_of, formats: tuple[str, ...] = ("dd/MM/yyyy", "yyyy-MM-dd")) -> Column:
     """Whole days from a date text (first format that parses) to ``as_of``; 0 when nothing parses."""
     parsed = F.coalesce(*[F.try_to_timestamp(_col(c), F.lit(f)) for f in formats])

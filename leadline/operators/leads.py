@@ -57,6 +57,16 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*[n for n in names if n in df.columns])
 
 
+def conform(df: DataFrame, mapping: dict[str, str], drop: Sequence[str] = (), only_mapped: bool = False) -> DataFrame:
+    """A delivered list under the column names that the cleaning steps use.
+
+    Headers are trimmed and lower-cased first, so ``mapping`` and ``drop`` name them that way.
+    Rows without any value go.  ``only_mapped`` leaves out the columns that ``mapping`` doesn't name.
+    """
+    held = drop_empty_rows(drop_columns(normalize_headers(df), drop))
+    return select_mapped(held, mapping) if only_mapped else rename_columns(held, mapping)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   values: Sequence[str]) -> DataFrame:
     """The first row per key under ``order`` (ascending struct order, unique per key).
@@ -150,11 +160,6 @@ def filter_segment(df: DataFrame, area=None, list_type=None, program=None,
     return out
 
 
-def filter_pattern(df: DataFrame, column: str, regex: str) -> DataFrame:
-    """Case-insensitive unanchored regex filter; nulls fail."""
-    return df.filter(F.coalesce(R.matches(column, regex), F.lit(False)))
-
-
 def cart_program_area(cart: DataFrame) -> DataFrame:
     """Professional area of each cart lead from its accent-folded program."""
     return cart.select("row_id", R.cart_program_area(fold_accents("programa")).alias("area"))

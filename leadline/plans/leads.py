@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules as R
-from ..functions.text import digits_only, fold_accents, is_mobile, last_chars
+from ..functions.text import fold_accents, is_mobile
 from ..operators import batching as B
 from ..operators import history as H
 from ..operators import layouts as LY
@@ -407,11 +407,6 @@ def cart_program_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.cart_program_area(cart)
 
 
-def lead_phone_key(column: str):
-    """Last 11 digits of a phone text, the key that links people across sources."""
-    return last_chars(digits_only(column), 11)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the lead jobs, over the same tables.
 # ---------------------------------------------------------------------------
