@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from corpus_pipeline import one_of_each
 from leadline.llm import archives, language
 from leadline.llm.html_text import Page, main_text
-from leadline.llm.licenses import license_statements
+from leadline.llm.licenses import _strongest, license_statements
 from leadline.llm.mixing import mix_sources, repeat_documents, word_count
 from leadline.llm.near_vectors import near_vectors
 from leadline.llm.ngram_join import link_sets, near_duplicates
-from leadline.llm.pieces import decoder, encoder, read_model
+from leadline.llm.pieces import ChunkTable, decoder, encoder, read_model
 from leadline.llm.quality import MEASURES, quality, shouting
 from leadline.llm.toxicity import fit, toxicity
 from leadline.llm.words import Words, prepare
@@ -297,6 +298,66 @@ def test_layout_names_do_not_remove_the_article(name):
         assert Page(page).text(None) == "Title\nThe story is told here.", tag
 
 
+STORY = "<p>" + "Body of the story. " * 9 + "</p>"
+TOLD = ("Body of the story. " * 9).strip()
+COLUMN = "<div class=col><h3>About</h3><p>A small paper from the north.</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class=text style='overflow:hidden' aria-hidden='false' data-role='menu'><h1>T</h1>{}</div>",
+    "<svg/><div class=text><h1>T</h1>{}</div><svg><text>Logo</text></svg>",
+    "<form id=page-form><div class=text><h1>T</h1>{}</div><form><p>Join us</p></form></form>",
+    "<div class=wrap><div class=text><h1>T</h1>{}</div>" + COLUMN + "</div>",
+    "<div class=wrap><h1>T</h1><div class=text>{}</div>" + COLUMN + "</div>",
+    "<div class=wrap><div class=title><h1>T</h1></div><div class=text>{}</div>" + COLUMN + "</div>",
+    "<table><tr><td class=text><h1>T</h1>{}<td class=col><p>A small paper from the north.</table>",
+    "<div hidden><p>Not shown.</p></div><div class=text><h1>T</h1>{}</div>",
+])
+def test_page_kinds(page):
+    assert Page(f"<body>{page.format(STORY)}</body>").text(None) == f"T\n{TOLD}"
+
+
+def test_text_around_the_container_keeps_its_parts():
+    page = f"<div class=post><h1>T</h1><div class=lead><p>Lead</p></div><div class=entry>{STORY}</div><blockquote><p>Quote</p></blockquote></div>{COLUMN}"
+    assert Page(page).text(None) == f"T\nLead\n{TOLD}\nQuote"
+
+
+def test_other_pages_of_the_host_find_a_short_article(spark):
+    long = f"<body><div class=wrap><div class='text n{{}}'><h1>T</h1>{STORY}</div></div></body>"
+    short = f"<body><div class=wrap><div class='text n7'><h1>T</h1><p>Short.</p></div><div class=col>{STORY}</div></div></body>"
+    rows = [(k, "http://a.example/", long.format(k)) for k in range(3)] + [(3, "http://a.example/3", short), (4, "http://b.example/", short)]
+    found = by_id(main_text(spark.createDataFrame(rows, "id: long, url: string, html: string"), "url", "html"), "id")
+    assert [found[k].main_text for k in range(4)] == [f"T\n{TOLD}"] * 3 + ["T\nShort."]
+    assert found[4].main_text == f"T\nShort.\n{TOLD}"  # no other page tells which of the two is the article
+
+
+def test_deeply_nested_page_needs_little_memory():
+    tracemalloc.start()
+    text = Page("<div>" * 8000 + "x").text(None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "x" and peak < 10_000_000
+
+
+def test_chunks_with_equal_polynomial_hashes_are_told_apart():
+    # The Thue-Morse word and its complement have the same polynomial hash modulo 2**64 for every odd base.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), f"{word} x {word}"]
+    proto = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    table = ChunkTable(proto)
+    assert table.encode(pa.array(texts)).to_pylist() == table.model.encode(texts)
+
+
+def test_overlapping_license_finds():
+    # Made-up finds: first word, last word, share, template, matched shingles.
+    finds = [(k * 3, k * 3 + 4, 1.0, 0, 3 + k % 5) for k in range(300)]
+    kept = []
+    for f in sorted(finds, key=lambda f: (-f[4], -f[2], f)):
+        if all(f[1] < k[0] or f[0] > k[1] for k in kept):
+            kept.append(f)
+    assert _strongest(finds) == sorted(kept)
+
+
 def test_archives_round_trip(spark):
     rows = [(k, f"http://x.example/{k}\né", None if k == 3 else "page " + "é" * (k % 4) * 1000) for k in range(20)]
     pages = spark.createDataFrame(rows, "id: long, url: string, html: string")
