@@ -16,6 +16,8 @@ that name.
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -129,11 +131,12 @@ class Templates:
 
 def _strongest(finds: list[tuple]) -> list[tuple]:
     """Finds without those that overlap a find with more matched shingles, in order of place."""
-    kept: list[tuple] = []
+    kept: list[tuple] = []  # in order of place; they never overlap, so only the neighbours of a new one can
     for find in sorted(set(finds), key=lambda f: (-f[4], -f[2], f)):
-        if all(find[1] < k[0] or find[0] > k[1] for k in kept):
-            kept.append(find)
-    return sorted(kept)
+        at = bisect(kept, find)
+        if (at == 0 or kept[at - 1][1] < find[0]) and (at == len(kept) or find[1] < kept[at][0]):
+            kept.insert(at, find)
+    return kept
 
 
 def license_statements(docs: DataFrame, text: str = "text", out: str = "licenses",
