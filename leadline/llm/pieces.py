@@ -14,6 +14,7 @@ empty text.  Other columns are left alone: both functions work on single columns
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from .words import Words, text_function
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 TABLE_CHUNKS = 150_000
+HASHED_BYTES = 64
 SLICE_BYTES = 1 << 19
 PROBE = "a  b\tc\nD \N{LATIN SMALL LIGATURE FI} e\N{COMBINING ACUTE ACCENT} "
 
@@ -67,8 +69,11 @@ class ChunkTable:
         inner[1:] &= data[:-1] != 32
         cuts = np.flatnonzero(head[:-1] | inner)
         starts, ends = cuts + inner[cuts], np.append(cuts[1:], len(data))
-        _, first, chunk = np.unique(w.span_hashes(starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
+        raw, keys = data.tobytes(), w.span_hashes(starts, ends)
+        # Long repetitive chunks can share a hash by their structure, so these get a cryptographic digest.
+        for k in np.flatnonzero(ends - starts > HASHED_BYTES).tolist():
+            keys[k] = int.from_bytes(blake2b(raw[starts[k]:ends[k]], digest_size=8).digest())
+        _, first, chunk = np.unique(keys, return_index=True, return_inverse=True)
         known = self.look_up([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
         sizes = np.fromiter(map(len, known), np.int64, len(known))
         begins, counts = np.cumsum(sizes) - sizes, sizes[chunk]
