@@ -1,9 +1,11 @@
 """Structured Streaming versions of the contact-history jobs.
 
-Each job takes a streaming DataFrame (calls or tickets as they arrive), keeps
-its own state in the checkpoint folder, and maintains a result table through
-``foreachBatch`` upserts into a :class:`VersionedTable`.  Restarting with the
-same checkpoint resumes after the last committed micro-batch.
+Each job takes a streaming DataFrame (calls or tickets as they arrive) and appends
+narrow rows to a table folder through Spark's own file sink, which enters each
+micro-batch exactly once.  Nothing is rewritten when new rows arrive; the current result
+is merged when the table is read.  Restarting with the same checkpoint resumes after the
+last committed micro-batch.  Rows that arrive again change no result.  A table folder belongs
+to one checkpoint: a new checkpoint needs a new folder.
 """
 
 from __future__ import annotations
@@ -22,32 +24,34 @@ from ..functions import rules as R
 from ..functions.dates import months_back, ts_literal
 from ..operators import history as H
 from ..session import ship_package
-from .store import VersionedTable
 
 BLOCK_SCHEMA = StructType([
     StructField("phone_number", StringType()), StructField("fail_count", LongType()),
     StructField("refused", BooleanType()), StructField("last_call_at", TimestampNTZType()),
 ])
-_BLOCK_STATE_OUT = StructType(BLOCK_SCHEMA.fields + [StructField("blocked", BooleanType())])
-_TOP_STATE = StructType([StructField("top", StringType())])
-
-HOURLY_SCHEMA = StructType([
-    StructField("campaign_id", IntegerType()), StructField("window_start", TimestampNTZType()),
-    StructField("attempts", LongType()), StructField("answered", LongType()),
+# Each change of a phone's newest calls gives a row; the one with the highest version is current.
+_BLOCK_CHANGES = StructType(BLOCK_SCHEMA.fields + [StructField("blocked", BooleanType()), StructField("version", LongType())])
+_TOP_STATE = StructType([StructField("top", StringType()), StructField("version", LongType())])
+
+_ATTEMPTS = StructType([
+    StructField("call_id", LongType()), StructField("campaign_id", IntegerType()),
+    StructField("window_start", TimestampNTZType()), StructField("answered", BooleanType()),
+    StructField("loaded_at", TimestampNTZType()),
 ])
 
-CHAT_STATUS_SCHEMA = StructType([
-    StructField("contact_id", StringType()), StructField("contact_id_trimmed", StringType()),
-    StructField("data_blip", StringType()), StructField("tags", StringType()),
-    StructField("retorno_em_dias", IntegerType()), StructField("status_retorno", StringType()),
+_TICKETS = StructType([
+    StructField("contact_id", StringType()), StructField("attendance_started_at", TimestampNTZType()),
+    StructField("ticket_id", LongType()), StructField("tags", StringType()),
 ])
 
 
-def _run(query_writer, checkpoint: str):
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def _append(rows: DataFrame, schema: StructType, table: str, checkpoint: str) -> None:
+    """Append all rows that are available now to the table folder."""
+    query = (rows.select(*schema.fieldNames()).writeStream.format("parquet").outputMode("append")
+             .option("path", table).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 # ---------------------------------------------------------------------------
@@ -57,7 +61,7 @@ def _top_calls_update(key, frames, state):
     import re
     fail = re.compile(R.CALL_FAILURE, re.IGNORECASE)
     refusal = re.compile(R.CALL_REFUSAL, re.IGNORECASE)
-    top = json.loads(state.get[0]) if state.exists else []
+    top, version = (json.loads(state.get[0]), state.get[1] + 1) if state.exists else ([], 0)
     seen = {c[1] for c in top}
     for frame in frames:
         for start, call_id, label in zip(frame["start_agent_date"], frame["call_id"],
@@ -70,13 +74,13 @@ def _top_calls_update(key, frames, state):
             top.append([pd.Timestamp(start).isoformat(), call_id, label])
     top.sort(key=lambda c: (c[0], c[1]), reverse=True)
     top = top[:H.BLOCK_DEPTH]
-    state.update((json.dumps(top),))
+    state.update((json.dumps(top), version))
     fails = sum(1 for c in top if c[2] is not None and fail.search(c[2]))
     refused = any(c[2] is not None and refusal.search(c[2]) for c in top)
     yield pd.DataFrame({
         "phone_number": [key[0]], "fail_count": [fails], "refused": [refused],
         "last_call_at": [pd.Timestamp(top[0][0])],
-        "blocked": [refused or fails >= H.BLOCK_FAILURES]})
+        "blocked": [refused or fails >= H.BLOCK_FAILURES], "version": [version]})
 
 
 def dialer_block_list_stream(spark: SparkSession, calls: DataFrame, target_root: str,
@@ -90,51 +94,36 @@ def dialer_block_list_stream(spark: SparkSession, calls: DataFrame, target_root:
     recent = H.recent_calls(calls, as_of).select(
         "phone_number", "call_id", "start_agent_date", "disposition_nivel_1")
     updates = recent.groupBy("phone_number").applyInPandasWithState(
-        _top_calls_update, _BLOCK_STATE_OUT, _TOP_STATE, "append", GroupStateTimeout.NoTimeout)
-    table = VersionedTable(target_root, BLOCK_SCHEMA)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch.sparkSession, batch, ["phone_number"], epoch, keep=F.col("blocked"))
-
-    _run(updates.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return table.read(spark)
+        _top_calls_update, _BLOCK_CHANGES, _TOP_STATE, "append", GroupStateTimeout.NoTimeout)
+    _append(updates, _BLOCK_CHANGES, target_root, checkpoint)
+    changes = spark.read.schema(_BLOCK_CHANGES).parquet(target_root)
+    current = changes.groupBy("phone_number").agg(
+        F.max(F.struct("version", "blocked", "fail_count", "refused", "last_call_at")).alias("_now"))
+    return current.filter("_now.blocked").select(
+        "phone_number", *[F.col(f"_now.{c}").alias(c) for c in BLOCK_SCHEMA.fieldNames()[1:]])
 
 
 # ---------------------------------------------------------------------------
-# Hourly attempts: per-batch partial counts added into the table.
+# Hourly attempts: calls by the hour they belong to, counted when read.
 # ---------------------------------------------------------------------------
 def hourly_attempts_stream(spark: SparkSession, calls: DataFrame, target_root: str,
-                           checkpoint: str, lateness: str = "2 hours",
-                           dedup_horizon: str = "1 day") -> DataFrame:
+                           checkpoint: str, lateness: str = "2 hours") -> DataFrame:
     """Hourly attempts and answers per campaign; a call counts only when it was loaded no
-    later than ``lateness`` after its hour ended.  Counts are additive, so each
-    micro-batch adds its partial counts to the table.  Replayed calls are dropped
-    by a watermark-bounded de-duplication on ``call_id``.
+    later than ``lateness`` after its hour ended, however late it arrives in the stream.
     """
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps the clock value.
-    deduped = (calls.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
-               .withWatermark("_loaded", dedup_horizon)
-               .dropDuplicatesWithinWatermark(["call_id"]))
-    table = VersionedTable(target_root, HOURLY_SCHEMA)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        window = F.window("start_agent_date", "1 hour")
-        counted = (batch.withColumn("_w", window)
-                   .filter(F.col("loaded_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}"))
-                   .groupBy("campaign_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"))
-                   .agg(F.count(F.lit(1)).alias("attempts"),
-                        F.count_if(F.col("wrap_seconds") > 0).alias("answered")))
-        prev = table.read(batch.sparkSession, before=epoch)
-        merged = (prev.unionByName(counted).groupBy("campaign_id", "window_start")
-                  .agg(F.sum("attempts").cast("bigint").alias("attempts"),
-                       F.sum("answered").cast("bigint").alias("answered")))
-        seen = batch.agg(F.max("loaded_at")).first()[0]
-        table.write(merged, epoch)
-        if seen is not None:
-            table.advance_progress(seen)
-
-    _run(deduped.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return table.read(spark)
+    _append(calls.select("call_id", "campaign_id", F.date_trunc("hour", "start_agent_date").cast("timestamp_ntz").alias("window_start"),
+                         (F.coalesce("wrap_seconds", F.lit(0)) > 0).alias("answered"), "loaded_at"),
+            _ATTEMPTS, target_root, checkpoint)
+    return hourly_attempts(spark, target_root, lateness)
+
+
+def hourly_attempts(spark: SparkSession, target_root: str, lateness: str = "2 hours") -> DataFrame:
+    """Counts of every hour with a call in time.  A call that was delivered twice counts once."""
+    in_time = F.col("loaded_at") <= F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    calls = spark.read.schema(_ATTEMPTS).parquet(target_root).filter(in_time & F.col("window_start").isNotNull())
+    once = calls.groupBy("campaign_id", "window_start", "call_id").agg(F.max("answered").alias("answered"))
+    return once.groupBy("campaign_id", "window_start").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("answered").alias("answered"))
 
 
 def final_hourly_windows(spark: SparkSession, target_root: str, lateness_hours: int = 2) -> DataFrame:
@@ -143,36 +132,22 @@ def final_hourly_windows(spark: SparkSession, target_root: str, lateness_hours:
     Calls arrive in load order, so once a load later than ``window end +
     lateness`` has been seen, every call that still counts for the window is in.
     """
-    table = VersionedTable(target_root, HOURLY_SCHEMA)
-    progress = table.progress()
-    rows = table.read(spark)
-    if progress is None:
-        return rows.limit(0)
-    bound = F.lit(progress).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-    return rows.filter(F.col("window_start") < bound)
+    seen = spark.read.schema(_ATTEMPTS).parquet(target_root).agg(F.max("loaded_at").alias("_seen"))
+    closed = F.col("window_start") < F.col("_seen") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+    windows = hourly_attempts(spark, target_root, f"{lateness_hours} hours")
+    return windows.join(F.broadcast(seen), closed).drop("_seen")
 
 
 # ---------------------------------------------------------------------------
-# Last chat status: newest qualifying ticket per contact, upserted by contact.
+# Last chat status: newest qualifying ticket per contact.
 # ---------------------------------------------------------------------------
 def last_chat_status_stream(spark: SparkSession, tickets: DataFrame, target_root: str,
                             checkpoint: str, as_of, literal_rules: bool = True) -> DataFrame:
     """Maintain the newest conversation status per contact; repeated tickets change nothing."""
     since = ts_literal(months_back(as_of, H.HISTORY_MONTHS))
     recent = tickets.filter(R.matches("account_id", "secad") & (F.col("attendance_started_at") >= since))
-    newest = recent.groupBy("contact_id").agg(
+    _append(recent, _TICKETS, target_root, checkpoint)
+    newest = spark.read.schema(_TICKETS).parquet(target_root).groupBy("contact_id").agg(
         F.max(F.struct("attendance_started_at", "ticket_id", "tags")).alias("_b"))
-    table = VersionedTable(target_root, CHAT_STATUS_SCHEMA)
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        latest = batch.select("contact_id", F.col("_b.attendance_started_at").alias("attendance_started_at"),
-                              F.col("_b.tags").alias("tags"))
-        rows = H.chat_status_columns(latest, literal_rules).withColumn(
-            "data_blip", F.col("data_blip").cast("string"))
-        table.upsert(batch.sparkSession, rows, ["contact_id"], epoch)
-
-    _run(newest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    out = table.read(spark)
-    return out.withColumn("data_blip", F.col("data_blip").cast("date"))
-
-
+    latest = newest.select("contact_id", "_b.attendance_started_at", "_b.tags")
+    return H.chat_status_columns(latest, literal_rules)

@@ -9,7 +9,6 @@ from leadline.operators import history as H
 from leadline.sources.tables import table_schema
 from leadline.streaming import call_history as CH
 from leadline.streaming import jobs as J
-from leadline.streaming.store import VersionedTable
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -85,18 +84,33 @@ def test_hourly_windows_become_final_as_loads_advance(spark, scratch):
     assert final == expected and 0 < len(final) < len(counts)
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
-    table = VersionedTable(os.path.join(scratch, "table"), J.HOURLY_SCHEMA)
-    hour = dt.datetime(2026, 3, 1, 8)
-
-    def add(epoch, attempts):
-        counted = spark.createDataFrame([(1, hour, attempts, 0)], J.HOURLY_SCHEMA)
-        merged = table.read(spark, before=epoch).unionByName(counted).groupBy("campaign_id", "window_start").agg(
-            F.sum("attempts").alias("attempts"), F.sum("answered").alias("answered"))
-        table.write(merged, epoch)
-        return table.read(spark).first()["attempts"]
-
-    assert [add(0, 10), add(1, 5), add(1, 5), add(2, 1), add(2, 1)] == [10, 15, 15, 16, 16]
+def test_replayed_and_late_delivered_calls(spark, scratch):
+    # made-up calls: the second delivery repeats some calls and brings others, in time for their hour, weeks behind the newest load
+    rows = [(*r[:12], r[9] + dt.timedelta(minutes=10)) for r in call_rows(n_phones=2, per_phone=20)]
+    too_late = (*rows[0][:12], rows[0][9] + dt.timedelta(hours=4))
+    feed, table, ckpt = (os.path.join(scratch, name) for name in ("feed", "table", "ckpt"))
+    write_feed(spark, rows[5:], feed, "a")
+    stream = spark.readStream.schema(table_schema("dialer_calls")).parquet(feed)
+    assert J.hourly_attempts_stream(spark, stream, table, ckpt).count() == 35
+    write_feed(spark, [*rows[1:10], (999, *too_late[1:])], feed, "b")
+    counts = J.hourly_attempts_stream(spark, stream, table, ckpt).collect()
+    assert sorted((r["window_start"], r["attempts"]) for r in counts) == sorted((r[9], 1) for r in rows[1:])
+
+
+def test_chat_status_keeps_the_newest_ticket_over_restarts(spark, scratch):
+    schema = table_schema("chat_tickets")
+    def ticket(number, contact, day, tags):  # made-up tickets
+        values = {"ticket_id": number, "contact_id": contact, "account_id": "secad", "tags": tags,
+                  "attendance_started_at": dt.datetime(2026, 5, day), "loaded_at": dt.datetime(2026, 6, 1)}
+        return tuple(values.get(name) for name in schema.fieldNames())
+    first = [ticket(1, "5511990000001@x", 3, "a"), ticket(2, "5511990000002@x", 9, "b")]
+    second = [ticket(3, "5511990000001@x", 7, "c"), ticket(4, "5511990000002@x", 2, "d"), first[0]]
+    folder, table, ckpt = (os.path.join(scratch, name) for name in ("feed", "table", "ckpt"))
+    for part in (first, second):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(folder)
+        got = J.last_chat_status_stream(spark, spark.readStream.schema(schema).parquet(folder), table, ckpt, AS_OF)
+    expected = H.last_chat_status(spark.createDataFrame(first + second, schema), AS_OF)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) and "'c'" in str(got.collect())
 
 
 def test_late_row_of_a_merged_day_is_merged(spark, scratch):
