@@ -3,11 +3,11 @@
 Spark rows have no order, so every batch takes an explicit, unique ordering.
 A window ``row_number()`` without (or with a coarse) partition key runs the
 whole list through one task.  :func:`number_rows` instead range-partitions on
-``(group keys, order keys)``, ranks rows inside each range partition, and adds
-the count of rows of the same group held by earlier partitions.  The per
-partition counts table has at most one row per (partition, group) pair.
+``(group keys, order keys)``, the only shuffle of the rows, takes each row's place in
+its sorted partition, and adds the count of rows of the same group held by earlier
+partitions.  The per partition counts table has at most one row per (partition, group) pair.
 
-The ranked frame is checkpointed to the session's checkpoint folder before its
+The sorted frame is checkpointed to the session's checkpoint folder before its
 partition counts are taken: partition ids come from the range shuffle, so both
 uses must read the very same partitions rather than two recomputations.
 """
@@ -40,28 +40,27 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName],
     groups = list(partition_by)
     order = [_c(c) for c in order_by]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
-        "_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local_rn", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order)))
+    keys = [*[F.col(g) for g in groups], *order]
+    # On sorted partitions the id is the partition's number followed by 33 bits for the row's place.
+    local = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
     checkpoint_dir(df.sparkSession)
     held = local.persist(StorageLevel.MEMORY_AND_DISK)
-    local = held.checkpoint(eager=True)
+    local = held.checkpoint(eager=True).withColumn("_pid", F.shiftright("_at", 33))
     held.unpersist()
-    counts = local.groupBy("_pid", *groups).agg(F.max("_local_rn").alias("_part_rows"))
+    counts = local.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_part_rows"), F.min("_at").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     offsets = counts.select(
         F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in groups],
-        F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_offset"),
+        (F.coalesce(F.sum("_part_rows").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_offset"),
         F.sum("_part_rows").over(whole).alias("_total"))
     cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups]
     joined = local.join(offsets, on=cond, how="inner")
     out = joined.drop("_o_pid", *[f"_o_{g}" for g in groups])
-    out = out.withColumn(rn_col, (F.col("_offset") + F.col("_local_rn")).cast("bigint"))
+    out = out.withColumn(rn_col, (F.col("_offset") + F.col("_at")).cast("bigint"))
     if size_col:
         out = out.withColumn(size_col, F.col("_total").cast("bigint"))
-    return out.drop("_pid", "_local_rn", "_offset", "_total")
+    return out.drop("_pid", "_at", "_offset", "_total")
 
 
 def _parts(df: DataFrame, size: Column, rn_col: str, n_col: str) -> DataFrame:
