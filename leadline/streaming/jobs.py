@@ -10,28 +10,20 @@ to one checkpoint: a new checkpoint needs a new folder.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 from ..functions import rules as R
 from ..functions.dates import months_back, ts_literal
 from ..operators import history as H
-from ..session import ship_package
 
-BLOCK_SCHEMA = StructType([
-    StructField("phone_number", StringType()), StructField("fail_count", LongType()),
-    StructField("refused", BooleanType()), StructField("last_call_at", TimestampNTZType()),
+_CALLS = StructType([
+    StructField("phone_number", StringType()), StructField("call_id", LongType()),
+    StructField("campaign_id", IntegerType()), StructField("start_agent_date", TimestampNTZType()),
+    StructField("disposition_nivel_1", StringType()),
 ])
-# Each change of a phone's newest calls gives a row; the one with the highest version is current.
-_BLOCK_CHANGES = StructType(BLOCK_SCHEMA.fields + [StructField("blocked", BooleanType()), StructField("version", LongType())])
-_TOP_STATE = StructType([StructField("top", StringType()), StructField("version", LongType())])
 
 _ATTEMPTS = StructType([
     StructField("call_id", LongType()), StructField("campaign_id", IntegerType()),
@@ -55,52 +47,19 @@ def _append(rows: DataFrame, schema: StructType, table: str, checkpoint: str) ->
 
 
 # ---------------------------------------------------------------------------
-# Dialer block list: the ten newest calls per phone kept as state.
+# Dialer block list: recent calls, ranked per phone when read.
 # ---------------------------------------------------------------------------
-def _top_calls_update(key, frames, state):
-    import re
-    fail = re.compile(R.CALL_FAILURE, re.IGNORECASE)
-    refusal = re.compile(R.CALL_REFUSAL, re.IGNORECASE)
-    top, version = (json.loads(state.get[0]), state.get[1] + 1) if state.exists else ([], 0)
-    seen = {c[1] for c in top}
-    for frame in frames:
-        for start, call_id, label in zip(frame["start_agent_date"], frame["call_id"],
-                                         frame["disposition_nivel_1"]):
-            call_id = int(call_id)
-            if call_id in seen:
-                continue
-            seen.add(call_id)
-            label = None if label is None or (isinstance(label, float) and pd.isna(label)) else label
-            top.append([pd.Timestamp(start).isoformat(), call_id, label])
-    top.sort(key=lambda c: (c[0], c[1]), reverse=True)
-    top = top[:H.BLOCK_DEPTH]
-    state.update((json.dumps(top), version))
-    fails = sum(1 for c in top if c[2] is not None and fail.search(c[2]))
-    refused = any(c[2] is not None and refusal.search(c[2]) for c in top)
-    yield pd.DataFrame({
-        "phone_number": [key[0]], "fail_count": [fails], "refused": [refused],
-        "last_call_at": [pd.Timestamp(top[0][0])],
-        "blocked": [refused or fails >= H.BLOCK_FAILURES], "version": [version]})
-
-
 def dialer_block_list_stream(spark: SparkSession, calls: DataFrame, target_root: str,
                              checkpoint: str, as_of) -> DataFrame:
-    """Maintain the dialer block list from a stream of calls; returns the final table.
+    """Maintain the dialer block list from a stream of calls; returns the current list."""
+    _append(H.recent_calls(calls, as_of), _CALLS, target_root, checkpoint)
+    return dialer_block_list(spark, target_root, as_of)
 
-    Replayed calls (a ``call_id`` already among a phone's newest ten) are
-    ignored; an older replay cannot enter the newest ten, so it changes nothing.
-    """
-    ship_package(spark)
-    recent = H.recent_calls(calls, as_of).select(
-        "phone_number", "call_id", "start_agent_date", "disposition_nivel_1")
-    updates = recent.groupBy("phone_number").applyInPandasWithState(
-        _top_calls_update, _BLOCK_CHANGES, _TOP_STATE, "append", GroupStateTimeout.NoTimeout)
-    _append(updates, _BLOCK_CHANGES, target_root, checkpoint)
-    changes = spark.read.schema(_BLOCK_CHANGES).parquet(target_root)
-    current = changes.groupBy("phone_number").agg(
-        F.max(F.struct("version", "blocked", "fail_count", "refused", "last_call_at")).alias("_now"))
-    return current.filter("_now.blocked").select(
-        "phone_number", *[F.col(f"_now.{c}").alias(c) for c in BLOCK_SCHEMA.fieldNames()[1:]])
+
+def dialer_block_list(spark: SparkSession, target_root: str, as_of) -> DataFrame:
+    """Phones to block on ``as_of``.  A call that was delivered twice counts once."""
+    calls = H.recent_calls(spark.read.schema(_CALLS).parquet(target_root), as_of)
+    return H.dialer_block_list(calls.dropDuplicates(["call_id"]), as_of)
 
 
 # ---------------------------------------------------------------------------

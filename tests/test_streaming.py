@@ -52,6 +52,20 @@ def test_block_list_stream_restarts_without_double_counting(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_block_list_keeps_no_state_per_phone_and_follows_its_date(spark, scratch):
+    rows = call_rows(per_phone=10)
+    later = [(100 + r[0], *r[1:9], *(t + dt.timedelta(days=150) for t in r[9:11]), *r[11:]) for r in rows if r[1].endswith("1")]
+    feed, table, ckpt = (os.path.join(scratch, name) for name in ("feed", "table", "ckpt"))
+    write_feed(spark, rows, feed, "a")
+    stream = spark.readStream.schema(table_schema("dialer_calls")).parquet(feed)
+    for delivered, as_of in ((rows, AS_OF), (rows + later, dt.date(2026, 9, 6))):
+        got = J.dialer_block_list_stream(spark, stream, table, ckpt, as_of)
+        expected = H.dialer_block_list(spark.createDataFrame(delivered, table_schema("dialer_calls")), as_of)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+        write_feed(spark, later + rows[:7], feed, "b")
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_daily_merge_resumes_and_reruns_are_noops(spark, scratch):
     rows = call_rows(per_phone=6)
     calls = spark.createDataFrame(rows + rows[:3], table_schema("dialer_calls"))
